@@ -89,7 +89,28 @@ def customer_key_conflicts(typed: DataFrame) -> DataFrame:
 
 def raise_if_any(found: DataFrame, what: str, sample: int = 5) -> None:
     """Raise ConstraintViolation with a few examples when `found` has rows."""
-    rows = found.take(sample)
+    raise_violations({what: found}, sample)
+
+
+def raise_violations(checks: dict[str, DataFrame], sample: int = 5) -> None:
+    """Run several checks as one Spark job; raise naming every check that found rows.
+
+    Each check contributes at most `sample` example rows, as JSON text, so the
+    result brought to the driver is bounded by the number of checks.
+    """
+    if not checks:
+        return
+    examples = [
+        found.limit(sample).select(F.lit(what).alias("check"), F.to_json(F.struct("*")).alias("example"))
+        for what, found in checks.items()
+    ]
+    union = examples[0]
+    for more in examples[1:]:
+        union = union.unionByName(more)
+    rows = union.collect()
     if rows:
-        shown = "; ".join(str(r.asDict()) for r in rows)
-        raise ConstraintViolation(f"{what}: e.g. {shown}")
+        failed: dict[str, list[str]] = {}
+        for row in rows:
+            failed.setdefault(row["check"], []).append(row["example"])
+        shown = "; ".join(f"{what}: e.g. {', '.join(ex)}" for what, ex in failed.items())
+        raise ConstraintViolation(shown)

@@ -30,7 +30,8 @@ from salesmart.operators.dimensions import (
 from salesmart.operators.facts import fact_sales
 from salesmart.operators.joins import DEFAULT_BROADCAST_ROWS
 from salesmart.operators.staging import typed_staging
-from salesmart.schemas import FACT_REQUIRED, TYPED_SCHEMA, WAREHOUSE_KEYS
+from salesmart.schemas import ADDRESS_COLUMNS, FACT_REQUIRED, TYPED_SCHEMA, WAREHOUSE_KEYS
+from salesmart.sources.exports import spread_over_cores
 from salesmart.sources.store import Warehouse, WarehouseStore
 
 STAGING_TABLE = "staging"
@@ -45,20 +46,25 @@ class LoadResult:
     typed: DataFrame
 
 
+def warehouse_checks(wh: Warehouse) -> dict[str, DataFrame]:
+    """Every key, uniqueness, not-null and reference rule, as violation finders."""
+    checks = {
+        f"{table} key is null or repeated": ck.check_primary_key(df, WAREHOUSE_KEYS[table])
+        for table, df in wh.tables().items()
+    }
+    checks["dim_geography address is not unique"] = ck.check_unique(wh.geography, ADDRESS_COLUMNS)
+    checks["dim_date has nulls"] = ck.check_not_null(wh.date, wh.date.columns)
+    checks["fact_sales required column is null"] = ck.check_not_null(wh.fact, FACT_REQUIRED)
+    checks.update(reference_checks(wh.fact, wh))
+    return checks
+
+
 def check_warehouse(wh: Warehouse) -> None:
-    """Raise ConstraintViolation unless every key, not-null and reference rule holds."""
-    for table, df in wh.tables().items():
-        ck.raise_if_any(ck.check_primary_key(df, WAREHOUSE_KEYS[table]), f"{table} key is null or repeated")
-    ck.raise_if_any(
-        ck.check_unique(wh.geography, ["country", "region", "state", "city", "postal_code"]),
-        "dim_geography address is not unique",
-    )
-    ck.raise_if_any(ck.check_not_null(wh.date, wh.date.columns), "dim_date has nulls")
-    ck.raise_if_any(ck.check_not_null(wh.fact, FACT_REQUIRED), "fact_sales required column is null")
-    check_references(wh.fact, wh)
+    """Raise ConstraintViolation unless every rule holds; all checks run as one job."""
+    ck.raise_violations(warehouse_checks(wh))
 
 
-def check_references(fact: DataFrame, wh: Warehouse) -> None:
+def reference_checks(fact: DataFrame, wh: Warehouse) -> dict[str, DataFrame]:
     """Every order date, customer, product and geography of `fact` has its member.
 
     Ship dates are exempt: shipments may fall after the calendar's end.
@@ -69,8 +75,10 @@ def check_references(fact: DataFrame, wh: Warehouse) -> None:
         ("product_id", wh.product, "product_id"),
         ("geography_id", wh.geography, "geography_id"),
     ]
-    for col, parent, parent_col in refs:
-        ck.raise_if_any(ck.check_foreign_key(fact, parent, col, parent_col), f"fact_sales.{col} has no member")
+    return {
+        f"fact_sales.{col} has no member": ck.check_foreign_key(fact, parent, col, parent_col)
+        for col, parent, parent_col in refs
+    }
 
 
 def full_load(
@@ -84,7 +92,7 @@ def full_load(
 ) -> LoadResult:
     """Rebuild the warehouse in `store` from one raw export; returns the new version."""
     version = store.begin_version()
-    store.write_table(version, STAGING_TABLE, typed_staging(raw, shift_years))
+    store.write_table(version, STAGING_TABLE, typed_staging(spread_over_cores(raw), shift_years))
     typed = store.read_table(version, STAGING_TABLE, TYPED_SCHEMA)
 
     built = Warehouse(

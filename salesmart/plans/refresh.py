@@ -20,7 +20,7 @@ from salesmart.operators.incremental import new_customers, new_facts, new_geogra
 from salesmart.operators.joins import DEFAULT_BROADCAST_ROWS
 from salesmart.operators.quality import audit_counts, post_load_totals, side_by_side
 from salesmart.operators.staging import typed_staging
-from salesmart.plans.load import check_references
+from salesmart.plans.load import reference_checks
 from salesmart.schemas import (
     DIM_CUSTOMER_SCHEMA,
     DIM_GEOGRAPHY_SCHEMA,
@@ -30,6 +30,7 @@ from salesmart.schemas import (
     TYPED_SCHEMA,
 )
 from salesmart.session import new_work_folder
+from salesmart.sources.exports import spread_over_cores
 from salesmart.sources.store import Warehouse, WarehouseStore
 
 # Append order: members before the lines that refer to them.
@@ -77,17 +78,17 @@ def plan_refresh(
 
 
 def check_refresh(deltas: dict[str, DataFrame], wh: Warehouse) -> None:
-    """Raise ConstraintViolation if appending `deltas` would break a warehouse rule."""
-    ck.raise_if_any(
-        ck.check_primary_key(deltas["dim_customer"], ["customer_id"]),
-        "new customer id has several records",
-    )
-    ck.raise_if_any(ck.check_primary_key(deltas["dim_product"], ["product_id"]), "new product id repeats")
-    ck.raise_if_any(
-        ck.check_primary_key(deltas["dim_geography"], ["geography_id"]), "new geography id repeats"
-    )
-    ck.raise_if_any(ck.check_primary_key(deltas["fact_sales"], ["row_id"]), "new row_id repeats")
-    ck.raise_if_any(ck.check_not_null(deltas["fact_sales"], FACT_REQUIRED), "new line has a null required column")
+    """Raise ConstraintViolation if appending `deltas` would break a warehouse rule.
+
+    All checks run as one Spark job.
+    """
+    checks = {
+        "new customer id has several records": ck.check_primary_key(deltas["dim_customer"], ["customer_id"]),
+        "new product id repeats": ck.check_primary_key(deltas["dim_product"], ["product_id"]),
+        "new geography id repeats": ck.check_primary_key(deltas["dim_geography"], ["geography_id"]),
+        "new row_id repeats": ck.check_primary_key(deltas["fact_sales"], ["row_id"]),
+        "new line has a null required column": ck.check_not_null(deltas["fact_sales"], FACT_REQUIRED),
+    }
     after = Warehouse(
         customer=wh.customer.unionByName(deltas["dim_customer"]),
         product=wh.product.unionByName(deltas["dim_product"]),
@@ -95,7 +96,8 @@ def check_refresh(deltas: dict[str, DataFrame], wh: Warehouse) -> None:
         date=wh.date,
         fact=wh.fact,
     )
-    check_references(deltas["fact_sales"], after)
+    checks.update(reference_checks(deltas["fact_sales"], after))
+    ck.raise_violations(checks)
 
 
 def append_deltas(store: WarehouseStore, deltas: dict[str, DataFrame], tables=APPEND_ORDER) -> dict[str, int]:
@@ -124,7 +126,7 @@ def incremental_refresh(
     """
     wh = store.read()
     folder = new_work_folder(spark, "refresh-staging")
-    typed_staging(raw, shift_years).write.parquet(folder)
+    typed_staging(spread_over_cores(raw), shift_years).write.parquet(folder)
     typed = spark.read.schema(TYPED_SCHEMA).parquet(folder)
     deltas = plan_refresh(spark, typed, wh, max_broadcast_rows)
     check_refresh(deltas, wh)

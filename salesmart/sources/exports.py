@@ -73,6 +73,19 @@ def read_parquet_export(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_COLUMNS)
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """`df`, redistributed when it has fewer partitions than the cluster has cores.
+
+    A small export stored as one Parquet row group is read by a single task; typing
+    and key work then run on one core. Large exports span many files and splits and
+    are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def export_path(folder: str, name: str) -> str:
     """Path of the Parquet export `name` inside `folder`."""
     return f"{folder.rstrip('/')}/{name}.parquet"
