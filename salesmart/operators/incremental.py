@@ -12,38 +12,30 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.dimensions import address_order, dim_customer, dim_product, distinct_addresses
 from salesmart.operators.facts import fact_sales
-from salesmart.operators.joins import (
-    DEFAULT_BROADCAST_ROWS,
-    fits_broadcast,
-    null_safe_condition,
-    rows_with_unseen_keys,
-)
+from salesmart.operators.joins import DEFAULT_BROADCAST_ROWS, null_safe_condition, rows_with_unseen_keys
 from salesmart.operators.ordering import number_rows
 from salesmart.schemas import ADDRESS_COLUMNS
 
 
-def new_customers(
-    typed: DataFrame, existing: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+# Member deltas compare two dimension-sized inputs (distinct members of the export
+# against the dimension); the join strategy is left to adaptive execution, which
+# broadcasts a side when its measured size is small.
+
+
+def new_customers(typed: DataFrame, existing: DataFrame) -> DataFrame:
     """Customer records of the export whose customer_id the dimension lacks."""
-    return rows_with_unseen_keys(dim_customer(typed), existing, "customer_id", max_broadcast_rows)
+    return dim_customer(typed).join(existing.select("customer_id"), "customer_id", "left_anti")
 
 
-def new_products(
-    typed: DataFrame, existing: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def new_products(typed: DataFrame, existing: DataFrame) -> DataFrame:
     """Canonical records, chosen from this export alone, of unseen product ids."""
-    return rows_with_unseen_keys(dim_product(typed), existing, "product_id", max_broadcast_rows)
+    return dim_product(typed).join(existing.select("product_id"), "product_id", "left_anti")
 
 
-def unseen_addresses(
-    typed: DataFrame, existing: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def unseen_addresses(typed: DataFrame, existing: DataFrame) -> DataFrame:
     """Distinct addresses of the export equal to no member, nulls comparing equal."""
     candidates = distinct_addresses(typed)
     members = existing.select(*ADDRESS_COLUMNS)
-    if fits_broadcast(members, max_broadcast_rows):
-        members = F.broadcast(members)
     return candidates.join(members, null_safe_condition(candidates, members, ADDRESS_COLUMNS), "left_anti")
 
 
@@ -53,14 +45,10 @@ def next_geography_id(existing: DataFrame) -> int:
     return int(top or 0)
 
 
-def new_geographies(
-    typed: DataFrame, existing: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def new_geographies(typed: DataFrame, existing: DataFrame) -> DataFrame:
     """Unseen addresses with fresh ids above every existing id; existing ids stay."""
     start = next_geography_id(existing)
-    fresh = number_rows(
-        unseen_addresses(typed, existing, max_broadcast_rows), address_order(), "geography_id", start
-    )
+    fresh = number_rows(unseen_addresses(typed, existing), address_order(), "geography_id", start)
     return fresh.select("geography_id", *ADDRESS_COLUMNS)
 
 

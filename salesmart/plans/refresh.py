@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.functions.typing import DEFAULT_SHIFT_YEARS
 from salesmart.operators import constraints as ck
@@ -64,9 +65,9 @@ def plan_refresh(
     Writing freezes the deltas, so appending cannot change what a lazy plan reads.
     """
     folder = new_work_folder(spark, "refresh")
-    customers = new_customers(typed, wh.customer, max_broadcast_rows)
-    products = new_products(typed, wh.product, max_broadcast_rows)
-    geographies = new_geographies(typed, wh.geography, max_broadcast_rows)
+    customers = new_customers(typed, wh.customer)
+    products = new_products(typed, wh.product)
+    geographies = new_geographies(typed, wh.geography)
     staged = {}
     for table, df in (("dim_customer", customers), ("dim_product", products), ("dim_geography", geographies)):
         df.write.parquet(f"{folder}/{table}")
@@ -100,15 +101,25 @@ def check_refresh(deltas: dict[str, DataFrame], wh: Warehouse) -> None:
     ck.raise_violations(checks)
 
 
-def append_deltas(store: WarehouseStore, deltas: dict[str, DataFrame], tables=APPEND_ORDER) -> dict[str, int]:
+def delta_sizes(deltas: dict[str, DataFrame]) -> dict[str, int]:
+    """Row count of every delta, from one Spark job."""
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("t"), "rows") for t, df in deltas.items()]
+    union = counts[0]
+    for more in counts[1:]:
+        union = union.unionByName(more)
+    return {row["t"]: row["rows"] for row in union.collect()}
+
+
+def append_deltas(
+    store: WarehouseStore, deltas: dict[str, DataFrame], tables=APPEND_ORDER, version: str | None = None
+) -> dict[str, int]:
     """Append each non-empty delta in `tables` order; returns rows added per table."""
-    added = {}
+    version = version or store.require_version()
+    sizes = delta_sizes({t: deltas[t] for t in tables})
     for table in tables:
-        rows = deltas[table].count()
-        if rows:
-            store.append(table, deltas[table])
-        added[table] = rows
-    return added
+        if sizes[table]:
+            store.append(table, deltas[table], version)
+    return sizes
 
 
 def incremental_refresh(
@@ -124,14 +135,15 @@ def incremental_refresh(
     `tables` limits which appends run (in their fixed order); a later full run
     completes the rest. Nothing is appended if any check fails.
     """
-    wh = store.read()
+    version = store.require_version()
+    wh = store.read(version)
     folder = new_work_folder(spark, "refresh-staging")
     typed_staging(spread_over_cores(raw), shift_years).write.parquet(folder)
     typed = spark.read.schema(TYPED_SCHEMA).parquet(folder)
     deltas = plan_refresh(spark, typed, wh, max_broadcast_rows)
     check_refresh(deltas, wh)
-    added = append_deltas(store, deltas, [t for t in APPEND_ORDER if t in tables])
-    return RefreshResult(added, store.read(), typed)
+    added = append_deltas(store, deltas, [t for t in APPEND_ORDER if t in tables], version)
+    return RefreshResult(added, store.read(version), typed)
 
 
 def post_refresh_audit(
