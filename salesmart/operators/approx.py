@@ -1,8 +1,11 @@
 """Approximate KPIs for very large facts.
 
-Distinct counts use HyperLogLog++ sketches and quantiles use Spark's percentile
-sketch; both merge partial results per task, so no distinct key set or sort of the
-whole input is ever built.
+Distinct counts use HyperLogLog sketches (Apache DataSketches, built into Spark):
+a sketch holds its first few thousand values exactly and switches to a fixed-size
+register array only for large groups, so small counts come out exact and memory
+per group stays bounded. Quantiles use Spark's percentile sketch. Both merge
+partial results per task, so no distinct key set or sort of the whole input is
+ever built.
 """
 
 from __future__ import annotations
@@ -14,32 +17,37 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.semantic import MONTH_COLUMNS
 
-# Relative standard deviation of the distinct-count sketches. At 1% a 5% error is a
-# five-sigma event.
-DEFAULT_RSD = 0.01
+# log2 of the sketch's register count: 2^14 registers give a relative standard error
+# near 0.8%, so a 5% error is about a six-sigma event.
+DEFAULT_LG_K = 14
 # Rank accuracy of percentile sketches: the rank error is about 1 / accuracy.
 DEFAULT_ACCURACY = 10_000
 DEFAULT_QUANTILES = (0.5, 0.8, 0.9, 0.99)
 
 
-def approx_monthly_distinct_counts(fact: DataFrame, dates: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_distinct(column: str, lg_k: int = DEFAULT_LG_K):
+    """Sketched distinct count of a column's non-null values."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
+
+
+def approx_monthly_distinct_counts(fact: DataFrame, dates: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Per order month with lines: sketched distinct orders, customers and products."""
     lines = fact.join(
         F.broadcast(dates.select("date_key", *MONTH_COLUMNS)),
         fact["order_date"] == F.col("date_key"),
     )
     return lines.groupBy("start_of_month").agg(
-        F.approx_count_distinct("order_id", rsd).alias("orders_approx"),
-        F.approx_count_distinct("customer_id", rsd).alias("customers_approx"),
-        F.approx_count_distinct("product_id", rsd).alias("products_approx"),
+        approx_distinct("order_id", lg_k).alias("orders_approx"),
+        approx_distinct("customer_id", lg_k).alias("customers_approx"),
+        approx_distinct("product_id", lg_k).alias("products_approx"),
     )
 
 
-def approx_product_reach(fact: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_product_reach(fact: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Per product with lines: sketched distinct customers and orders."""
     return fact.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("customers_approx"),
-        F.approx_count_distinct("order_id", rsd).alias("orders_approx"),
+        approx_distinct("customer_id", lg_k).alias("customers_approx"),
+        approx_distinct("order_id", lg_k).alias("orders_approx"),
     )
 
 
