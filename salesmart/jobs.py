@@ -11,14 +11,13 @@ would. Jobs that show a whole load or refresh build their own store.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import approx, constraints, dimensions, incremental, quality, semantic, staging
 from salesmart.operators.facts import fact_sales as build_fact_sales
-from salesmart.plans.load import LoadResult, full_load, read_staging
+from salesmart.plans.load import LoadResult, full_load, warehouse_references
 from salesmart.plans.publish import publish_views
 from salesmart.plans.refresh import APPEND_ORDER, RefreshResult, incremental_refresh as refresh
 from salesmart.plans.refresh import post_refresh_audit as refresh_audit
@@ -172,19 +171,7 @@ def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def foreign_key_orphan_lines(fact: DataFrame, wh: Warehouse) -> DataFrame:
     """Fact lines (row_id, order_date) with a reference their dimension lacks."""
-    refs = [
-        ("order_date", wh.date, "date_key"),
-        ("customer_id", wh.customer, "customer_id"),
-        ("product_id", wh.product, "product_id"),
-        ("geography_id", wh.geography, "geography_id"),
-    ]
-    orphans = [
-        fact.join(constraints.check_foreign_key(fact, parent, col, parent_col), col, "left_semi").select(
-            "row_id", "order_date"
-        )
-        for col, parent, parent_col in refs
-    ]
-    return reduce(lambda a, b: a.unionByName(b), orphans).distinct()
+    return constraints.orphan_lines(fact, warehouse_references(wh), ["row_id", "order_date"])
 
 
 # -- semantic layer -------------------------------------------------------------

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.joins import maybe_broadcast
 from salesmart.schemas import CUSTOMER_COLUMNS
 
 
@@ -72,6 +73,21 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, child_col: str, paren
     return keys.join(parents, "_key", "left_anti").withColumnRenamed("_key", child_col)
 
 
+def orphan_lines(child: DataFrame, references, columns) -> DataFrame:
+    """Distinct `columns` of child rows with any reference their parent lacks.
+
+    `references` lists (child column, parent, parent column). Orphan keys are found
+    on distinct values first; lines are then matched against them by a semi join,
+    broadcast when the orphan keys are few.
+    """
+    found = None
+    for col, parent, parent_col in references:
+        keys = maybe_broadcast(check_foreign_key(child, parent, col, parent_col))
+        lines = child.join(keys, col, "left_semi").select(*columns)
+        found = lines if found is None else found.unionByName(lines)
+    return found.distinct()
+
+
 def customer_key_conflicts(typed: DataFrame) -> DataFrame:
     """Customer ids with more than one distinct (name, segment) record.
 

@@ -64,20 +64,24 @@ def check_warehouse(wh: Warehouse) -> None:
     ck.raise_violations(warehouse_checks(wh))
 
 
-def reference_checks(fact: DataFrame, wh: Warehouse) -> dict[str, DataFrame]:
-    """Every order date, customer, product and geography of `fact` has its member.
+def warehouse_references(wh: Warehouse) -> list[tuple[str, DataFrame, str]]:
+    """(fact column, dimension, dimension key) of every reference the fact makes.
 
     Ship dates are exempt: shipments may fall after the calendar's end.
     """
-    refs = [
+    return [
         ("order_date", wh.date, "date_key"),
         ("customer_id", wh.customer, "customer_id"),
         ("product_id", wh.product, "product_id"),
         ("geography_id", wh.geography, "geography_id"),
     ]
+
+
+def reference_checks(fact: DataFrame, wh: Warehouse) -> dict[str, DataFrame]:
+    """Every order date, customer, product and geography of `fact` has its member."""
     return {
         f"fact_sales.{col} has no member": ck.check_foreign_key(fact, parent, col, parent_col)
-        for col, parent, parent_col in refs
+        for col, parent, parent_col in warehouse_references(wh)
     }
 
 
@@ -113,7 +117,3 @@ def full_load(
     store.commit(version)
     return LoadResult(version, warehouse, typed)
 
-
-def read_staging(store: WarehouseStore, version: str | None = None) -> DataFrame:
-    """The typed staging stored with a load."""
-    return store.read_table(version or store.require_version(), STAGING_TABLE, TYPED_SCHEMA)
