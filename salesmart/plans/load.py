@@ -4,7 +4,8 @@ Steps:
 
 1. Type the export and write the typed staging into the new version. Writing reads
    every column, so any value that does not type fails here, before any table.
-2. Build the four dimensions and the fact from the stored staging and write them.
+2. Build the four dimensions and the fact from the stored staging and write them;
+   independent tables are written side by side, the fact after the geography.
 3. Check keys, not-nulls and references on the written tables.
 4. Commit the version. Until then readers keep the previous warehouse, and a failed
    load leaves nothing they can see; rerunning on the same input gives equal tables.
@@ -30,6 +31,7 @@ from salesmart.operators.dimensions import (
 from salesmart.operators.facts import fact_sales
 from salesmart.operators.joins import DEFAULT_BROADCAST_ROWS
 from salesmart.operators.staging import typed_staging
+from salesmart.plans.concurrent import run_together
 from salesmart.schemas import ADDRESS_COLUMNS, FACT_REQUIRED, TYPED_SCHEMA, WAREHOUSE_KEYS
 from salesmart.sources.exports import spread_over_cores
 from salesmart.sources.store import Warehouse, WarehouseStore
@@ -99,18 +101,17 @@ def full_load(
     store.write_table(version, STAGING_TABLE, typed_staging(spread_over_cores(raw), shift_years))
     typed = store.read_table(version, STAGING_TABLE, TYPED_SCHEMA)
 
-    built = Warehouse(
-        customer=dim_customer(typed),
-        product=dim_product(typed),
-        geography=dim_geography(typed),
-        date=dim_date(spark, calendar_start, calendar_end),
-        fact=None,
+    def geography_then_fact() -> None:
+        store.write_table(version, "dim_geography", dim_geography(typed))
+        geography = store.read_table(version, "dim_geography")
+        store.write_table(version, "fact_sales", fact_sales(typed, geography, max_broadcast_rows))
+
+    run_together(
+        lambda: store.write_table(version, "dim_customer", dim_customer(typed)),
+        lambda: store.write_table(version, "dim_product", dim_product(typed)),
+        lambda: store.write_table(version, "dim_date", dim_date(spark, calendar_start, calendar_end)),
+        geography_then_fact,
     )
-    for table, df in built.tables().items():
-        if df is not None:
-            store.write_table(version, table, df)
-    geography = store.read_table(version, "dim_geography")
-    store.write_table(version, "fact_sales", fact_sales(typed, geography, max_broadcast_rows))
 
     warehouse = store.read(version)
     check_warehouse(warehouse)

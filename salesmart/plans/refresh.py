@@ -21,6 +21,7 @@ from salesmart.operators.incremental import new_customers, new_facts, new_geogra
 from salesmart.operators.joins import DEFAULT_BROADCAST_ROWS
 from salesmart.operators.quality import audit_counts, post_load_totals, side_by_side
 from salesmart.operators.staging import typed_staging
+from salesmart.plans.concurrent import run_together
 from salesmart.plans.load import reference_checks
 from salesmart.schemas import (
     DIM_CUSTOMER_SCHEMA,
@@ -63,19 +64,25 @@ def plan_refresh(
     """The rows each table would gain, written to a fresh folder and read back.
 
     Writing freezes the deltas, so appending cannot change what a lazy plan reads.
+    Customer and product deltas are written alongside the address and line deltas.
     """
     folder = new_work_folder(spark, "refresh")
-    customers = new_customers(typed, wh.customer)
-    products = new_products(typed, wh.product)
-    geographies = new_geographies(typed, wh.geography)
-    staged = {}
-    for table, df in (("dim_customer", customers), ("dim_product", products), ("dim_geography", geographies)):
+
+    def stage(table: str, df: DataFrame) -> DataFrame:
         df.write.parquet(f"{folder}/{table}")
-        staged[table] = spark.read.schema(_DELTA_SCHEMAS[table]).parquet(f"{folder}/{table}")
-    geography = wh.geography.unionByName(staged["dim_geography"])
-    new_facts(typed, geography, wh.fact, max_broadcast_rows).write.parquet(f"{folder}/fact_sales")
-    staged["fact_sales"] = spark.read.schema(FACT_SCHEMA).parquet(f"{folder}/fact_sales")
-    return staged
+        return spark.read.schema(_DELTA_SCHEMAS[table]).parquet(f"{folder}/{table}")
+
+    def geographies_then_lines() -> tuple[DataFrame, DataFrame]:
+        geographies = stage("dim_geography", new_geographies(typed, wh.geography))
+        members = wh.geography.unionByName(geographies)
+        return geographies, stage("fact_sales", new_facts(typed, members, wh.fact, max_broadcast_rows))
+
+    customers, products, (geographies, lines) = run_together(
+        lambda: stage("dim_customer", new_customers(typed, wh.customer)),
+        lambda: stage("dim_product", new_products(typed, wh.product)),
+        geographies_then_lines,
+    )
+    return {"dim_customer": customers, "dim_product": products, "dim_geography": geographies, "fact_sales": lines}
 
 
 def check_refresh(deltas: dict[str, DataFrame], wh: Warehouse) -> None:
