@@ -517,6 +517,27 @@ REFRESH_REBUILD_PRODUCT_DRIFT_SQL = _with(
   WHERE r.product_name IS DISTINCT FROM b.product_name""",
 )
 
+SHIPPING_LEAD_TIMES_SQL = _with(
+    _LOADED,
+    f"""SELECT d.start_of_month, f.ship_mode, count(*) AS lines,
+    {_ratio('sum(f.ship_date - f.order_date)', 'count(f.ship_date - f.order_date)')} AS avg_days,
+    CAST(max(f.ship_date - f.order_date) AS INTEGER) AS max_days,
+    {_ratio('count(*) FILTER (WHERE f.ship_date - f.order_date <= 3)', 'count(*)')} AS within_target_share
+  FROM fact AS f JOIN dim_date AS d ON d.date_key = f.order_date
+  GROUP BY d.start_of_month, f.ship_mode""",
+)
+
+DISCOUNT_BAND_MARGINS_SQL = _with(
+    _LOADED,
+    f"""SELECT CAST(year(f.order_date) AS INTEGER) AS year, p.category,
+    CASE WHEN f.discount <= 0 THEN 'none' WHEN f.discount <= 0.2 THEN 'up to 20%'
+         WHEN f.discount <= 0.5 THEN 'up to 50%' ELSE 'above 50%' END AS discount_band,
+    count(*) AS lines, CAST(sum(f.sales) AS DECIMAL(28,4)) AS sales, CAST(sum(f.profit) AS DECIMAL(28,4)) AS profit,
+    {_ratio('sum(f.profit)', 'sum(f.sales)')} AS profit_margin
+  FROM fact AS f JOIN dim_product AS p ON p.product_id = f.product_id
+  GROUP BY ALL""",
+)
+
 # Jobs whose result equals one of the statements above.
 STREAMING_FACT_APPEND_SQL = NEW_FACTS_SQL
 STREAMING_MONTHLY_SALES_SQL = SALES_MONTHLY_SQL

@@ -237,6 +237,16 @@ def geography_sales(spark: SparkSession, folder: str) -> DataFrame:
     return semantic.geography_sales(wh.fact, wh.geography)
 
 
+def shipping_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _warehouse(spark, folder)
+    return semantic.shipping_lead_times(wh.fact, wh.date)
+
+
+def discount_band_margins(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _warehouse(spark, folder)
+    return semantic.discount_band_margins(wh.fact, wh.product)
+
+
 # -- approximate KPIs -----------------------------------------------------------
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import base_measures, margin, ratio
@@ -247,3 +247,63 @@ def ma_earliest(ma: DataFrame, n: int = 12) -> DataFrame:
             "profit_ma6",
         )
     )
+
+
+def shipping_lead_times(fact: DataFrame, dates: DataFrame, target_days: int = 3) -> DataFrame:
+    """Days from order to shipment per order month and ship mode.
+
+    Columns: start_of_month, ship_mode (null is its own group), lines, avg_days
+    (double), max_days, within_target_share (share of lines shipped within
+    `target_days` days, as double).
+    """
+    days = F.datediff("ship_date", "order_date")
+    lines = fact.join(
+        F.broadcast(dates.select("date_key", "start_of_month")), fact["order_date"] == F.col("date_key")
+    )
+    return lines.groupBy("start_of_month", "ship_mode").agg(
+        F.count(F.lit(1)).alias("lines"),
+        ratio(F.sum(days), F.count(days)).alias("avg_days"),
+        F.max(days).alias("max_days"),
+        ratio(F.count_if(days <= target_days), F.count(F.lit(1))).alias("within_target_share"),
+    )
+
+
+# Discount bands: upper bounds (inclusive) and labels, in increasing order.
+DISCOUNT_BANDS = ((Decimal("0"), "none"), (Decimal("0.2"), "up to 20%"), (Decimal("0.5"), "up to 50%"))
+TOP_DISCOUNT_BAND = "above 50%"
+
+
+def discount_band(discount: Column) -> Column:
+    """Band label of a line discount."""
+    band = F.lit(TOP_DISCOUNT_BAND)
+    for bound, label in reversed(DISCOUNT_BANDS):
+        band = F.when(discount <= F.lit(bound), F.lit(label)).otherwise(band)
+    return band
+
+
+def discount_band_margins(
+    fact: DataFrame, products: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Sales, profit and margin by order year, product category and discount band.
+
+    Lines are first summed per product, year and band, so a hot product is reduced
+    before its category is attached from the product dimension.
+    """
+    per_product = fact.groupBy(
+        "product_id", F.year("order_date").alias("year"), discount_band(F.col("discount")).alias("discount_band")
+    ).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("sales").alias("sales"),
+        F.sum("profit").alias("profit"),
+    )
+    members = maybe_broadcast(products.select("product_id", "category"), max_broadcast_rows)
+    return (
+        per_product.join(members, "product_id")
+        .groupBy("year", "category", "discount_band")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.sum("sales").cast("decimal(28,4)").alias("sales"),
+            F.sum("profit").cast("decimal(28,4)").alias("profit"),
+        )
+        .select("*", margin())
+    )
