@@ -1,23 +1,45 @@
 """Joins against a side whose size is checked before it is broadcast.
 
-A dimension or delta is broadcast only when its row count is under a bound; beyond
-that the join is left to a shuffle, where adaptive execution splits skewed partitions
-(a hot address or customer) across tasks.
+A dimension or delta is broadcast only when its measured rows and bytes are under a
+bound; beyond that the join is left to a shuffle, where adaptive execution splits
+skewed partitions (a hot address or customer) across tasks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Rows a broadcast side may have. Dimension rows here are a few short strings, so this
-# keeps a broadcast relation well below executor memory.
+# Rows and bytes a broadcast side may have. Every executor holds the broadcast
+# relation in memory, so both are capped; text is measured, not assumed.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
+_FIXED_WIDTH = 8
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when `df` has at most `max_rows` rows (counts at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+
+def _width(df: DataFrame):
+    """Approximate bytes of one row: text by its UTF-8 length, other values 8 bytes."""
+    parts = []
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            parts.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
+        else:
+            parts.append(F.lit(_FIXED_WIDTH))
+    return sum(parts[1:], parts[0]) if parts else F.lit(0)
+
+
+def fits_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> bool:
+    """True when `df` has at most `max_rows` rows and about `max_bytes` of data.
+
+    One distributed aggregate (partial counts per task), so no task sees more than
+    its own input split.
+    """
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(_width(df))).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -47,8 +69,9 @@ def rows_with_unseen_keys(
     which are then broadcast to drop rows. No shuffle of the large existing table.
     Otherwise both sides shuffle on the key.
     """
-    new_keys = new.select(key).where(F.col(key).isNotNull()).distinct()
-    if fits_broadcast(new_keys, max_broadcast_rows):
-        seen = existing.select(key).join(F.broadcast(new_keys), key, "left_semi").distinct()
+    present = new.select(key).where(F.col(key).isNotNull())
+    # The new side's key column bounds its distinct keys, and the matched keys.
+    if fits_broadcast(present, max_broadcast_rows):
+        seen = existing.select(key).join(F.broadcast(present.distinct()), key, "left_semi").distinct()
         return new.join(F.broadcast(seen), key, "left_anti")
     return new.join(existing.select(key), key, "left_anti")
