@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import maybe_broadcast
+from salesmart.operators.joins import fit_broadcast_all, maybe_broadcast
 from salesmart.schemas import CUSTOMER_COLUMNS
 
 
@@ -73,6 +73,37 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, child_col: str, paren
     return keys.join(parents, "_key", "left_anti").withColumnRenamed("_key", child_col)
 
 
+def missing_references(child: DataFrame, references) -> dict[str, DataFrame]:
+    """Child values with no parent row, as named violation finders.
+
+    `references` lists (child column, parent, parent column). Parents that fit the
+    broadcast bound are all probed in one scan of the child, with no shuffle of it,
+    and reported together (`references`: one row per child row with a miss, its
+    missing values set). Larger parents are checked on the child's distinct keys.
+    """
+    parents = [parent.select(F.col(parent_col).alias(f"_key{i}")) for i, (_, parent, parent_col) in enumerate(references)]
+    small = fit_broadcast_all(parents)
+    found: dict[str, DataFrame] = {}
+    probed = child
+    probes = []
+    for i, ((col, parent, parent_col), keys, fits) in enumerate(zip(references, parents, small)):
+        if fits:
+            flag = f"_has{i}"
+            probed = probed.join(F.broadcast(keys.withColumn(flag, F.lit(True))), F.col(col) == F.col(f"_key{i}"), "left")
+            probes.append((col, flag))
+        else:
+            found[col] = check_foreign_key(child, parent, col, parent_col)
+    if probes:
+        missing = [F.col(col).isNotNull() & F.col(flag).isNull() for col, flag in probes]
+        any_missing = missing[0]
+        for more in missing[1:]:
+            any_missing = any_missing | more
+        found["references"] = probed.where(any_missing).select(
+            *(F.when(m, F.col(col)).alias(col) for (col, _), m in zip(probes, missing))
+        )
+    return found
+
+
 def orphan_lines(child: DataFrame, references, columns) -> DataFrame:
     """Distinct `columns` of child rows with any reference their parent lacks.
 

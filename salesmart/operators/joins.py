@@ -42,6 +42,22 @@ def fits_broadcast(
     return rows <= max_rows and (size or 0) <= max_bytes
 
 
+def fit_broadcast_all(
+    dfs: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> list[bool]:
+    """`fits_broadcast` for several frames at once, measured in one Spark job."""
+    if not dfs:
+        return []
+    sizes = None
+    for i, df in enumerate(dfs):
+        one = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(_width(df)).alias("bytes")).select(
+            F.lit(i).alias("i"), "rows", "bytes"
+        )
+        sizes = one if sizes is None else sizes.unionByName(one)
+    measured = {r["i"]: (r["rows"], r["bytes"] or 0) for r in sizes.collect()}
+    return [measured[i][0] <= max_rows and measured[i][1] <= max_bytes for i in range(len(dfs))]
+
+
 def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """`df` with a broadcast hint when its size is proven small, else unchanged."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df

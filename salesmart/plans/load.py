@@ -81,10 +81,8 @@ def warehouse_references(wh: Warehouse) -> list[tuple[str, DataFrame, str]]:
 
 def reference_checks(fact: DataFrame, wh: Warehouse) -> dict[str, DataFrame]:
     """Every order date, customer, product and geography of `fact` has its member."""
-    return {
-        f"fact_sales.{col} has no member": ck.check_foreign_key(fact, parent, col, parent_col)
-        for col, parent, parent_col in warehouse_references(wh)
-    }
+    missing = ck.missing_references(fact, warehouse_references(wh))
+    return {f"fact_sales {col} without a member": df for col, df in missing.items()}
 
 
 def full_load(

@@ -138,6 +138,8 @@ def test_header_only(spark, scratch):
 
 
 def test_signed_year_over_year(spark):
+    # A made-up monthly series: a loss of 10 followed a year later by a profit of 10,
+    # and a zero-profit month followed by a profit.
     months = [dt.date(2020 + (i // 12), i % 12 + 1, 1) for i in range(26)]
     profits = [Decimal(i) for i in range(26)]
     profits[1], profits[13] = Decimal(-10), Decimal(10)
