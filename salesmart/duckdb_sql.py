@@ -538,6 +538,40 @@ DISCOUNT_BAND_MARGINS_SQL = _with(
   GROUP BY ALL""",
 )
 
+def _count_row(namespace: str, view: str, source: str) -> str:
+    return f"SELECT '{namespace}' AS namespace, '{view}' AS view_name, count(*) AS row_count FROM ({source}) AS v"
+
+
+PUBLISH_SEMANTIC_VIEWS_SQL = _with(
+    _LOADED,
+    "\nUNION ALL ".join(
+        [
+            _count_row("stg", "v1_fact_sales_typed", "SELECT * FROM typed"),
+            _count_row("sem", "v_sales_monthly", _MONTHLY),
+            _count_row("sem", "v_sales_monthly_yoy", _MONTHLY),
+            _count_row("sem", "v_sales_monthly_ma", _MONTHLY),
+            _count_row("sem", "v_seasonality_avg_monthly_sales", _seasonality(_MONTHLY)),
+            _count_row("sem", "v_customer_sales", _CUSTOMER_SALES),
+            _count_row("sem", "v_customer_sales_ranked", _CUSTOMER_SALES),
+            _count_row("sem", "v_kpi_top20pct_customers_sales_share", "SELECT 1"),
+            _count_row("sem", "v_product_sales", _PRODUCT_SALES),
+            _count_row("sem", "v_geography_sales", _GEOGRAPHY_SALES),
+            _count_row(
+                "sem", "v_dq_duplicate_row_ids", "SELECT row_id FROM typed GROUP BY row_id HAVING count(*) > 1"
+            ),
+            _count_row(
+                "sem",
+                "v_dq_new_rows_not_loaded",
+                "SELECT * FROM typed AS t WHERE NOT EXISTS (SELECT 1 FROM fact AS f WHERE f.row_id = t.row_id)",
+            ),
+        ]
+    ),
+)
+
+# A second refresh with the same export appends nothing to any table.
+REFRESH_REPLAY_SQL = """SELECT table_name, CAST(0 AS BIGINT) AS rows_added
+  FROM (VALUES ('dim_customer'), ('dim_product'), ('dim_geography'), ('dim_date'), ('fact_sales')) AS t(table_name)"""
+
 # Jobs whose result equals one of the statements above.
 STREAMING_FACT_APPEND_SQL = NEW_FACTS_SQL
 STREAMING_MONTHLY_SALES_SQL = SALES_MONTHLY_SQL

@@ -51,8 +51,9 @@ def monthly_series(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(export_path(folder, MONTHLY_SERIES))
 
 
-# Loads and refreshes already run in this session, by application and input.
-_LOADED: dict[tuple[str, str], LoadResult] = {}
+# Loads and refreshes already run in this session, by application and input. An
+# export folder is taken as unchanged for the life of a session.
+_LOADED: dict[tuple[str, str], tuple[WarehouseStore, LoadResult]] = {}
 _REFRESHED: dict[tuple[str, str], tuple[WarehouseStore, RefreshResult]] = {}
 
 
@@ -66,14 +67,19 @@ def load_first_export(spark: SparkSession, folder: str) -> tuple[WarehouseStore,
     return store, full_load(spark, raw_export(spark, folder), store)
 
 
-def loaded(spark: SparkSession, folder: str) -> LoadResult:
-    """The warehouse of the first export, loaded once per session."""
+def loaded_store(spark: SparkSession, folder: str) -> tuple[WarehouseStore, LoadResult]:
+    """The store and load of the first export, loaded once per session."""
     key = _key(spark, folder)
     if key not in _LOADED:
-        _LOADED[key] = load_first_export(spark, folder)[1]
+        _LOADED[key] = load_first_export(spark, folder)
     return _LOADED[key]
 
 
+def loaded(spark: SparkSession, folder: str) -> LoadResult:
+    """The warehouse of the first export, loaded once per session."""
+    return loaded_store(spark, folder)[1]
+
+
 def refreshed(spark: SparkSession, folder: str) -> tuple[WarehouseStore, RefreshResult]:
     """The warehouse after loading the first export and refreshing with the next."""
     key = _key(spark, folder)
@@ -346,8 +352,8 @@ def audit_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_semantic_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the first export, then publish its views for SQL users."""
-    store, result = load_first_export(spark, folder)
+    """Publish the loaded first export's warehouse and views for SQL users."""
+    store, result = loaded_store(spark, folder)
     return publish_views(spark, store, result.typed, result.version)
 
 

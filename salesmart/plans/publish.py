@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import quality, semantic
+from salesmart.plans.concurrent import run_together
 from salesmart.plans.load import STAGING_TABLE
 from salesmart.session import new_stamp
 from salesmart.sources.store import Warehouse, WarehouseStore
@@ -32,28 +33,35 @@ def _register(spark: SparkSession, namespace: str, name: str, location: str) ->
     )
 
 
-def semantic_views(wh: Warehouse, audited: DataFrame) -> list[tuple[str, ViewBuilder]]:
-    """Builders of the nine analytical and two audit views, in dependency order.
+def semantic_views(wh: Warehouse, audited: DataFrame) -> list[list[tuple[str, ViewBuilder]]]:
+    """Builders of the nine analytical and two audit views, in dependency waves.
 
-    Each builder receives a lookup of the snapshots published before it, so stacked
-    views read their base view's snapshot instead of recomputing it. `audited` is the
-    typed export the audit views compare with the fact.
+    Each builder receives a lookup of the snapshots published in earlier waves, so
+    stacked views read their base view's snapshot instead of recomputing it. Views
+    within a wave are independent. `audited` is the typed export the audit views
+    compare with the fact.
     """
     return [
-        ("v_sales_monthly", lambda _: semantic.sales_monthly(wh.fact, wh.date)),
-        ("v_sales_monthly_yoy", lambda t: semantic.sales_monthly_yoy(t("v_sales_monthly"))),
-        ("v_sales_monthly_ma", lambda t: semantic.sales_monthly_ma(t("v_sales_monthly"))),
-        ("v_seasonality_avg_monthly_sales", lambda t: semantic.seasonality(t("v_sales_monthly"))),
-        ("v_customer_sales", lambda _: semantic.customer_sales(wh.fact, wh.customer)),
-        ("v_customer_sales_ranked", lambda t: semantic.customer_sales_ranked(t("v_customer_sales"))),
-        (
-            "v_kpi_top20pct_customers_sales_share",
-            lambda t: semantic.top_customers_share(t("v_customer_sales_ranked")),
-        ),
-        ("v_product_sales", lambda _: semantic.product_sales(wh.fact, wh.product)),
-        ("v_geography_sales", lambda _: semantic.geography_sales(wh.fact, wh.geography)),
-        ("v_dq_duplicate_row_ids", lambda _: quality.duplicate_row_ids(audited)),
-        ("v_dq_new_rows_not_loaded", lambda _: quality.rows_not_loaded(audited, wh.fact)),
+        [
+            ("v_sales_monthly", lambda _: semantic.sales_monthly(wh.fact, wh.date)),
+            ("v_customer_sales", lambda _: semantic.customer_sales(wh.fact, wh.customer)),
+            ("v_product_sales", lambda _: semantic.product_sales(wh.fact, wh.product)),
+            ("v_geography_sales", lambda _: semantic.geography_sales(wh.fact, wh.geography)),
+            ("v_dq_duplicate_row_ids", lambda _: quality.duplicate_row_ids(audited)),
+            ("v_dq_new_rows_not_loaded", lambda _: quality.rows_not_loaded(audited, wh.fact)),
+        ],
+        [
+            ("v_sales_monthly_yoy", lambda t: semantic.sales_monthly_yoy(t("v_sales_monthly"))),
+            ("v_sales_monthly_ma", lambda t: semantic.sales_monthly_ma(t("v_sales_monthly"))),
+            ("v_seasonality_avg_monthly_sales", lambda t: semantic.seasonality(t("v_sales_monthly"))),
+            ("v_customer_sales_ranked", lambda t: semantic.customer_sales_ranked(t("v_customer_sales"))),
+        ],
+        [
+            (
+                "v_kpi_top20pct_customers_sales_share",
+                lambda t: semantic.top_customers_share(t("v_customer_sales_ranked")),
+            ),
+        ],
     ]
 
 
@@ -82,11 +90,14 @@ def publish_views(
     def snapshot(name: str) -> DataFrame:
         return spark.table(f"sem.{name}")
 
-    for name, build in semantic_views(wh, audited):
+    def publish(name: str, build: ViewBuilder) -> None:
         location = f"{folder}/{name}"
         build(snapshot).write.parquet(location)
         _register(spark, "sem", name, location)
-        published.append(("sem", name))
+
+    for wave in semantic_views(wh, audited):
+        run_together(*(lambda n=name, b=build: publish(n, b) for name, build in wave))
+        published.extend(("sem", name) for name, _ in wave)
 
     rows = [(ns, name, spark.table(f"{ns}.{name}").count()) for ns, name in published]
     return spark.createDataFrame(rows, "namespace string, view_name string, row_count bigint")
