@@ -1,7 +1,7 @@
 """Watch an arriving export for repeated line ids.
 
 Each micro-batch stores its per-row_id line counts under `counts/batch=<id>`
-(a replay overwrites its own folder); the current listing sums them over all
+(one attempt per batch is read); the current listing sums them over all
 batches, so copies split across arrivals are counted together.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.typing import DEFAULT_SHIFT_YEARS
 from salesmart.operators.staging import typed_staging
+from salesmart.streaming.state import read_batches, write_batch
 
 COUNT_SCHEMA = "row_id int, row_count bigint"
 
@@ -32,7 +33,7 @@ def start_duplicate_watch(
             .groupBy("row_id")
             .agg(F.count(F.lit(1)).alias("row_count"))
         )
-        counts.write.mode("overwrite").parquet(f"{state}/counts/batch={batch_id}")
+        write_batch(counts, state, "counts", batch_id)
 
     writer = source.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -41,10 +42,7 @@ def start_duplicate_watch(
 
 def repeated_row_ids(spark: SparkSession, state: str) -> DataFrame:
     """row_id and row_count of ids seen more than once so far."""
-    try:
-        counts = spark.read.schema(COUNT_SCHEMA).parquet(f"{state}/counts/*")
-    except Exception:  # nothing has arrived yet
-        counts = spark.createDataFrame([], COUNT_SCHEMA)
+    counts = read_batches(spark, state, "counts", COUNT_SCHEMA)
     return (
         counts.groupBy("row_id")
         .agg(F.sum("row_count").alias("row_count"))

@@ -1,15 +1,16 @@
 """Monthly sales KPIs kept current while sales lines arrive as a stream.
 
 Spark's streaming aggregations cannot count distinct values, so each micro-batch
-stores two small results below a state folder, keyed by its batch id:
+stores two small results below a state folder, keyed by its batch id
+(`salesmart.streaming.state`):
 
-* `partials/batch=<id>`: per order month, sums of sales, profit, units and
-  discounts, and the discount count;
-* `keys/batch=<id>`: the distinct (month, kind, key) triples of orders, customers
-  and products seen in the batch.
+* `partials`: per order month, sums of sales, profit, units and discounts, and the
+  discount count;
+* `keys`: the distinct (month, kind, key) triples of orders, customers and products
+  seen in the batch.
 
-A replayed batch overwrites its own folders, so a restart neither loses nor double
-counts an arrival. The current view merges all partials and counts distinct keys
+Readers take one attempt per batch, so a restart neither loses nor double counts an
+arrival. The current view merges all partials and counts distinct keys
 over all batches, which keeps distinct counts exact across arrivals.
 """
 
@@ -27,6 +28,7 @@ from salesmart.operators.dimensions import DEFAULT_CALENDAR_END, DEFAULT_CALENDA
 from salesmart.operators.semantic import MONTH_COLUMNS
 from salesmart.operators.staging import typed_staging
 from salesmart.schemas import ADDRESS_COLUMNS
+from salesmart.streaming.state import read_batches, write_batch
 
 _KINDS = {"orders": "order_id", "customers": "customer_id", "products": "product_id"}
 
@@ -86,8 +88,8 @@ def start_monthly_sales(
         dates = dim_date(batch.sparkSession, calendar_start, calendar_end)
         lines = resolved_lines(typed_staging(batch, shift_years), dates).persist()
         try:
-            batch_partials(lines).write.mode("overwrite").parquet(f"{state}/partials/batch={batch_id}")
-            batch_keys(lines).write.mode("overwrite").parquet(f"{state}/keys/batch={batch_id}")
+            write_batch(batch_partials(lines), state, "partials", batch_id)
+            write_batch(batch_keys(lines), state, "keys", batch_id)
         finally:
             lines.unpersist()
 
@@ -103,12 +105,8 @@ def monthly_sales_from_state(
     calendar_end: dt.date = DEFAULT_CALENDAR_END,
 ) -> DataFrame:
     """The monthly KPI view over everything folded into `state` so far."""
-    try:
-        partials = spark.read.schema(PARTIAL_SCHEMA).parquet(f"{state}/partials/*")
-        keys = spark.read.schema(KEY_SCHEMA).parquet(f"{state}/keys/*")
-    except Exception:  # nothing has arrived yet
-        partials = spark.createDataFrame([], PARTIAL_SCHEMA)
-        keys = spark.createDataFrame([], KEY_SCHEMA)
+    partials = read_batches(spark, state, "partials", PARTIAL_SCHEMA)
+    keys = read_batches(spark, state, "keys", KEY_SCHEMA)
     sums = partials.groupBy("start_of_month").agg(
         F.sum("sales").cast("decimal(28,4)").alias("sales"),
         F.sum("profit").cast("decimal(28,4)").alias("profit"),

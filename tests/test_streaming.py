@@ -80,3 +80,15 @@ def test_fact_append_appends_each_line_once(spark, small_dir, scratch):
     )
     without_ids = lambda df: sorted(tuple(r) for r in df.drop("geography_id").distinct().collect())
     assert without_ids(got) == without_ids(expected)
+
+
+def test_replayed_batch_keeps_only_its_newest_attempt(spark, scratch):
+    from salesmart.streaming.state import read_batches, write_batch
+
+    schema = "row_id int, row_count bigint"
+    write_batch(spark.createDataFrame([(1, 5)], schema), scratch, "counts", 0)
+    write_batch(spark.createDataFrame([(1, 2), (2, 1)], schema), scratch, "counts", 0)
+    write_batch(spark.createDataFrame([(3, 1)], schema), scratch, "counts", 1)
+    got = sorted(tuple(r) for r in read_batches(spark, scratch, "counts", schema).collect())
+    assert got == [(1, 2), (2, 1), (3, 1)]
+    assert read_batches(spark, f"{scratch}/nothing", "counts", schema).count() == 0
