@@ -23,7 +23,7 @@ from salesmart.plans.refresh import APPEND_ORDER, RefreshResult, incremental_ref
 from salesmart.plans.refresh import post_refresh_audit as refresh_audit
 from salesmart.schemas import FACT_COLUMNS, FACT_REQUIRED, RAW_COLUMNS
 from salesmart.session import new_work_folder
-from salesmart.sources.exports import export_path, read_parquet_export
+from salesmart.sources.exports import export_path, read_parquet_export, spread_over_cores
 from salesmart.sources.store import Warehouse, WarehouseStore
 from salesmart.streaming.duplicates import repeated_row_ids, start_duplicate_watch
 from salesmart.streaming.fact_append import appended_lines, start_fact_append
@@ -40,14 +40,17 @@ MONTHLY_SERIES = "monthly_figures"
 
 
 def raw_export(spark: SparkSession, folder: str, name: str = FIRST_EXPORT) -> DataFrame:
+    """An export of `folder` as raw text, by name."""
     return read_parquet_export(spark, export_path(folder, name))
 
 
 def typed_export(spark: SparkSession, folder: str, name: str = FIRST_EXPORT) -> DataFrame:
-    return staging.typed_staging(raw_export(spark, folder, name))
+    """An export of `folder` after typing."""
+    return staging.typed_staging(spread_over_cores(raw_export(spark, folder, name)))
 
 
 def monthly_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored monthly KPI series of `folder`."""
     return spark.read.parquet(export_path(folder, MONTHLY_SERIES))
 
 
@@ -97,34 +100,42 @@ def _warehouse(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def typed_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """The first export typed: integers, fixed-point money, dates seven years later."""
     return typed_export(spark, folder)
 
 
 def typing_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value of the malformed export that cannot be typed, to explain a failed load."""
     return staging.typing_rejects(raw_export(spark, folder, MALFORMED_EXPORT))
 
 
 def raw_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the first export as it lands."""
     return staging.raw_row_count(raw_export(spark, folder))
 
 
 def raw_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Smallest and largest order-date text of the first export, compared as text."""
     return staging.raw_date_range(raw_export(spark, folder))
 
 
 def raw_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty unchanged rows of the first export for a first look."""
     return staging.raw_preview(raw_export(spark, folder))
 
 
 def typed_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest and latest typed order and ship dates of the first export."""
     return staging.typed_date_range(typed_export(spark, folder))
 
 
 def typed_sales_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Smallest, largest and total typed line sales of the first export."""
     return staging.typed_sales_stats(typed_export(spark, folder))
 
 
 def typed_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Type names of the typed money columns, to confirm fixed-point typing."""
     return staging.typed_column_types(typed_export(spark, folder))
 
 
@@ -132,14 +143,17 @@ def typed_column_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customer records of the first export."""
     return dimensions.dim_customer(typed_export(spark, folder))
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """One canonical record per product of the first export."""
     return dimensions.dim_product(typed_export(spark, folder))
 
 
 def dim_geography(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct addresses of the first export with surrogate ids."""
     return dimensions.dim_geography(typed_export(spark, folder))
 
 
@@ -150,6 +164,7 @@ def unchecked_fact(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Unchecked fact rows of the next export against its own geography."""
     return unchecked_fact(spark, folder, NEXT_EXPORT)
 
 
@@ -160,6 +175,7 @@ def full_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Products of the first export recorded under several records, and the one kept."""
     return dimensions.product_name_variants(typed_export(spark, folder))
 
 
@@ -167,10 +183,12 @@ def product_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids of the next export with more than one name or segment."""
     return constraints.customer_key_conflicts(raw_export(spark, folder, NEXT_EXPORT))
 
 
 def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls per required fact column in the malformed export."""
     required = [c for c in FACT_REQUIRED if c in RAW_COLUMNS]
     return constraints.null_counts(raw_export(spark, folder, MALFORMED_EXPORT), required)
 
@@ -184,71 +202,87 @@ def foreign_key_orphan_lines(fact: DataFrame, wh: Warehouse) -> DataFrame:
 
 
 def sales_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly KPIs of the loaded first export."""
     wh = _warehouse(spark, folder)
     return semantic.sales_monthly(wh.fact, wh.date)
 
 
 def sales_monthly_yoy(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-over-year view of the stored monthly series."""
     return semantic.sales_monthly_yoy(monthly_series(spark, folder))
 
 
 def sales_monthly_ma(spark: SparkSession, folder: str) -> DataFrame:
+    """Three- and six-row moving averages of the stored monthly series."""
     return semantic.sales_monthly_ma(monthly_series(spark, folder))
 
 
 def seasonality_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Average sales per calendar month of the stored monthly series."""
     return semantic.seasonality(monthly_series(spark, folder))
 
 
 def monthly_yoy_from_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-over-year view of the loaded first export's monthly KPIs."""
     return semantic.sales_monthly_yoy(sales_monthly(spark, folder))
 
 
 def yoy_latest_months(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty latest months against the year before."""
     return semantic.yoy_latest(monthly_yoy_from_lines(spark, folder))
 
 
 def ma_earliest_months(spark: SparkSession, folder: str) -> DataFrame:
+    """The twelve earliest months with their moving averages."""
     return semantic.ma_earliest(semantic.sales_monthly_ma(sales_monthly(spark, folder)))
 
 
 def seasonality_from_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Average monthly sales per calendar month of the loaded first export."""
     return semantic.seasonality(sales_monthly(spark, folder))
 
 
 def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard totals of the loaded first export."""
     return semantic.headline_kpis(_warehouse(spark, folder).fact)
 
 
 def customer_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-customer KPIs of the loaded first export."""
     wh = _warehouse(spark, folder)
     return semantic.customer_sales(wh.fact, wh.customer)
 
 
 def customer_sales_ranked(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer Pareto table of the loaded first export."""
     return semantic.customer_sales_ranked(customer_sales(spark, folder))
 
 
 def top_customers_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of sales from the top fifth of customers of the loaded first export."""
     return semantic.top_customers_share(customer_sales_ranked(spark, folder))
 
 
 def product_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-product KPIs of the loaded first export."""
     wh = _warehouse(spark, folder)
     return semantic.product_sales(wh.fact, wh.product)
 
 
 def geography_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-address KPIs of the loaded first export."""
     wh = _warehouse(spark, folder)
     return semantic.geography_sales(wh.fact, wh.geography)
 
 
 def shipping_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Days to ship per order month and ship mode of the loaded first export."""
     wh = _warehouse(spark, folder)
     return semantic.shipping_lead_times(wh.fact, wh.date)
 
 
 def discount_band_margins(spark: SparkSession, folder: str) -> DataFrame:
+    """Margins by year, category and discount band of the loaded first export."""
     wh = _warehouse(spark, folder)
     return semantic.discount_band_margins(wh.fact, wh.product)
 
@@ -257,19 +291,23 @@ def discount_band_margins(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_monthly_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched monthly distinct orders, customers and products."""
     wh = _warehouse(spark, folder)
     return approx.approx_monthly_distinct_counts(wh.fact, wh.date)
 
 
 def approx_product_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched distinct customers and orders per product."""
     return approx.approx_product_reach(_warehouse(spark, folder).fact)
 
 
 def approx_customer_sales_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of customer sales totals."""
     return approx.approx_sales_quantiles(customer_sales(spark, folder))
 
 
 def approx_top_customers_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-fifth customer share estimated from a sales quantile, without ranking."""
     return approx.approx_top_customers_share(customer_sales(spark, folder))
 
 
@@ -277,51 +315,62 @@ def approx_top_customers_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed staging rows beside fact rows of the loaded first export."""
     result = loaded(spark, folder)
     return quality.reconcile_row_counts(result.typed, result.warehouse.fact)
 
 
 def dimension_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the four dimensions after loading the first export."""
     wh = _warehouse(spark, folder)
     return quality.dimension_counts(wh.customer, wh.product, wh.geography, wh.date)
 
 
 def load_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row validation summary of the load of the first export."""
     result = loaded(spark, folder)
     wh = result.warehouse
     return quality.load_validation_report(result.typed, wh.customer, wh.product, wh.geography, wh.date, wh.fact)
 
 
 def missing_geography_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged lines of the first export that the fact load drops for their address."""
     result = loaded(spark, folder)
     return quality.missing_geography(result.typed, result.warehouse.geography)
 
 
 def fact_surplus_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Surplus rows per line id in the unchecked fact of the next export."""
     return quality.fact_surplus_rows(unchecked_fact(spark, folder, NEXT_EXPORT))
 
 
 def post_load_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows and money totals after loading the first export."""
     return quality.post_load_totals(_warehouse(spark, folder).fact)
 
 
 def reconcile_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly view totals beside the fact's totals."""
     return quality.reconcile(_warehouse(spark, folder).fact, sales_monthly(spark, folder), "monthly")
 
 
 def reconcile_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer view totals beside the fact's totals."""
     return quality.reconcile(_warehouse(spark, folder).fact, customer_sales(spark, folder), "customer")
 
 
 def reconcile_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Product view totals beside the fact's totals."""
     return quality.reconcile(_warehouse(spark, folder).fact, product_sales(spark, folder), "product")
 
 
 def reconcile_geography(spark: SparkSession, folder: str) -> DataFrame:
+    """Geography view totals beside the fact's totals."""
     return quality.reconcile(_warehouse(spark, folder).fact, geography_sales(spark, folder), "geography")
 
 
 def semantic_view_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and totals of the customer, product and geography views."""
     return quality.side_by_side(
         quality.view_totals(customer_sales(spark, folder), "customer"),
         quality.view_totals(product_sales(spark, folder), "product"),
@@ -330,6 +379,7 @@ def semantic_view_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def semantic_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per grain: view rows and totals beside the fact's totals."""
     views = {
         "monthly": sales_monthly(spark, folder),
         "customer": customer_sales(spark, folder),
@@ -340,14 +390,17 @@ def semantic_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_row_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Line ids repeated in the next export, with their counts."""
     return quality.duplicate_row_ids(typed_export(spark, folder, NEXT_EXPORT))
 
 
 def rows_not_loaded(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the next export whose id the loaded fact lacks."""
     return quality.rows_not_loaded(typed_export(spark, folder, NEXT_EXPORT), _warehouse(spark, folder).fact)
 
 
 def audit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of repeated ids and not-yet-loaded lines of the next export."""
     return quality.audit_counts(typed_export(spark, folder, NEXT_EXPORT), _warehouse(spark, folder).fact)
 
 
@@ -361,18 +414,22 @@ def publish_semantic_views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers of the next export the loaded warehouse has not seen."""
     return incremental.new_customers(typed_export(spark, folder, NEXT_EXPORT), _warehouse(spark, folder).customer)
 
 
 def new_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical records of products first seen in the next export."""
     return incremental.new_products(typed_export(spark, folder, NEXT_EXPORT), _warehouse(spark, folder).product)
 
 
 def new_geographies(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses of the next export that are not members yet, with fresh ids."""
     return incremental.new_geographies(typed_export(spark, folder, NEXT_EXPORT), _warehouse(spark, folder).geography)
 
 
 def new_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the next export to append, resolved against the extended geography."""
     typed = typed_export(spark, folder, NEXT_EXPORT)
     wh = _warehouse(spark, folder)
     added = incremental.new_geographies(typed, wh.geography)
@@ -380,24 +437,29 @@ def new_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole fact after refreshing the loaded first export with the next one."""
     return refreshed(spark, folder)[1].warehouse.fact
 
 
 def post_refresh_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit counts and fact totals after the refresh."""
     result = refreshed(spark, folder)[1]
     return refresh_audit(result.typed, result.warehouse.fact)
 
 
 def headline_kpis_after_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard totals after the refresh."""
     return semantic.headline_kpis(refreshed(spark, folder)[1].warehouse.fact)
 
 
 def monthly_sales_after_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly KPIs after the refresh."""
     wh = refreshed(spark, folder)[1].warehouse
     return semantic.sales_monthly(wh.fact, wh.date)
 
 
 def customer_pareto_after_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-fifth customer share after the refresh."""
     wh = refreshed(spark, folder)[1].warehouse
     ranked = semantic.customer_sales_ranked(semantic.customer_sales(wh.fact, wh.customer))
     return semantic.top_customers_share(ranked)
@@ -446,6 +508,7 @@ def streaming_fact_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the first export into live monthly KPIs; returns the view once it has arrived."""
     state = new_work_folder(spark, "stream-monthly")
     source = read_export_stream(spark, as_glob(export_path(folder, FIRST_EXPORT)))
     start_monthly_sales(source, state, f"{state}/_checkpoint").awaitTermination()
@@ -453,6 +516,7 @@ def streaming_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_duplicate_row_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the next export through the repeated-id watch; returns the ids seen twice or more."""
     state = new_work_folder(spark, "stream-duplicates")
     source = read_export_stream(spark, as_glob(export_path(folder, NEXT_EXPORT)))
     start_duplicate_watch(source, state, f"{state}/_checkpoint").awaitTermination()
