@@ -78,16 +78,15 @@ def approx_top_customers_share(
         F.sum("sales").alias("total"),
         F.percentile_approx("sales", 1.0 - fraction, accuracy).alias("cut"),
     )
-    top = (
-        customers.crossJoin(F.broadcast(stats.select("cut")))
-        .where(F.col("sales") > F.col("cut"))
-        .agg(F.sum("sales").alias("top"), F.count(F.lit(1)).alias("top_n"))
+    cut = stats.select("cut").scalar()
+    top = customers.where(F.col("sales") > cut).agg(
+        F.sum("sales").alias("top"), F.count(F.lit(1)).alias("top_n")
     )
     enough = F.col("n").cast("decimal(20,0)") * F.lit(Decimal(str(fraction))) >= 1
     share = (
-        F.coalesce(F.col("top"), F.lit(0)).cast("double")
-        + (F.floor(F.col("n") * F.lit(fraction)) - F.col("top_n")) * F.col("cut").cast("double")
+        F.coalesce(top.select("top").scalar(), F.lit(0)).cast("double")
+        + (F.floor(F.col("n") * F.lit(fraction)) - top.select("top_n").scalar()) * F.col("cut").cast("double")
     ) / F.col("total").cast("double")
-    return stats.crossJoin(top).select(
+    return stats.select(
         F.when(enough & (F.col("total") != 0), share).alias("top20pct_customers_sales_share_approx")
     )

@@ -1,8 +1,8 @@
 """Reconciliations, load validation figures and the two audit views.
 
 Reconciliations report both sides and assert nothing: a difference is data for the
-reader. Every figure is a one-row aggregate; several are placed side by side with a
-cross join of one-row frames, which moves a single row.
+reader. Every figure is a one-row aggregate; several are placed side by side as
+scalar subqueries, which the optimizer merges when they aggregate the same input.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from salesmart.schemas import ADDRESS_COLUMNS
 
 
 def side_by_side(*rows: DataFrame) -> DataFrame:
-    """Join one-row frames into one row."""
-    return reduce(lambda a, b: a.crossJoin(b), rows)
+    """One row holding every column of several one-row aggregates."""
+    figures = [df.select(c).scalar().alias(c) for df in rows for c in df.columns]
+    return rows[0].sparkSession.range(1).select(*figures)
 
 
 def money_totals(df: DataFrame, prefix: str) -> DataFrame:
@@ -55,7 +56,8 @@ def semantic_reconciliation(fact: DataFrame, views: dict[str, DataFrame]) -> Dat
         for grain, view in views.items()
     ]
     grains = reduce(lambda a, b: a.unionByName(b), per_grain)
-    return grains.crossJoin(money_totals(fact, "fact"))
+    totals = money_totals(fact, "fact")
+    return grains.select("*", *(totals.select(c).scalar().alias(c) for c in totals.columns))
 
 
 def row_count(df: DataFrame, name: str) -> DataFrame:
