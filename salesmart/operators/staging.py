@@ -38,20 +38,24 @@ def typing_rejects(raw: DataFrame, shift_years: int = DEFAULT_SHIFT_YEARS) -> Da
     """One row per present raw value that typing cannot convert.
 
     Columns: row_id (raw text), column_name, raw_value (exact raw text). A single pass
-    with no shuffle: each row yields its rejects through one array and `inline`.
+    with no shuffle: a plain filter keeps rows with any reject, and only those are
+    expanded into one row per rejected value.
     """
-    entries = [
-        F.when(
-            is_reject(F.col(name), parse_column(name, F.col(name), shift_years)),
-            F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value")),
+    rejected = {name: is_reject(F.col(name), parse_column(name, F.col(name), shift_years)) for name in TYPED_COLUMNS}
+    any_rejected = None
+    for flag in rejected.values():
+        any_rejected = flag if any_rejected is None else any_rejected | flag
+    entries = F.array(
+        *(
+            F.when(flag, F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value")))
+            for name, flag in rejected.items()
         )
-        for name in TYPED_COLUMNS
-    ]
-    found = F.filter(F.array(*entries), lambda e: e.isNotNull())
+    )
     return (
-        raw.select("row_id", found.alias("rejects"))
-        .where(F.size("rejects") > 0)
-        .select("row_id", F.inline("rejects"))
+        raw.where(any_rejected)
+        .select("row_id", F.explode(entries).alias("reject"))
+        .where(F.col("reject").isNotNull())
+        .select("row_id", "reject.column_name", "reject.raw_value")
     )
 
 
