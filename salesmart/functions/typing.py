@@ -79,4 +79,5 @@ def strict(name: str, raw: Column, typed: Column, row_id: Column) -> Column:
         F.coalesce(row_id, F.lit("null")),
         F.lit("')"),
     )
-    return F.when(is_reject(raw, typed), F.raise_error(message)).otherwise(typed)
+    # The parsed value is computed once; the error branch runs only when it is null.
+    return F.coalesce(typed, F.when(raw.isNotNull(), F.raise_error(message)))
