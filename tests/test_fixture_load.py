@@ -9,8 +9,10 @@ import pytest
 
 from fixture_rows import LINES, write_csv
 from salesmart.operators import quality, semantic
+from salesmart.operators.constraints import check_unique
 from salesmart.operators.staging import typed_staging
 from salesmart.plans.load import full_load
+from salesmart.schemas import ADDRESS_COLUMNS
 from salesmart.sources.exports import read_csv_export
 from salesmart.sources.store import WarehouseStore
 
@@ -140,3 +142,22 @@ def test_every_grain_reconciles(loaded):
 def test_lines_are_seven(loaded):
     raw, result = loaded
     assert raw.count() == len(LINES) == result.warehouse.fact.count()
+
+
+def test_reconciliation_reports_a_missing_member(loaded):
+    _, result = loaded
+    wh = result.warehouse
+    without_c2 = wh.customer.where("customer_id <> 'C2'")
+    row = quality.reconcile(wh.fact, semantic.customer_sales(wh.fact, without_c2), "customer").first()
+    assert row["fact_sales"] == Decimal("560.0001")
+    assert row["customer_sales"] == Decimal("360.0001")
+    per_grain = quality.semantic_reconciliation(wh.fact, {"customer": semantic.customer_sales(wh.fact, without_c2)})
+    assert per_grain.first()["view_rows"] == 4
+
+
+def test_uniqueness_check_finds_copied_members(loaded):
+    _, result = loaded
+    geo = result.warehouse.geography
+    copied = geo.unionByName(geo.where("city = 'Bend'").selectExpr("geography_id + 10 AS geography_id", *ADDRESS_COLUMNS))
+    found = check_unique(copied, ADDRESS_COLUMNS).collect()
+    assert [(r["city"], r["member_count"]) for r in found] == [("Bend", 2)]
