@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from salesmart.operators.joins import DEFAULT_BROADCAST_ROWS, maybe_broadcast
+from salesmart.operators.joins import DEFAULT_BROADCAST_ROWS, join_dimension
 from salesmart.schemas import ADDRESS_COLUMNS, FACT_COLUMNS
 
 
@@ -18,6 +18,8 @@ def fact_sales(
     The address is resolved by plain equality on all five parts, so a line with a
     null part matches no member and is dropped (count them with
     `missing_geography_matches`). Customer and product ids are copied, not looked up.
+    The geography is broadcast when small; otherwise hot addresses are split off
+    (`join_dimension`).
     """
-    members = maybe_broadcast(geography.select("geography_id", *ADDRESS_COLUMNS), max_broadcast_rows)
-    return typed.join(members, list(ADDRESS_COLUMNS), "inner").select(*FACT_COLUMNS)
+    members = geography.select("geography_id", *ADDRESS_COLUMNS)
+    return join_dimension(typed, members, ADDRESS_COLUMNS, "inner", max_broadcast_rows).select(*FACT_COLUMNS)

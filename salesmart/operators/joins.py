@@ -63,6 +63,44 @@ def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
+def hot_keys(df: DataFrame, keys, parts: int | None = None) -> DataFrame:
+    """Key values holding more than a 1/(4 x parts) share of `df`'s rows.
+
+    Counted with partial aggregation, so a hot value costs one row per task. At most
+    4 x parts values can pass the share, which bounds the result for broadcasting.
+    """
+    keys = list(keys)
+    parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("_rows") * (4 * parts) > total).select(*keys)
+
+
+def join_dimension(
+    lines: DataFrame,
+    members: DataFrame,
+    keys,
+    how: str = "inner",
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> DataFrame:
+    """Join fact-sized `lines` to `members` on `keys` (plain equality), skew-safe.
+
+    A small dimension is broadcast. A large one is joined in two parts: lines of hot
+    keys (a bounded set, see `hot_keys`) meet their few members by broadcast, and
+    only the remaining lines are shuffled, so no single key can fill one task.
+    `how` is "inner" or "left_anti".
+    """
+    keys = list(keys)
+    if fits_broadcast(members, max_rows, max_bytes):
+        return lines.join(F.broadcast(members), keys, how)
+    hot = F.broadcast(hot_keys(lines, keys))
+    hot_members = F.broadcast(members.join(hot, keys, "left_semi"))
+    hot_part = lines.join(hot, keys, "left_semi").join(hot_members, keys, how)
+    cold_part = lines.join(hot, keys, "left_anti").join(members, keys, how)
+    return hot_part.unionByName(cold_part)
+
+
 def null_safe_condition(left: DataFrame, right: DataFrame, columns) -> Column:
     """Equality on every column, with null equal to null."""
     cond = None

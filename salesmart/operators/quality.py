@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import DEFAULT_BROADCAST_ROWS, maybe_broadcast, rows_with_unseen_keys
+from salesmart.operators.joins import DEFAULT_BROADCAST_ROWS, join_dimension, rows_with_unseen_keys
 from salesmart.schemas import ADDRESS_COLUMNS
 
 
@@ -99,8 +99,8 @@ def unmatched_addresses(
     typed: DataFrame, geography: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
     """Typed rows whose five address parts equal no member (a null never matches)."""
-    members = maybe_broadcast(geography.select(*ADDRESS_COLUMNS), max_broadcast_rows)
-    return typed.join(members, list(ADDRESS_COLUMNS), "left_anti")
+    members = geography.select(*ADDRESS_COLUMNS)
+    return join_dimension(typed, members, ADDRESS_COLUMNS, "left_anti", max_broadcast_rows)
 
 
 def missing_geography(

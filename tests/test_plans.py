@@ -42,3 +42,19 @@ def test_results_do_not_depend_on_partition_count(spark, small_dir):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_large_dimension_join_splits_hot_keys_and_keeps_every_row(spark, small_dir):
+    from salesmart.operators.facts import fact_sales
+    from salesmart.operators.joins import hot_keys
+    from salesmart.operators.quality import unmatched_addresses
+
+    typed = jobs.typed_export(spark, small_dir)
+    geography = jobs.dim_geography(spark, small_dir)
+    hot = hot_keys(typed, ["country", "region", "state", "city", "postal_code"])
+    assert 0 < hot.count() <= 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    broadcast = sorted(tuple(r) for r in fact_sales(typed, geography).collect())
+    split = sorted(tuple(r) for r in fact_sales(typed, geography, max_broadcast_rows=0).collect())
+    assert split == broadcast
+    missing = unmatched_addresses(typed, geography, max_broadcast_rows=0).count()
+    assert missing == unmatched_addresses(typed, geography).count() == len(typed.collect()) - len(split)
