@@ -11,6 +11,8 @@ would. Jobs that show a whole load or refresh build their own store.
 
 from __future__ import annotations
 
+import threading
+
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +60,8 @@ def monthly_series(spark: SparkSession, folder: str) -> DataFrame:
 # export folder is taken as unchanged for the life of a session.
 _LOADED: dict[tuple[str, str], tuple[WarehouseStore, LoadResult]] = {}
 _REFRESHED: dict[tuple[str, str], tuple[WarehouseStore, RefreshResult]] = {}
+# Jobs may be called from several threads of one session; each input loads once.
+_CACHE_LOCK = threading.RLock()
 
 
 def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
@@ -73,9 +77,10 @@ def load_first_export(spark: SparkSession, folder: str) -> tuple[WarehouseStore,
 def loaded_store(spark: SparkSession, folder: str) -> tuple[WarehouseStore, LoadResult]:
     """The store and load of the first export, loaded once per session."""
     key = _key(spark, folder)
-    if key not in _LOADED:
-        _LOADED[key] = load_first_export(spark, folder)
-    return _LOADED[key]
+    with _CACHE_LOCK:
+        if key not in _LOADED:
+            _LOADED[key] = load_first_export(spark, folder)
+        return _LOADED[key]
 
 
 def loaded(spark: SparkSession, folder: str) -> LoadResult:
@@ -86,10 +91,11 @@ def loaded(spark: SparkSession, folder: str) -> LoadResult:
 def refreshed(spark: SparkSession, folder: str) -> tuple[WarehouseStore, RefreshResult]:
     """The warehouse after loading the first export and refreshing with the next."""
     key = _key(spark, folder)
-    if key not in _REFRESHED:
-        store, _ = load_first_export(spark, folder)
-        _REFRESHED[key] = (store, refresh(spark, raw_export(spark, folder, NEXT_EXPORT), store))
-    return _REFRESHED[key]
+    with _CACHE_LOCK:
+        if key not in _REFRESHED:
+            store, _ = load_first_export(spark, folder)
+            _REFRESHED[key] = (store, refresh(spark, raw_export(spark, folder, NEXT_EXPORT), store))
+        return _REFRESHED[key]
 
 
 def _warehouse(spark: SparkSession, folder: str) -> Warehouse:
