@@ -3,8 +3,10 @@
 Base measures are the same at every grain: exact decimal sums of sales and profit,
 summed units, the mean line discount and distinct orders. Members without sales
 lines have no row. Per-member grains aggregate the fact by its key first and then
-attach the member's attributes, so the large fact is never shuffled to meet a large
-dimension, and partial aggregation absorbs hot customers, products or addresses.
+attach the member's attributes: partial aggregation absorbs hot customers, products
+or addresses, and the join that follows has one row per member on each side, so
+the large fact is never shuffled to meet a dimension (adaptive execution broadcasts
+the smaller side when it is small).
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import base_measures, margin, ratio
-from salesmart.operators.joins import DEFAULT_BROADCAST_ROWS, maybe_broadcast
 from salesmart.operators.ordering import rank_globally
 from salesmart.schemas import ADDRESS_COLUMNS, CUSTOMER_COLUMNS, PRODUCT_COLUMNS
 
@@ -104,13 +105,10 @@ def _per_member(fact: DataFrame, key: str, extra) -> DataFrame:
     return aggregated
 
 
-def customer_sales(
-    fact: DataFrame, customers: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def customer_sales(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Per-customer KPIs for customers with lines, named from the dimension."""
     per = _per_member(fact, "customer_id", [F.count_distinct("product_id").alias("products")])
-    members = maybe_broadcast(customers.select(*CUSTOMER_COLUMNS), max_broadcast_rows)
-    return per.join(members, "customer_id").select(
+    return per.join(customers.select(*CUSTOMER_COLUMNS), "customer_id").select(
         *CUSTOMER_COLUMNS,
         "sales",
         "profit",
@@ -164,13 +162,10 @@ def top_customers_share(ranked: DataFrame, fraction: float = 0.20) -> DataFrame:
     )
 
 
-def product_sales(
-    fact: DataFrame, products: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def product_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Per-product KPIs under the dimension's canonical record."""
     per = _per_member(fact, "product_id", [F.count_distinct("customer_id").alias("customers")])
-    members = maybe_broadcast(products.select(*PRODUCT_COLUMNS), max_broadcast_rows)
-    return per.join(members, "product_id").select(
+    return per.join(products.select(*PRODUCT_COLUMNS), "product_id").select(
         *PRODUCT_COLUMNS,
         "sales",
         "profit",
@@ -183,13 +178,10 @@ def product_sales(
     )
 
 
-def geography_sales(
-    fact: DataFrame, geography: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def geography_sales(fact: DataFrame, geography: DataFrame) -> DataFrame:
     """Per-member KPIs for geography members with lines."""
     per = _per_member(fact, "geography_id", [F.count_distinct("customer_id").alias("customers")])
-    members = maybe_broadcast(geography.select("geography_id", *ADDRESS_COLUMNS), max_broadcast_rows)
-    return per.join(members, "geography_id").select(
+    return per.join(geography.select("geography_id", *ADDRESS_COLUMNS), "geography_id").select(
         "geography_id",
         *ADDRESS_COLUMNS,
         "sales",
@@ -281,9 +273,7 @@ def discount_band(discount: Column) -> Column:
     return band
 
 
-def discount_band_margins(
-    fact: DataFrame, products: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def discount_band_margins(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Sales, profit and margin by order year, product category and discount band.
 
     Lines are first summed per product, year and band, so a hot product is reduced
@@ -296,9 +286,8 @@ def discount_band_margins(
         F.sum("sales").alias("sales"),
         F.sum("profit").alias("profit"),
     )
-    members = maybe_broadcast(products.select("product_id", "category"), max_broadcast_rows)
     return (
-        per_product.join(members, "product_id")
+        per_product.join(products.select("product_id", "category"), "product_id")
         .groupBy("year", "category", "discount_band")
         .agg(
             F.sum("lines").alias("lines"),
