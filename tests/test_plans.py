@@ -58,3 +58,9 @@ def test_large_dimension_join_splits_hot_keys_and_keeps_every_row(spark, small_d
     assert split == broadcast
     missing = unmatched_addresses(typed, geography, max_broadcast_rows=0).count()
     assert missing == unmatched_addresses(typed, geography).count() == len(typed.collect()) - len(split)
+
+
+def test_geography_numbering_is_partitioned(spark, small_dir):
+    plan = _plan(jobs.dim_geography(spark, small_dir))
+    window_lines = [line for line in plan.splitlines() if "Window [" in line and "row_number" in line]
+    assert window_lines and all("_bucket" in line for line in window_lines)

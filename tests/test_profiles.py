@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 from salesmart import jobs
+from salesmart.plans.load import full_load
+from salesmart.sources.store import WarehouseStore
 
 
 def test_raw_preview_shows_unchanged_input_rows(spark, small_dir):
@@ -20,3 +26,12 @@ def test_refresh_keeps_existing_geography_ids(spark, small_dir):
     fresh = [gid for address, gid in after.items() if address not in before]
     assert all(gid > max(before.values()) for gid in fresh)
     assert len(set(after.values())) == len(after)
+
+
+def test_malformed_export_fails_typing_and_loading(spark, small_dir, scratch):
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        jobs.typed_export(spark, small_dir, jobs.MALFORMED_EXPORT).collect()
+    store = WarehouseStore(spark, f"{scratch}/warehouse")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        full_load(spark, jobs.raw_export(spark, small_dir, jobs.MALFORMED_EXPORT), store)
+    assert store.current_version() is None
