@@ -9,8 +9,10 @@ documents, without the rest. Ids are dictionary-encoded by default; with
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 from zlib import crc32
 
@@ -20,31 +22,61 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from salesmart.llm.batches import blocks, lists, texts
 from salesmart.llm.units import UnitCache, per_text
 
 FILE_COLUMNS = "doc_id bigint, file_no int, start_in_file bigint, n_tokens bigint, tokens array<int>"
-_SPACES = str.maketrans("\t\n\r", "   ")
+_WORD = re.compile(r"([^\W\d_]*)(.*)", re.DOTALL)
 
 
-@lru_cache(maxsize=2)
-def _cache(tokenizer: str) -> UnitCache:
-    lib = Tokenizer.from_str(tokenizer)
+class WordEncoder:
+    """Ids of single words from a byte-level BPE tokenizer that ignores case.
+
+    The tokenizer has to split at white space, which it drops, and between letters and other
+    characters. Plain words of Western letters, maybe with marks after them, then go
+    straight to its merges; all others take the way through its whole pipeline.
+    """
 
-    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in lib.encode_batch_fast(words, add_special_tokens=False)]
+    def __init__(self, tokenizer: str):
+        self.lib = Tokenizer.from_str(tokenizer)
+        self.model = self.lib.model
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {c: spell(chr(c))[0][0] for c in range(128, 256) if chr(c).isalpha()}
+        self.marks = lru_cache(10_000)(lambda m: self.lib.encode(m, add_special_tokens=False).ids)
+
+    def ids(self, word: str) -> list[int] | None:
+        stem, marks = _WORD.fullmatch(word).groups()
+        if not stem or not stem.isascii() and max(stem) > "\u00ff":
+            return None
+        if marks and (not marks.isascii() or any(map(str.isalnum, marks))):
+            return None
+        stem = stem.lower()
+        ids = [t.id for t in self.model.tokenize(stem if stem.isascii() else stem.translate(self.letters))]
+        return ids + self.marks(marks) if marks else ids
+
+    def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each word, and all ids in a row."""
+        plain = [w.decode() for w in words]
+        found = list(map(self.ids, plain))
+        others = [i for i, ids in enumerate(found) if ids is None]
+        for i, e in zip(others, self.lib.encode_batch_fast([plain[i] for i in others], add_special_tokens=False)):
+            found[i] = e.ids
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return lengths, np.array([i for ids in found for i in ids], np.int32)
+        return lengths, np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum()))
 
-    return UnitCache(encode)
+
+@lru_cache(maxsize=2)
+def _cache(tokenizer: str) -> UnitCache:
+    return UnitCache(WordEncoder(tokenizer))
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int | None, text: str = "text") -> DataFrame:
     """Token rows (`FILE_COLUMNS`) of documents, in the order in which each task reads them.
 
-    `tokenizer` is the JSON of a tokenizer that splits at white space before anything else
-    and drops it: words are encoded once and looked up after that.
+    `tokenizer` is the JSON of a tokenizer as `WordEncoder` takes it. Words are encoded once
+    and looked up after that.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +84,9 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int | None, text: str = "t
         for block in blocks(batches, text):
             words, counts = [], []
             for t in texts(block, text):
-                found = t.translate(_SPACES).split(" ")
+                data = t.encode()
+                # Special tokens are told by their case, so texts that may hold one keep it.
+                found = (data if b"<|" in data else data.lower()).split()
                 words += found
                 counts.append(len(found))
             lengths, ids = cache.ids(words)

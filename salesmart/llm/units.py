@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 
@@ -15,17 +16,17 @@ class UnitCache:
     changes a result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], capacity: int = 600_000):
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], capacity: int = 400_000):
         self.encode = encode
         self.capacity = capacity
         self._forget()
 
     def _forget(self) -> None:
-        self.codes: dict[str, int] = {}
+        self.codes: dict = {}
         self.lengths = np.empty(0, np.int64)
         self.flat = np.empty(0, np.int32)
 
-    def _learn(self, units: list[str]) -> None:
+    def _learn(self, units: list) -> None:
         lengths, flat = self.encode(units)
         first = len(self.codes)
         self.codes.update(zip(units, range(first, first + len(units))))
@@ -33,18 +34,19 @@ class UnitCache:
         self.flat = np.concatenate([self.flat, flat])
         self.starts = np.cumsum(self.lengths) - self.lengths
 
-    def ids(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def ids(self, units: list) -> tuple[np.ndarray, np.ndarray]:
         """Each unit's number of ids, and the ids of all units in a row."""
         if not units:
             return np.empty(0, np.int64), np.empty(0, np.int32)
-        distinct = set(units)
-        new = distinct.difference(self.codes)
-        if new and len(self.codes) + len(new) > self.capacity:
-            self._forget()
-            new = distinct
-        if new:
-            self._learn(list(new))
-        codes = np.fromiter(map(self.codes.__getitem__, units), np.int64, len(units))
+        codes = np.fromiter(map(self.codes.get, units, repeat(-1)), np.int64, len(units))
+        new = np.flatnonzero(codes < 0)
+        if len(new):
+            unknown = list({units[i] for i in new.tolist()})
+            if len(self.codes) + len(unknown) > self.capacity:
+                self._forget()
+                unknown, new = list(set(units)), np.arange(len(units))
+            self._learn(unknown)
+            codes[new] = [self.codes[units[i]] for i in new.tolist()]
         lengths = self.lengths[codes]
         before = np.cumsum(lengths) - lengths
         places = np.repeat(self.starts[codes] - before, lengths)
