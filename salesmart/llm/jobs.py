@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.decontaminate import find_items
 from salesmart.llm.language_id import identify_language, learn_languages
+from salesmart.llm.line_index import LineIndex
 from salesmart.llm.piece_tokens import encode_and_decode
 from salesmart.llm.simhash import near_duplicate_groups
 from salesmart.llm.token_files import read_token_files, token_checksums, write_token_files
@@ -64,3 +66,20 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_folder(spark, "tokens")
     write_token_files(documents(spark, folder), tokenizer_file(WORD_TOKENIZER), out, END_OF_DOCUMENT)
     return token_checksums(read_token_files(spark, out))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Add all documents to a new line index and drop lines that an earlier document holds."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    index = LineIndex(spark, new_work_folder(spark, "lines"))
+    index.add(docs)
+    return index.deduplicate(docs).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    )
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Places in all documents where a benchmark item occurs, one row each."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    found = find_items(documents(spark, folder).select("doc_id", "text"), benchmark)
+    return found.select("doc_id", F.explode("matches").alias("m")).select("doc_id", "m.*")
