@@ -15,6 +15,7 @@ from salesmart.llm.decontaminate import find_items
 from salesmart.llm.language_id import identify_language, learn_languages
 from salesmart.llm.line_index import LineIndex
 from salesmart.llm.piece_tokens import encode_and_decode
+from salesmart.llm.repeats import remove_repeats
 from salesmart.llm.simhash import near_duplicate_groups
 from salesmart.llm.token_files import read_token_files, token_checksums, write_token_files
 from salesmart.session import new_work_folder
@@ -83,3 +84,9 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     found = find_items(documents(spark, folder).select("doc_id", "text"), benchmark)
     return found.select("doc_id", F.explode("matches").alias("m")).select("doc_id", "m.*")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut strings of 200 bytes that occur more than once out of all documents."""
+    cut = remove_repeats(documents(spark, folder), 200)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -27,6 +27,8 @@ DICTIONARY_BYTES = 64 << 10
 PIECE_BYTES = 4 << 10
 #: Below this margin a text is rejected as being of no known language.
 LEAST_MARGIN = 0.01
+#: Texts of fewer characters say too little to be rejected for a narrow margin.
+SHORT_TEXT = 200
 #: Matches of three bytes make short words count.
 _SETTINGS = zstandard.ZstdCompressionParameters(
     strategy=zstandard.STRATEGY_GREEDY,
@@ -49,7 +51,8 @@ def learn_languages(labelled: DataFrame, label: str = "lang", text: str = "text"
     """A dictionary for each language from a bounded sample of labelled rows.
 
     About `SAMPLE_DOCS` whole texts of each language are drawn by a hash of the text, and the
-    first `DICTIONARY_BYTES` of them joined are kept. Rows without label or letters are left out.
+    first `DICTIONARY_BYTES` of them joined are kept, the most frequent language first. Rows
+    without label or letters are left out.
     """
     rows = labelled.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}")).select(label, text)
     counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
@@ -61,7 +64,8 @@ def learn_languages(labelled: DataFrame, label: str = "lang", text: str = "text"
     for lang, sample in sorted(rows.where(drawn).distinct().collect(), key=lambda r: (r[0], r[1][:200])):
         if len(by_language[lang]) < DICTIONARY_BYTES:
             by_language[lang] += _letters(sample) + b" "
-    return {lang: bytes(found[:DICTIONARY_BYTES]) for lang, found in by_language.items()}
+    often = sorted(by_language, key=lambda lang: (-counts[lang], lang))
+    return {lang: bytes(by_language[lang][:DICTIONARY_BYTES]) for lang in often}
 
 
 @lru_cache(maxsize=2)
@@ -80,7 +84,7 @@ def classify(text: str, compressors: list[tuple[str, zstandard.ZstdCompressor]])
     if not compressors or not data:
         return UNDETERMINED, 0.0
     pieces = [data[i : i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
-    sizes = sorted((sum(len(c.compress(p)) for p in pieces), lang) for lang, c in compressors)
+    sizes = sorted(((sum(len(c.compress(p)) for p in pieces), lang) for lang, c in compressors), key=lambda x: x[0])
     if len(sizes) == 1:
         return sizes[0][1], 1.0
     return sizes[0][1], 1 - sizes[0][0] / sizes[1][0]
@@ -90,9 +94,9 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], text: str
     """Add `lang_pred` and `lang_margin` (0 to 1) to every row, from its whole text alone.
 
     Texts that are null or have no letter get `und` and margin 0. Equally small languages are
-    taken in alphabetical order, with margin 0. With a single known language the margin is 1.
+    taken in the order of the dictionaries, with margin 0. With a single known language the margin is 1.
     """
-    known = tuple(sorted(dictionaries.items()))
+    known = tuple(dictionaries.items())
 
     def setup():
         compressors = _compressors(known)
@@ -107,6 +111,10 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], text: str
 
 
 def with_known_language(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: float = LEAST_MARGIN) -> DataFrame:
-    """Documents whose language is told with at least the given margin; columns stay as they are."""
+    """Documents whose language is told with at least the given margin; columns stay as they are.
+
+    Documents without letters go. Texts shorter than `SHORT_TEXT` stay whatever their margin.
+    """
     found = identify_language(docs.withColumn("_row_text", F.col("text")), dictionaries, "_row_text")
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_margin") >= least_margin)).select(docs.columns)
+    told = (F.col("lang_margin") >= least_margin) | (F.length("_row_text") < SHORT_TEXT)
+    return found.where((F.col("lang_pred") != UNDETERMINED) & told).select(docs.columns)
