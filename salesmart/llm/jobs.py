@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.decontaminate import find_items
 from salesmart.llm.language_id import identify_language, learn_languages
 from salesmart.llm.line_index import LineIndex
+from salesmart.llm.personal_data import KINDS, find_personal_data
 from salesmart.llm.piece_tokens import encode_and_decode
 from salesmart.llm.repeats import remove_repeats
 from salesmart.llm.simhash import near_duplicate_groups
@@ -90,3 +91,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Cut strings of 200 bytes that occur more than once out of all documents."""
     cut = remove_repeats(documents(spark, folder), 200)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in all documents: counts by pattern, and all spans as kind:start:end."""
+    found = find_personal_data(documents(spark, folder).select("doc_id", "text"))
+    fixed = F.filter("personal_data", lambda s: s["by_pattern"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter(fixed, lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"), listed("personal_data").alias("spans")
+    )
