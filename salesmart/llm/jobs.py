@@ -98,7 +98,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = find_personal_data(documents(spark, folder).select("doc_id", "text"))
     fixed = F.filter("personal_data", lambda s: s["by_pattern"])
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter(fixed, lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in KINDS]
+    kinds = F.transform(fixed, lambda s: s["kind"])
+    counts = [(F.size(fixed) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{k}") for k in KINDS]
     return found.select(
         "doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"), listed("personal_data").alias("spans")
     )
