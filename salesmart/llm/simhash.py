@@ -166,5 +166,6 @@ def one_per_group(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFra
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
     named = docs.join(kept, "doc_id", "left_semi")
     lone = groups.where("component_id IS NULL").select("simhash").distinct()
-    unnamed = with_fingerprints(docs.where("doc_id IS NULL"), words).join(lone, "simhash", "left_semi")
-    return named.unionByName(unnamed.select(docs.columns))
+    rows = docs.where("doc_id IS NULL").select(F.struct("*").alias("row"), "text")
+    unnamed = with_fingerprints(rows, words).join(lone, "simhash", "left_semi")
+    return named.select(docs.columns).unionByName(unnamed.select("row.*"))
