@@ -82,6 +82,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         result = incremental_refresh(spark, _read_export(spark, args.export, args.format), store)
         for table, rows in result.added.items():
             print(f"{table}: {rows} rows added")
+        result.audit().show(truncate=False)
     elif args.command == "publish":
         version = store.require_version()
         audited = store.read_table(version, STAGING_TABLE, TYPED_SCHEMA)

@@ -16,7 +16,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import approx, constraints, dimensions, incremental, quality, semantic, staging
+from salesmart.operators import approx, behaviour, constraints, dimensions, incremental, quality, semantic, staging
 from salesmart.operators.facts import fact_sales as build_fact_sales
 from salesmart.plans.load import LoadResult, full_load, warehouse_references
 from salesmart.plans.publish import publish_views
@@ -70,7 +70,7 @@ def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
 def load_first_export(spark: SparkSession, folder: str) -> tuple[WarehouseStore, LoadResult]:
     """A checked full load of the first export into a new store."""
     store = WarehouseStore(spark, new_work_folder(spark, "warehouse"))
-    return store, full_load(spark, raw_export(spark, folder), store)
+    return store, full_load(spark, raw_export(spark, folder), store, spread_input=True)
 
 
 def loaded_store(spark: SparkSession, folder: str) -> tuple[WarehouseStore, LoadResult]:
@@ -280,6 +280,23 @@ def geography_sales(spark: SparkSession, folder: str) -> DataFrame:
     return semantic.geography_sales(wh.fact, wh.geography)
 
 
+def order_basket_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines and units the orders of each segment and month have."""
+    wh = _warehouse(spark, folder)
+    return behaviour.order_basket_sizes(wh.fact, wh.customer)
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's customers came back within a year."""
+    return behaviour.customer_retention(_warehouse(spark, folder).fact)
+
+
+def region_month_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales per region against twelve rows before."""
+    wh = _warehouse(spark, folder)
+    return behaviour.region_month_growth(wh.fact, wh.geography)
+
+
 def shipping_lead_times(spark: SparkSession, folder: str) -> DataFrame:
     """Days to ship per order month and ship mode of the loaded first export."""
     wh = _warehouse(spark, folder)

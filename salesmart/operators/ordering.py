@@ -67,7 +67,7 @@ def rank_globally(
         *extra,
     )
     out = local.join(F.broadcast(offsets), "_bucket")
-    out = out.withColumn(rank_col, (F.col("_rows_before") + F.col("_local_rank")).cast("int"))
+    out = out.withColumn(rank_col, F.col("_rows_before") + F.col("_local_rank"))
     if running_sum:
         total = F.coalesce(F.col("_total_before") + F.col("_local_sum"), F.col("_local_sum"))
         out = out.withColumn(running_col or f"{running_sum}_running", total)

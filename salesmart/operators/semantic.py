@@ -141,7 +141,7 @@ def customer_sales_ranked(customers: DataFrame, buckets: int | None = None) -> D
     )
     return ranked.select(
         *customers.columns,
-        "customer_rank",
+        F.col("customer_rank").cast("int").alias("customer_rank"),
         "total_customers",
         "total_sales",
         ratio(F.col("sales"), F.col("total_sales")).alias("sales_share"),

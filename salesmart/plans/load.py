@@ -93,10 +93,16 @@ def full_load(
     calendar_end: dt.date = DEFAULT_CALENDAR_END,
     shift_years: int = DEFAULT_SHIFT_YEARS,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    spread_input: bool = False,
 ) -> LoadResult:
-    """Rebuild the warehouse in `store` from one raw export; returns the new version."""
+    """Rebuild the warehouse in `store` from one raw export; returns the new version.
+
+    `spread_input` deals an export of few files out over all cores first, which shuffles
+    it once.
+    """
     version = store.begin_version()
-    store.write_table(version, STAGING_TABLE, typed_staging(spread_over_cores(raw), shift_years))
+    raw = spread_over_cores(raw) if spread_input else raw
+    store.write_table(version, STAGING_TABLE, typed_staging(raw, shift_years))
     typed = store.read_table(version, STAGING_TABLE, TYPED_SCHEMA)
 
     def geography_then_fact() -> None:

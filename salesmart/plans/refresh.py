@@ -54,6 +54,10 @@ class RefreshResult:
     warehouse: Warehouse
     typed: DataFrame
 
+    def audit(self) -> DataFrame:
+        """Repeated ids and still-missing lines of the export, with the fact's totals."""
+        return post_refresh_audit(self.typed, self.warehouse.fact)
+
 
 def plan_refresh(
     spark: SparkSession,
@@ -136,16 +140,18 @@ def incremental_refresh(
     shift_years: int = DEFAULT_SHIFT_YEARS,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     tables=APPEND_ORDER,
+    spread_input: bool = False,
 ) -> RefreshResult:
     """Append the export's unseen customers, products, addresses and lines.
 
     `tables` limits which appends run (in their fixed order); a later full run
-    completes the rest. Nothing is appended if any check fails.
+    completes the rest. Nothing is appended if any check fails. `spread_input` deals an
+    export of few files out over all cores first, which shuffles it once.
     """
     version = store.require_version()
     wh = store.read(version)
     folder = new_work_folder(spark, "refresh-staging")
-    typed_staging(spread_over_cores(raw), shift_years).write.parquet(folder)
+    typed_staging(spread_over_cores(raw) if spread_input else raw, shift_years).write.parquet(folder)
     typed = spark.read.schema(TYPED_SCHEMA).parquet(folder)
     deltas = plan_refresh(spark, typed, wh, max_broadcast_rows)
     check_refresh(deltas, wh)

@@ -77,8 +77,8 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     """`df`, redistributed when it has fewer partitions than the cluster has cores.
 
     A small export stored as one Parquet row group is read by a single task; typing
-    and key work then run on one core. Large exports span many files and splits and
-    are returned unchanged, without a shuffle.
+    and key work then run on one core. This shuffles the whole export, so it is meant for
+    small ones: an export with as many partitions as cores is returned unchanged.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
