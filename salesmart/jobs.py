@@ -93,7 +93,7 @@ def refreshed(spark: SparkSession, folder: str) -> tuple[WarehouseStore, Refresh
     with _CACHE_LOCK:
         if key not in _REFRESHED:
             store, _ = load_first_export(spark, folder)
-            _REFRESHED[key] = (store, refresh(spark, raw_export(spark, folder, NEXT_EXPORT), store))
+            _REFRESHED[key] = (store, refresh(spark, raw_export(spark, folder, NEXT_EXPORT), store, spread_input=True))
         return _REFRESHED[key]
 
 
