@@ -55,16 +55,22 @@ def monthly_series(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(export_path(folder, MONTHLY_SERIES))
 
 
-# Loads and refreshes already run in this session, by application and input. An
-# export folder is taken as unchanged for the life of a session.
-_LOADED: dict[tuple[str, str], tuple[WarehouseStore, LoadResult]] = {}
-_REFRESHED: dict[tuple[str, str], tuple[WarehouseStore, RefreshResult]] = {}
+# Loads and refreshes already run in this session, by application and input files.
+_LOADED: dict[tuple, tuple[WarehouseStore, LoadResult]] = {}
+_REFRESHED: dict[tuple, tuple[WarehouseStore, RefreshResult]] = {}
 # Jobs may be called from several threads of one session; each input loads once.
 _CACHE_LOCK = threading.RLock()
 
 
-def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, folder.rstrip("/")
+def _key(spark: SparkSession, folder: str, *exports: str) -> tuple:
+    """Changes when a file of the exports is replaced."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load([export_path(folder, name) for name in exports])
+        .select("path", "length", "modificationTime")
+    )
+    return spark.sparkContext.applicationId, *sorted(map(tuple, files.collect()))
 
 
 def load_first_export(spark: SparkSession, folder: str) -> tuple[WarehouseStore, LoadResult]:
@@ -75,7 +81,7 @@ def load_first_export(spark: SparkSession, folder: str) -> tuple[WarehouseStore,
 
 def loaded_store(spark: SparkSession, folder: str) -> tuple[WarehouseStore, LoadResult]:
     """The store and load of the first export, loaded once per session."""
-    key = _key(spark, folder)
+    key = _key(spark, folder, FIRST_EXPORT)
     with _CACHE_LOCK:
         if key not in _LOADED:
             _LOADED[key] = load_first_export(spark, folder)
@@ -89,7 +95,7 @@ def loaded(spark: SparkSession, folder: str) -> LoadResult:
 
 def refreshed(spark: SparkSession, folder: str) -> tuple[WarehouseStore, RefreshResult]:
     """The warehouse after loading the first export and refreshing with the next."""
-    key = _key(spark, folder)
+    key = _key(spark, folder, FIRST_EXPORT, NEXT_EXPORT)
     with _CACHE_LOCK:
         if key not in _REFRESHED:
             store, _ = load_first_export(spark, folder)

@@ -11,6 +11,7 @@ import datetime as dt
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -41,3 +42,9 @@ def new_stamp() -> str:
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared folder, for one run of one job."""
     return f"{shared_folder(spark)}/{purpose}-{new_stamp()}"
+
+
+def raise_unless_missing(error: AnalysisException) -> None:
+    """Raise `error` again, unless it says that a path does not exist yet."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.schemas import WAREHOUSE_SCHEMAS
-from salesmart.session import new_stamp
+from salesmart.session import new_stamp, raise_unless_missing
 
 _COMMIT_MARKER = "_committed"
 
@@ -72,7 +72,8 @@ class WarehouseStore:
                 f"{self.root}/versions/*/{_COMMIT_MARKER}"
             )
             latest = markers.agg(F.max("version")).first()[0]
-        except AnalysisException:
+        except AnalysisException as error:
+            raise_unless_missing(error)
             return None
         return None if latest is None else f"{self.root}/versions/{latest}"
 
@@ -107,7 +108,8 @@ class WarehouseStore:
             return self.spark.read.schema(schema).parquet(
                 f"{self.table_folder(version, table)}/{pattern}"
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            raise_unless_missing(error)
             return self.spark.createDataFrame([], schema)
 
     def read(self, version: str | None = None) -> Warehouse:

@@ -43,15 +43,16 @@ def resolved_lines(typed: DataFrame, dates: DataFrame) -> DataFrame:
     """Lines a full load keeps, with their order month.
 
     A line keeps its geography only when all five address parts are present (every
-    such address is a member, and a null part never matches), and its order date
-    must be a calendar day.
+    such address is a member, and a null part never matches). An order date that is
+    no calendar day stops the stream, as it stops a load.
     """
     complete = None
     for c in ADDRESS_COLUMNS:
         complete = F.col(c).isNotNull() if complete is None else complete & F.col(c).isNotNull()
-    return typed.where(complete).join(
-        F.broadcast(dates.select("date_key", "start_of_month")), F.col("order_date") == F.col("date_key")
-    )
+    months = F.broadcast(dates.select("date_key", F.col("start_of_month").alias("_month")))
+    lines = typed.where(complete).join(months, F.col("order_date") == F.col("date_key"), "left")
+    stop = F.raise_error(F.concat(F.lit("order date outside the calendar: row "), F.col("row_id").cast("string")))
+    return lines.withColumn("start_of_month", F.coalesce("_month", stop.cast("date"))).drop("_month")
 
 
 def batch_partials(lines: DataFrame) -> DataFrame:

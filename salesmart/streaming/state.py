@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.session import new_stamp
+from salesmart.session import new_stamp, raise_unless_missing
 
 
 def write_batch(df: DataFrame, state: str, kind: str, batch_id: int) -> None:
@@ -30,7 +30,8 @@ def read_batches(spark: SparkSession, state: str, kind: str, schema: str) -> Dat
             .option("basePath", base)
             .parquet(f"{base}/batch=*/attempt=*")
         )
-    except AnalysisException:
+    except AnalysisException as error:
+        raise_unless_missing(error)
         return spark.createDataFrame([], schema)
     # One row per (batch, attempt) folder, read from the paths alone.
     newest = stored.select("batch", "attempt").distinct().groupBy("batch").agg(F.max("attempt").alias("attempt"))
