@@ -1,8 +1,9 @@
 """Command line: load, refresh, publish and report on a warehouse.
 
-    python -m salesmart load    --export PATH --warehouse ROOT [--format csv|parquet]
-    python -m salesmart refresh --export PATH --warehouse ROOT [--format csv|parquet]
+    python -m salesmart load    --export PATH --warehouse ROOT [--format csv|parquet] [--single-line]
+    python -m salesmart refresh --export PATH --warehouse ROOT [--format csv|parquet] [--single-line]
     python -m salesmart publish --warehouse ROOT
+    python -m salesmart fold    --warehouse ROOT
     python -m salesmart report  VIEW --warehouse ROOT [--rows N]
 
 Run it with `spark-submit` (or plain `python` for a local session); the session's
@@ -20,10 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import quality, semantic
 from salesmart.operators.dimensions import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START
-from salesmart.plans.load import STAGING_TABLE, full_load
-from salesmart.plans.publish import publish_views
+from salesmart.plans.load import full_load
+from salesmart.plans.publish import publish_views, renew_views
 from salesmart.plans.refresh import incremental_refresh
-from salesmart.schemas import TYPED_SCHEMA
 from salesmart.sources.exports import read_csv_export, read_parquet_export
 from salesmart.sources.store import Warehouse, WarehouseStore
 
@@ -46,8 +46,10 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
 }
 
 
-def _read_export(spark: SparkSession, path: str, fmt: str) -> DataFrame:
-    return read_csv_export(spark, path) if fmt == "csv" else read_parquet_export(spark, path)
+def _read_export(spark: SparkSession, path: str, fmt: str, single_line: bool) -> DataFrame:
+    if fmt == "parquet":
+        return read_parquet_export(spark, path)
+    return read_csv_export(spark, path, multiline=not single_line)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -57,12 +59,17 @@ def _parser() -> argparse.ArgumentParser:
         cmd = commands.add_parser(name, help=text)
         cmd.add_argument("--export", required=True, help="export file, folder or glob")
         cmd.add_argument("--format", choices=("csv", "parquet"), default="csv")
+        cmd.add_argument(
+            "--single-line", action="store_true", help="no CSV value holds a line break: read large files in parallel"
+        )
         cmd.add_argument("--warehouse", required=True, help="warehouse root folder")
         if name == "load":
             cmd.add_argument("--calendar-start", type=dt.date.fromisoformat, default=DEFAULT_CALENDAR_START)
             cmd.add_argument("--calendar-end", type=dt.date.fromisoformat, default=DEFAULT_CALENDAR_END)
     publish = commands.add_parser("publish", help="register tables and views for SQL users")
     publish.add_argument("--warehouse", required=True)
+    fold = commands.add_parser("fold", help="rewrite the warehouse without its many small appends")
+    fold.add_argument("--warehouse", required=True)
     report = commands.add_parser("report", help="show one view of the current warehouse")
     report.add_argument("view", choices=sorted(REPORTS))
     report.add_argument("--warehouse", required=True)
@@ -75,18 +82,20 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     spark = spark or SparkSession.builder.appName(f"salesmart-{args.command}").getOrCreate()
     store = WarehouseStore(spark, args.warehouse)
     if args.command == "load":
-        raw = _read_export(spark, args.export, args.format)
+        raw = _read_export(spark, args.export, args.format, args.single_line)
         result = full_load(spark, raw, store, args.calendar_start, args.calendar_end)
         quality.post_load_totals(result.warehouse.fact).show(truncate=False)
     elif args.command == "refresh":
-        result = incremental_refresh(spark, _read_export(spark, args.export, args.format), store)
+        result = incremental_refresh(spark, _read_export(spark, args.export, args.format, args.single_line), store)
         for table, rows in result.added.items():
             print(f"{table}: {rows} rows added")
-        result.audit().show(truncate=False)
+        for figure, value in result.audit.asDict().items():
+            print(f"{figure}: {value}")
     elif args.command == "publish":
-        version = store.require_version()
-        audited = store.read_table(version, STAGING_TABLE, TYPED_SCHEMA)
-        publish_views(spark, store, audited, version).show(truncate=False)
+        publish_views(spark, store).show(truncate=False)
+    elif args.command == "fold":
+        store.fold_appends()
+        renew_views(spark, store)
     else:
         REPORTS[args.view](store.read()).show(args.rows, truncate=False)
     return 0

@@ -434,8 +434,7 @@ def audit_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_semantic_views(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the loaded first export's warehouse and views for SQL users."""
-    store, result = loaded_store(spark, folder)
-    return publish_views(spark, store, result.typed, result.version)
+    return publish_views(spark, loaded_store(spark, folder)[0])
 
 
 # -- incremental refresh --------------------------------------------------------

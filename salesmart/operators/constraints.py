@@ -6,11 +6,14 @@ visible and raise `ConstraintViolation` on any finding.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import fit_broadcast_all, maybe_broadcast
+from salesmart.operators.joins import join_dimension
 from salesmart.schemas import CUSTOMER_COLUMNS
+from salesmart.session import shared_folder
 
 
 class ConstraintViolation(Exception):
@@ -73,50 +76,48 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, child_col: str, paren
     return keys.join(parents, "_key", "left_anti").withColumnRenamed("_key", child_col)
 
 
-def missing_references(child: DataFrame, references) -> dict[str, DataFrame]:
-    """Child values with no parent row, as named violation finders.
+def _reference_values(df: DataFrame, columns: dict[str, str], *kept: str) -> DataFrame:
+    """`kept` columns with one row per non-null reference: its name and value as text.
+
+    `columns` maps the name of a reference to the column that holds it.
+    """
+    values = F.array(
+        *(F.struct(F.lit(name).alias("reference"), F.col(c).cast("string").alias("value")) for name, c in columns.items())
+    )
+    return df.select(*kept, F.inline(values)).where(F.col("value").isNotNull())
+
+
+def missing_references(child: DataFrame, references) -> DataFrame:
+    """Distinct (reference, value) of child columns whose parent lacks the value.
 
-    `references` lists (child column, parent, parent column). Parents that fit the
-    broadcast bound are all probed in one scan of the child, with no shuffle of it,
-    and reported together (`references`: one row per child row with a miss, its
-    missing values set). Larger parents are checked on the child's distinct keys.
+    `references` lists (child column, parent, parent column). The child is read once for
+    all of them and reduced to distinct values before anything is joined, so neither a
+    skewed child nor a large parent changes the plan or the result.
     """
-    parents = [parent.select(F.col(parent_col).alias(f"_key{i}")) for i, (_, parent, parent_col) in enumerate(references)]
-    small = fit_broadcast_all(parents)
-    found: dict[str, DataFrame] = {}
-    probed = child
-    probes = []
-    for i, ((col, parent, parent_col), keys, fits) in enumerate(zip(references, parents, small)):
-        if fits:
-            flag = f"_has{i}"
-            probed = probed.join(F.broadcast(keys.withColumn(flag, F.lit(True))), F.col(col) == F.col(f"_key{i}"), "left")
-            probes.append((col, flag))
-        else:
-            found[col] = check_foreign_key(child, parent, col, parent_col)
-    if probes:
-        missing = [F.col(col).isNotNull() & F.col(flag).isNull() for col, flag in probes]
-        any_missing = missing[0]
-        for more in missing[1:]:
-            any_missing = any_missing | more
-        found["references"] = probed.where(any_missing).select(
-            *(F.when(m, F.col(col)).alias(col) for (col, _), m in zip(probes, missing))
-        )
-    return found
+    used = _reference_values(child, {col: col for col, _, _ in references}).distinct()
+    known = reduce(DataFrame.unionByName, (_reference_values(parent, {col: key}) for col, parent, key in references))
+    return used.join(known, ["reference", "value"], "left_anti")
+
+
+def missing_by_reference(child: DataFrame, references) -> DataFrame:
+    """One row per child column with missing parents: how many values, and the smallest."""
+    return (
+        missing_references(child, references)
+        .groupBy("reference")
+        .agg(F.count(F.lit(1)).alias("missing_values"), F.min("value").alias("smallest"))
+    )
 
 
 def orphan_lines(child: DataFrame, references, columns) -> DataFrame:
     """Distinct `columns` of child rows with any reference their parent lacks.
 
-    `references` lists (child column, parent, parent column). Orphan keys are found
-    on distinct values first; lines are then matched against them by a semi join,
-    broadcast when the orphan keys are few.
+    `references` lists (child column, parent, parent column). The child is read twice:
+    for the missing values, which are kept in a checkpoint, and for the rows that hold them.
     """
-    found = None
-    for col, parent, parent_col in references:
-        keys = maybe_broadcast(check_foreign_key(child, parent, col, parent_col))
-        lines = child.join(keys, col, "left_semi").select(*columns)
-        found = lines if found is None else found.unionByName(lines)
-    return found.distinct()
+    shared_folder(child.sparkSession)  # where the checkpoint goes
+    missing = missing_references(child, references).checkpoint()
+    used = _reference_values(child, {col: col for col, _, _ in references}, *columns)
+    return join_dimension(used, missing, ["reference", "value"]).select(*columns).distinct()
 
 
 def customer_key_conflicts(typed: DataFrame) -> DataFrame:
@@ -134,11 +135,6 @@ def customer_key_conflicts(typed: DataFrame) -> DataFrame:
     )
 
 
-def raise_if_any(found: DataFrame, what: str, sample: int = 5) -> None:
-    """Raise ConstraintViolation with a few examples when `found` has rows."""
-    raise_violations({what: found}, sample)
-
-
 def raise_violations(checks: dict[str, DataFrame], sample: int = 5) -> None:
     """Run several checks as one Spark job; raise naming every check that found rows.
 

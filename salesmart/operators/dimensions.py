@@ -127,8 +127,3 @@ def dim_date(
         (F.year(d) * 100 + F.month(d)).alias("year_month"),
         F.trunc(d, "month").alias("start_of_month"),
     )
-
-
-def calendar_days(start: dt.date, end: dt.date) -> int:
-    """Rows of `dim_date(start, end)`: the calendar's size bound for broadcasting."""
-    return (end - start).days + 1

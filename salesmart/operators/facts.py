@@ -8,6 +8,11 @@ from salesmart.operators.joins import DEFAULT_BROADCAST_ROWS, join_dimension
 from salesmart.schemas import ADDRESS_COLUMNS, FACT_COLUMNS
 
 
+def addressed_lines(typed: DataFrame) -> DataFrame:
+    """Typed lines with a complete address: those that the fact keeps."""
+    return typed.dropna(subset=list(ADDRESS_COLUMNS))
+
+
 def fact_sales(
     typed: DataFrame,
     geography: DataFrame,

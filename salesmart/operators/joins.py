@@ -7,6 +7,9 @@ skewed partitions (a hot address or customer) across tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,27 +45,6 @@ def fits_broadcast(
     return rows <= max_rows and (size or 0) <= max_bytes
 
 
-def fit_broadcast_all(
-    dfs: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
-) -> list[bool]:
-    """`fits_broadcast` for several frames at once, measured in one Spark job."""
-    if not dfs:
-        return []
-    sizes = None
-    for i, df in enumerate(dfs):
-        one = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(_width(df)).alias("bytes")).select(
-            F.lit(i).alias("i"), "rows", "bytes"
-        )
-        sizes = one if sizes is None else sizes.unionByName(one)
-    measured = {r["i"]: (r["rows"], r["bytes"] or 0) for r in sizes.collect()}
-    return [measured[i][0] <= max_rows and measured[i][1] <= max_bytes for i in range(len(dfs))]
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """`df` with a broadcast hint when its size is proven small, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def hot_keys(df: DataFrame, keys, parts: int | None = None) -> DataFrame:
     """Key values holding more than a 1/(4 x parts) share of `df`'s rows.
 
@@ -88,17 +70,22 @@ def join_dimension(
 
     A small dimension is broadcast. A large one is joined in two parts: lines of hot
     keys (a bounded set, see `hot_keys`) meet their few members by broadcast, and
-    only the remaining lines are shuffled, so no single key can fill one task.
+    only the remaining lines are shuffled, so no single key can fill one task. Lines with
+    a null key match nothing and take no part in the join.
     `how` is "inner" or "left_anti".
     """
     keys = list(keys)
     if fits_broadcast(members, max_rows, max_bytes):
         return lines.join(F.broadcast(members), keys, how)
-    hot = F.broadcast(hot_keys(lines, keys))
+    keyed = lines.dropna(subset=keys)
+    hot = F.broadcast(hot_keys(keyed, keys))
     hot_members = F.broadcast(members.join(hot, keys, "left_semi"))
-    hot_part = lines.join(hot, keys, "left_semi").join(hot_members, keys, how)
-    cold_part = lines.join(hot, keys, "left_anti").join(members, keys, how)
-    return hot_part.unionByName(cold_part)
+    hot_part = keyed.join(hot, keys, "left_semi").join(hot_members, keys, how)
+    cold_part = keyed.join(hot, keys, "left_anti").join(members, keys, how)
+    joined = hot_part.unionByName(cold_part)
+    if how == "left_anti":
+        joined = joined.unionByName(lines.where(reduce(or_, (F.col(k).isNull() for k in keys))))
+    return joined
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, columns) -> Column:

@@ -30,14 +30,18 @@ def sales_monthly(fact: DataFrame, dates: DataFrame) -> DataFrame:
     whose order date it does not hold.
     """
     lines = fact.join(
-        F.broadcast(dates.select("date_key", *MONTH_COLUMNS)),
+        F.broadcast(dates.select("date_key", "start_of_month")),
         fact["order_date"] == F.col("date_key"),
     )
-    return lines.groupBy(*MONTH_COLUMNS).agg(
+    months = lines.groupBy("start_of_month").agg(
         *base_measures(),
         F.count_distinct("customer_id").alias("customers"),
         F.count_distinct("product_id").alias("products"),
-    ).select("*", margin())
+    )
+    # The other calendar columns join the few result rows, not every line.
+    calendar = dates.select(*MONTH_COLUMNS).distinct()
+    measures = months.columns[1:]
+    return months.join(F.broadcast(calendar), "start_of_month").select(*MONTH_COLUMNS, *measures, margin())
 
 
 def _series():

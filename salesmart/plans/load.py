@@ -2,13 +2,15 @@
 
 Steps:
 
-1. Type the export and write the typed staging into the new version. Writing reads
-   every column, so any value that does not type fails here, before any table.
-2. Build the four dimensions and the fact from the stored staging and write them;
-   independent tables are written side by side, the fact after the geography.
-3. Check keys, not-nulls and references on the written tables.
-4. Commit the version. Until then readers keep the previous warehouse, and a failed
-   load leaves nothing they can see; rerunning on the same input gives equal tables.
+1. Type the export into a work folder. Writing reads every column, so any value that does
+   not type fails here.
+2. Check line ids, customer records, required columns and order dates there. References to
+   products, addresses and customers hold by construction: the dimensions come from the
+   same lines. A load that fails up to here has written nothing into the store.
+3. Write the typed export, the four dimensions and the fact; independent tables side by
+   side, the fact after the geography.
+4. Commit the version. Until then readers keep the previous warehouse; rerunning on the
+   same input gives equal tables. Published views are renewed.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.functions.typing import DEFAULT_SHIFT_YEARS
 from salesmart.operators import constraints as ck
@@ -28,15 +31,15 @@ from salesmart.operators.dimensions import (
     dim_geography,
     dim_product,
 )
-from salesmart.operators.facts import fact_sales
+from salesmart.operators.facts import addressed_lines, fact_sales
 from salesmart.operators.joins import DEFAULT_BROADCAST_ROWS
 from salesmart.operators.staging import typed_staging
 from salesmart.plans.concurrent import run_together
-from salesmart.schemas import ADDRESS_COLUMNS, FACT_REQUIRED, TYPED_SCHEMA, WAREHOUSE_KEYS
+from salesmart.plans.publish import renew_views
+from salesmart.schemas import FACT_REQUIRED, TYPED_SCHEMA, WAREHOUSE_KEYS
+from salesmart.session import new_work_folder
 from salesmart.sources.exports import spread_over_cores
-from salesmart.sources.store import Warehouse, WarehouseStore
-
-STAGING_TABLE = "staging"
+from salesmart.sources.store import STAGING_TABLE, Warehouse, WarehouseStore
 
 
 @dataclass(frozen=True)
@@ -48,22 +51,17 @@ class LoadResult:
     typed: DataFrame
 
 
-def warehouse_checks(wh: Warehouse) -> dict[str, DataFrame]:
-    """Every key, uniqueness, not-null and reference rule, as violation finders."""
-    checks = {
-        f"{table} key is null or repeated": ck.check_primary_key(df, WAREHOUSE_KEYS[table])
-        for table, df in wh.tables().items()
+def load_checks(typed: DataFrame, calendar_start: dt.date, calendar_end: dt.date) -> dict[str, DataFrame]:
+    """Every rule that a typed export can break, as violation finders."""
+    lines = addressed_lines(typed)
+    required = [c for c in FACT_REQUIRED if c in typed.columns]
+    outside = ~F.col("order_date").between(F.lit(calendar_start), F.lit(calendar_end))
+    return {
+        "dim_customer key is repeated": ck.check_primary_key(dim_customer(typed), WAREHOUSE_KEYS["dim_customer"]),
+        "fact_sales key is null or repeated": ck.check_primary_key(lines, WAREHOUSE_KEYS["fact_sales"]),
+        "fact_sales required column is null": ck.check_not_null(lines, required),
+        "fact_sales order_date without a member": lines.where(outside).select("row_id", "order_date"),
     }
-    checks["dim_geography address is not unique"] = ck.check_unique(wh.geography, ADDRESS_COLUMNS)
-    checks["dim_date has nulls"] = ck.check_not_null(wh.date, wh.date.columns)
-    checks["fact_sales required column is null"] = ck.check_not_null(wh.fact, FACT_REQUIRED)
-    checks.update(reference_checks(wh.fact, wh))
-    return checks
-
-
-def check_warehouse(wh: Warehouse) -> None:
-    """Raise ConstraintViolation unless every rule holds; all checks run as one job."""
-    ck.raise_violations(warehouse_checks(wh))
 
 
 def warehouse_references(wh: Warehouse) -> list[tuple[str, DataFrame, str]]:
@@ -81,8 +79,7 @@ def warehouse_references(wh: Warehouse) -> list[tuple[str, DataFrame, str]]:
 
 def reference_checks(fact: DataFrame, wh: Warehouse) -> dict[str, DataFrame]:
     """Every order date, customer, product and geography of `fact` has its member."""
-    missing = ck.missing_references(fact, warehouse_references(wh))
-    return {f"fact_sales {col} without a member": df for col, df in missing.items()}
+    return {"fact_sales reference without a member": ck.missing_by_reference(fact, warehouse_references(wh))}
 
 
 def full_load(
@@ -100,25 +97,24 @@ def full_load(
     `spread_input` deals an export of few files out over all cores first, which shuffles
     it once.
     """
+    folder = new_work_folder(spark, "load")
+    typed_staging(spread_over_cores(raw) if spread_input else raw, shift_years).write.parquet(folder)
+    typed = spark.read.schema(TYPED_SCHEMA).parquet(folder)
+    ck.raise_violations(load_checks(typed, calendar_start, calendar_end))
+
     version = store.begin_version()
-    raw = spread_over_cores(raw) if spread_input else raw
-    store.write_table(version, STAGING_TABLE, typed_staging(raw, shift_years))
-    typed = store.read_table(version, STAGING_TABLE, TYPED_SCHEMA)
 
     def geography_then_fact() -> None:
-        store.write_table(version, "dim_geography", dim_geography(typed))
-        geography = store.read_table(version, "dim_geography")
+        geography = store.write_table(version, "dim_geography", dim_geography(typed))
         store.write_table(version, "fact_sales", fact_sales(typed, geography, max_broadcast_rows))
 
     run_together(
+        lambda: store.write_table(version, STAGING_TABLE, typed),
         lambda: store.write_table(version, "dim_customer", dim_customer(typed)),
         lambda: store.write_table(version, "dim_product", dim_product(typed)),
         lambda: store.write_table(version, "dim_date", dim_date(spark, calendar_start, calendar_end)),
         geography_then_fact,
     )
-
-    warehouse = store.read(version)
-    check_warehouse(warehouse)
     store.commit(version)
-    return LoadResult(version, warehouse, typed)
-
+    renew_views(spark, store)
+    return LoadResult(version, store.read(version), store.newest_export(version))

@@ -1,11 +1,10 @@
 """Publishing the warehouse for SQL users under fixed names.
 
-Namespaces `stg`, `dw` and `sem` are created if absent. The warehouse tables and the
-typed staging are registered as external Parquet tables over their version folders.
-Spark's catalog can only persist a view defined in SQL text, not one built from a
-DataFrame, so each semantic and audit view is published as a snapshot: it is computed
-once, written below the warehouse version and registered as a table under the view's
-name. Publishing again after each load or refresh replaces every registration.
+Namespaces `stg`, `dw` and `sem` are created if absent. Every name is a view over Parquet
+folders: the warehouse tables and the newest typed export over the store's own files, each
+semantic and audit view over a snapshot computed when it is published. `CREATE OR REPLACE
+VIEW` switches a name in one statement, so queries never find it missing. Once a store is
+published, every load and refresh renews its views.
 """
 
 from __future__ import annotations
@@ -16,21 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import quality, semantic
 from salesmart.plans.concurrent import run_together
-from salesmart.plans.load import STAGING_TABLE
 from salesmart.session import new_stamp
-from salesmart.sources.store import Warehouse, WarehouseStore
+from salesmart.sources.store import STAGING_TABLE, Warehouse, WarehouseStore
 
 NAMESPACES = ("stg", "dw", "sem")
 ViewBuilder = Callable[[Callable[[str], DataFrame]], DataFrame]
 TYPED_VIEW = ("stg", "v1_fact_sales_typed")
 
 
-def _register(spark: SparkSession, namespace: str, name: str, location: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
-    spark.sql(
-        f"CREATE TABLE {namespace}.{name} USING parquet "
-        f"OPTIONS (recursiveFileLookup 'true') LOCATION '{location}'"
-    )
+def _register(spark: SparkSession, namespace: str, name: str, folder: str, parts: list[str]) -> None:
+    pattern = parts[0] if len(parts) == 1 else "{" + ",".join(parts) + "}"
+    spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM parquet.`{folder}/{pattern}`")
 
 
 def semantic_views(wh: Warehouse, audited: DataFrame) -> list[list[tuple[str, ViewBuilder]]]:
@@ -65,24 +60,16 @@ def semantic_views(wh: Warehouse, audited: DataFrame) -> list[list[tuple[str, Vi
     ]
 
 
-def publish_views(
-    spark: SparkSession,
-    store: WarehouseStore,
-    audited: DataFrame,
-    version: str | None = None,
-) -> DataFrame:
-    """Register the warehouse, typed staging and semantic views; one row per view.
-
-    Returns namespace, view_name and row_count, where row_count is the row count of
-    a SQL query on the registered name.
-    """
-    version = version or store.require_version()
+def register_views(spark: SparkSession, store: WarehouseStore) -> list[tuple[str, str]]:
+    """Point every name at the store's current rows; returns (namespace, name) of the views."""
+    version = store.require_version()
     wh = store.read(version)
     for ns in NAMESPACES:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns}")
+    parts = store.visible_parts(version)
     for table in wh.tables():
-        _register(spark, "dw", table, store.table_folder(version, table))
-    _register(spark, *TYPED_VIEW, store.table_folder(version, STAGING_TABLE))
+        _register(spark, "dw", table, f"{version}/{table}", parts[table])
+    _register(spark, *TYPED_VIEW, f"{version}/{STAGING_TABLE}", parts[STAGING_TABLE])
 
     published = [TYPED_VIEW]
     folder = f"{version}/published/{new_stamp()}"
@@ -91,13 +78,28 @@ def publish_views(
         return spark.table(f"sem.{name}")
 
     def publish(name: str, build: ViewBuilder) -> None:
-        location = f"{folder}/{name}"
-        build(snapshot).write.parquet(location)
-        _register(spark, "sem", name, location)
+        build(snapshot).write.parquet(f"{folder}/{name}")
+        _register(spark, "sem", name, folder, [name])
 
-    for wave in semantic_views(wh, audited):
+    for wave in semantic_views(wh, store.newest_export(version)):
         run_together(*(lambda n=name, b=build: publish(n, b) for name, build in wave))
         published.extend(("sem", name) for name, _ in wave)
+    return published
+
+
+def publish_views(spark: SparkSession, store: WarehouseStore) -> DataFrame:
+    """Publish the store for SQL users; one row per view.
 
+    Returns namespace, view_name and row_count, where row_count is the row count of
+    a SQL query on the registered name.
+    """
+    published = register_views(spark, store)
+    store.mark_published()
     rows = [(ns, name, spark.table(f"{ns}.{name}").count()) for ns, name in published]
     return spark.createDataFrame(rows, "namespace string, view_name string, row_count bigint")
+
+
+def renew_views(spark: SparkSession, store: WarehouseStore) -> None:
+    """After a load or refresh: register the views again if the store is published."""
+    if store.is_published():
+        register_views(spark, store)

@@ -1,18 +1,17 @@
 """Insert-only refresh of the current warehouse version with a new export.
 
-All four deltas (customers, products, addresses, lines) are computed and written to
-the shared folder first, then checked together against the warehouse's rules. Only
-then are they appended: dimensions first, so that the lines always find their
-members. Each delta is computed against the tables as they are when the refresh
-starts, so a refresh that stopped after some appends and is run again appends only
-what is still missing, and ends in the same warehouse.
+The typed export and all four deltas (customers, products, addresses, lines) are written
+to their final places in the store, where readers do not see them yet, and checked
+together against the warehouse's rules. One marker then makes them visible at once, so a
+refresh that fails at any point leaves every table unchanged. Deltas hold only what the
+tables lack, so running a refresh again adds nothing twice.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.typing import DEFAULT_SHIFT_YEARS
@@ -23,67 +22,50 @@ from salesmart.operators.quality import audit_counts, post_load_totals, side_by_
 from salesmart.operators.staging import typed_staging
 from salesmart.plans.concurrent import run_together
 from salesmart.plans.load import reference_checks
-from salesmart.schemas import (
-    DIM_CUSTOMER_SCHEMA,
-    DIM_GEOGRAPHY_SCHEMA,
-    DIM_PRODUCT_SCHEMA,
-    FACT_REQUIRED,
-    FACT_SCHEMA,
-    TYPED_SCHEMA,
-)
-from salesmart.session import new_work_folder
+from salesmart.plans.publish import renew_views
+from salesmart.schemas import FACT_REQUIRED
 from salesmart.sources.exports import spread_over_cores
-from salesmart.sources.store import Warehouse, WarehouseStore
+from salesmart.sources.store import STAGING_TABLE, Warehouse, WarehouseStore
 
-# Append order: members before the lines that refer to them.
+# Tables a refresh adds rows to, members before the lines that refer to them.
 APPEND_ORDER = ("dim_customer", "dim_product", "dim_geography", "fact_sales")
 
-_DELTA_SCHEMAS = {
-    "dim_customer": DIM_CUSTOMER_SCHEMA,
-    "dim_product": DIM_PRODUCT_SCHEMA,
-    "dim_geography": DIM_GEOGRAPHY_SCHEMA,
-    "fact_sales": FACT_SCHEMA,
-}
-
 
 @dataclass(frozen=True)
 class RefreshResult:
-    """Rows appended per table, the refreshed warehouse and the typed export."""
+    """Rows appended per table, the refreshed warehouse, the typed export and the figures
+    of `post_refresh_audit`."""
 
     added: dict[str, int]
     warehouse: Warehouse
     typed: DataFrame
-
-    def audit(self) -> DataFrame:
-        """Repeated ids and still-missing lines of the export, with the fact's totals."""
-        return post_refresh_audit(self.typed, self.warehouse.fact)
+    audit: Row
 
 
-def plan_refresh(
-    spark: SparkSession,
+def write_deltas(
+    store: WarehouseStore,
+    version: str,
+    append: str,
     typed: DataFrame,
     wh: Warehouse,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> dict[str, DataFrame]:
-    """The rows each table would gain, written to a fresh folder and read back.
+    """The rows each table would gain, written as the not yet visible parts `append`.
 
-    Writing freezes the deltas, so appending cannot change what a lazy plan reads.
     Customer and product deltas are written alongside the address and line deltas.
     """
-    folder = new_work_folder(spark, "refresh")
 
-    def stage(table: str, df: DataFrame) -> DataFrame:
-        df.write.parquet(f"{folder}/{table}")
-        return spark.read.schema(_DELTA_SCHEMAS[table]).parquet(f"{folder}/{table}")
+    def write(table: str, df: DataFrame) -> DataFrame:
+        return store.write_table(version, table, df, append)
 
     def geographies_then_lines() -> tuple[DataFrame, DataFrame]:
-        geographies = stage("dim_geography", new_geographies(typed, wh.geography))
+        geographies = write("dim_geography", new_geographies(typed, wh.geography))
         members = wh.geography.unionByName(geographies)
-        return geographies, stage("fact_sales", new_facts(typed, members, wh.fact, max_broadcast_rows))
+        return geographies, write("fact_sales", new_facts(typed, members, wh.fact, max_broadcast_rows))
 
     customers, products, (geographies, lines) = run_together(
-        lambda: stage("dim_customer", new_customers(typed, wh.customer)),
-        lambda: stage("dim_product", new_products(typed, wh.product)),
+        lambda: write("dim_customer", new_customers(typed, wh.customer)),
+        lambda: write("dim_product", new_products(typed, wh.product)),
         geographies_then_lines,
     )
     return {"dim_customer": customers, "dim_product": products, "dim_geography": geographies, "fact_sales": lines}
@@ -121,15 +103,26 @@ def delta_sizes(deltas: dict[str, DataFrame]) -> dict[str, int]:
     return {row["t"]: row["rows"] for row in union.collect()}
 
 
-def append_deltas(
-    store: WarehouseStore, deltas: dict[str, DataFrame], tables=APPEND_ORDER, version: str | None = None
+def append_unseen(
+    store: WarehouseStore,
+    version: str,
+    append: str,
+    typed: DataFrame,
+    tables=APPEND_ORDER,
+    with_export: bool = False,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> dict[str, int]:
-    """Append each non-empty delta in `tables` order; returns rows added per table."""
-    version = version or store.require_version()
-    sizes = delta_sizes({t: deltas[t] for t in tables})
-    for table in tables:
-        if sizes[table]:
-            store.append(table, deltas[table], version)
+    """Write, check and commit what `typed` adds to `tables`; returns rows added per table.
+
+    `with_export` also commits the typed export that the append has stored.
+    """
+    wh = store.read(version)
+    deltas = write_deltas(store, version, append, typed, wh, max_broadcast_rows)
+    check_refresh(deltas, wh)
+    sizes = delta_sizes({table: deltas[table] for table in APPEND_ORDER if table in tables})
+    changed = [STAGING_TABLE] * with_export + [table for table, rows in sizes.items() if rows]
+    if changed:
+        store.commit_append(version, append, changed)
     return sizes
 
 
@@ -142,21 +135,20 @@ def incremental_refresh(
     tables=APPEND_ORDER,
     spread_input: bool = False,
 ) -> RefreshResult:
-    """Append the export's unseen customers, products, addresses and lines.
+    """Append the export's unseen customers, products, addresses and lines, then audit.
 
-    `tables` limits which appends run (in their fixed order); a later full run
-    completes the rest. Nothing is appended if any check fails. `spread_input` deals an
-    export of few files out over all cores first, which shuffles it once.
+    `tables` limits which tables gain rows; a later full run completes the rest.
+    Nothing is appended if any write or check fails. `spread_input` deals an export of few
+    files out over all cores first, which shuffles it once. Published views are renewed.
     """
     version = store.require_version()
+    append = store.begin_append(version)
+    raw = spread_over_cores(raw) if spread_input else raw
+    typed = store.write_table(version, STAGING_TABLE, typed_staging(raw, shift_years), append)
+    added = append_unseen(store, version, append, typed, tables, True, max_broadcast_rows)
     wh = store.read(version)
-    folder = new_work_folder(spark, "refresh-staging")
-    typed_staging(spread_over_cores(raw) if spread_input else raw, shift_years).write.parquet(folder)
-    typed = spark.read.schema(TYPED_SCHEMA).parquet(folder)
-    deltas = plan_refresh(spark, typed, wh, max_broadcast_rows)
-    check_refresh(deltas, wh)
-    added = append_deltas(store, deltas, [t for t in APPEND_ORDER if t in tables], version)
-    return RefreshResult(added, store.read(version), typed)
+    renew_views(spark, store)
+    return RefreshResult(added, wh, typed, post_refresh_audit(typed, wh.fact, max_broadcast_rows).first())
 
 
 def post_refresh_audit(

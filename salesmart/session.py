@@ -39,6 +39,12 @@ def new_stamp() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def name_after(newest: str | None) -> str:
+    """A fresh name that sorts after `newest`, whatever the clock says."""
+    number = int(newest.split("-")[0]) + 1 if newest else 1
+    return f"{number:010d}-{uuid.uuid4().hex[:8]}"
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared folder, for one run of one job."""
     return f"{shared_folder(spark)}/{purpose}-{new_stamp()}"

@@ -2,14 +2,16 @@
 
 Layout below a root folder on a shared filesystem::
 
-    versions/<stamp>/<table>/base/          rows written by a full load
-    versions/<stamp>/<table>/append-<stamp>/ rows added by each refresh step
-    versions/<stamp>/_committed/            marker written after every check passed
-
-A full load writes a new version and only then its marker, so readers keep seeing the
-previous warehouse until the new one is complete and checked. Refreshes add
-append folders to the current version; each table is the union of its folders.
-All reads and writes go through Spark, so the root can be any Hadoop filesystem.
+    versions/<version>/<table>/base/       rows written by a full load
+    versions/<version>/<table>/<append>/   rows added by a refresh
+    versions/<version>/_appends/<append>/  marker naming the tables that an append counts for
+    versions/<version>/_committed/         marker of a complete version
+    _published/                            marker of a store whose views SQL users read
+
+Readers see a version or an append only once its marker is written, so a load or refresh
+that fails half-way changes no table. Names are numbered after the newest one that readers
+see, whatever the clock says; a store therefore has one writer at a time. All reads and
+writes go through Spark, so the root can be any Hadoop filesystem.
 """
 
 from __future__ import annotations
@@ -20,10 +22,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.schemas import WAREHOUSE_SCHEMAS
-from salesmart.session import new_stamp, raise_unless_missing
+from salesmart.schemas import TYPED_SCHEMA, WAREHOUSE_SCHEMAS
+from salesmart.session import name_after, raise_unless_missing
 
+# The typed export of each load and refresh, kept beside the warehouse tables.
+STAGING_TABLE = "staging"
+
+_BASE = "base"
 _COMMIT_MARKER = "_committed"
+_APPEND_MARKERS = "_appends"
+_PUBLISHED_MARKER = "_published"
 
 
 @dataclass(frozen=True)
@@ -53,29 +61,36 @@ class WarehouseStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _write_marker(self, path: str, rows: list[tuple], schema: str, mode: str = "errorifexists") -> None:
+        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode(mode).json(path)
+
+    def _read_markers(self, path: str, schema: str) -> DataFrame:
+        """The markers matching `path`; empty if there are none."""
+        try:
+            return self.spark.read.schema(schema).json(path)
+        except AnalysisException as error:
+            raise_unless_missing(error)
+            return self.spark.createDataFrame([], schema)
+
     # -- versions -------------------------------------------------------------
 
+    def _newest_version(self) -> str | None:
+        markers = self._read_markers(f"{self.root}/versions/*/{_COMMIT_MARKER}", "version string")
+        return markers.agg(F.max("version")).first()[0]
+
     def begin_version(self) -> str:
         """Folder of a new, not yet visible version."""
-        return f"{self.root}/versions/{new_stamp()}"
+        return f"{self.root}/versions/{name_after(self._newest_version())}"
 
     def commit(self, version: str) -> None:
         """Make `version` the one readers see."""
         name = version.rsplit("/", 1)[-1]
-        marker = self.spark.createDataFrame([(name,)], "version string")
-        marker.coalesce(1).write.mode("errorifexists").json(f"{version}/{_COMMIT_MARKER}")
+        self._write_marker(f"{version}/{_COMMIT_MARKER}", [(name,)], "version string")
 
     def current_version(self) -> str | None:
         """The newest committed version, or None before the first load."""
-        try:
-            markers = self.spark.read.schema("version string").json(
-                f"{self.root}/versions/*/{_COMMIT_MARKER}"
-            )
-            latest = markers.agg(F.max("version")).first()[0]
-        except AnalysisException as error:
-            raise_unless_missing(error)
-            return None
-        return None if latest is None else f"{self.root}/versions/{latest}"
+        newest = self._newest_version()
+        return None if newest is None else f"{self.root}/versions/{newest}"
 
     def require_version(self) -> str:
         version = self.current_version()
@@ -83,43 +98,73 @@ class WarehouseStore:
             raise RuntimeError(f"no warehouse has been loaded into {self.root}")
         return version
 
+    # -- appends --------------------------------------------------------------
+
+    def appends(self, version: str) -> dict[str, list[str]]:
+        """Per table, the names of its committed appends, oldest first."""
+        markers = self._read_markers(f"{version}/{_APPEND_MARKERS}/*", "append string, table string")
+        found: dict[str, list[str]] = {}
+        for name, table in sorted(map(tuple, markers.collect())):
+            found.setdefault(table, []).append(name)
+        return found
+
+    def begin_append(self, version: str) -> str:
+        """Name of a new, not yet visible append; give it to `write_table` as the part."""
+        return name_after(max((names[-1] for names in self.appends(version).values()), default=None))
+
+    def commit_append(self, version: str, append: str, tables: list[str]) -> None:
+        """Make what `append` wrote into `tables` visible, all at once."""
+        rows = [(append, table) for table in tables]
+        self._write_marker(f"{version}/{_APPEND_MARKERS}/{append}", rows, "append string, table string")
+
     # -- tables ---------------------------------------------------------------
 
-    @staticmethod
-    def table_folder(version: str, table: str) -> str:
-        return f"{version}/{table}"
-
-    def write_table(self, version: str, table: str, df: DataFrame, part: str = "base") -> str:
-        """Write `df` as one folder of `table` in `version`; returns the folder."""
-        path = f"{self.table_folder(version, table)}/{part}"
-        df.write.mode("errorifexists").parquet(path)
-        return path
-
-    def read_table(self, version: str, table: str, schema=None) -> DataFrame:
-        """All folders of one table, read with its fixed schema."""
-        schema = schema or WAREHOUSE_SCHEMAS[table]
-        path = f"{self.table_folder(version, table)}/*"
-        return self.spark.read.schema(schema).parquet(path)
-
-    def read_parts(self, version: str, table: str, pattern: str, schema=None) -> DataFrame:
-        """The folders of `table` whose names match `pattern`; empty if none does."""
-        schema = schema or WAREHOUSE_SCHEMAS[table]
-        try:
-            return self.spark.read.schema(schema).parquet(
-                f"{self.table_folder(version, table)}/{pattern}"
-            )
-        except AnalysisException as error:
-            raise_unless_missing(error)
+    def write_table(self, version: str, table: str, df: DataFrame, part: str = _BASE) -> DataFrame:
+        """Write `df` as one part of `table` in `version`; returns the stored rows."""
+        df.write.mode("errorifexists").parquet(f"{version}/{table}/{part}")
+        return self.read_parts(version, table, [part])
+
+    def read_parts(self, version: str, table: str, parts: list[str]) -> DataFrame:
+        """The named parts of one table, read with its fixed schema; empty for no parts."""
+        schema = TYPED_SCHEMA if table == STAGING_TABLE else WAREHOUSE_SCHEMAS[table]
+        if not parts:
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{version}/{table}/{part}" for part in parts))
+
+    def visible_parts(self, version: str) -> dict[str, list[str]]:
+        """Per table, the parts that make up its rows; of the typed exports, the newest."""
+        appends = self.appends(version)
+        parts = {table: [_BASE, *appends.get(table, [])] for table in WAREHOUSE_SCHEMAS}
+        return parts | {STAGING_TABLE: appends.get(STAGING_TABLE, [_BASE])[-1:]}
 
     def read(self, version: str | None = None) -> Warehouse:
         """The warehouse as of `version` (default: the current one)."""
         version = version or self.require_version()
-        return Warehouse(
-            *(self.read_table(version, table) for table in WAREHOUSE_SCHEMAS)
-        )
+        parts = self.visible_parts(version)
+        return Warehouse(*(self.read_parts(version, table, parts[table]) for table in WAREHOUSE_SCHEMAS))
 
-    def append(self, table: str, rows: DataFrame, version: str | None = None) -> str:
-        """Add `rows` to `table` of the current version as a new folder."""
+    def newest_export(self, version: str | None = None) -> DataFrame:
+        """The typed export that the last load or refresh of `version` took in."""
         version = version or self.require_version()
-        return self.write_table(version, table, rows, part=f"append-{new_stamp()}")
+        return self.read_parts(version, STAGING_TABLE, self.visible_parts(version)[STAGING_TABLE])
+
+    def fold_appends(self) -> str:
+        """Rewrite the current version as a new one without appends; returns its folder.
+
+        Many small appends, as a stream makes them, leave many small files to read.
+        """
+        current = self.require_version()
+        folded = self.begin_version()
+        for table, parts in self.visible_parts(current).items():
+            self.write_table(folded, table, self.read_parts(current, table, parts))
+        self.commit(folded)
+        return folded
+
+    # -- published views ------------------------------------------------------
+
+    def mark_published(self) -> None:
+        """Record that SQL users read this store, so that loads and refreshes renew its views."""
+        self._write_marker(f"{self.root}/{_PUBLISHED_MARKER}", [(True,)], "published boolean", "ignore")
+
+    def is_published(self) -> bool:
+        return not self._read_markers(f"{self.root}/{_PUBLISHED_MARKER}", "published boolean").isEmpty()

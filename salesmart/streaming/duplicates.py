@@ -1,8 +1,8 @@
 """Watch an arriving export for repeated line ids.
 
-Each micro-batch stores its per-row_id line counts under `counts/batch=<id>`
-(one attempt per batch is read); the current listing sums them over all
-batches, so copies split across arrivals are counted together.
+Each micro-batch stores its line counts per row_id (`salesmart.streaming.state`); the
+current listing sums them over all batches, so copies split across arrivals are counted
+together.
 """
 
 from __future__ import annotations
@@ -18,6 +18,10 @@ from salesmart.streaming.state import read_batches, write_batch
 COUNT_SCHEMA = "row_id int, row_count bigint"
 
 
+def summed_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("row_id").agg(F.sum("row_count").alias("row_count"))
+
+
 def start_duplicate_watch(
     source: DataFrame,
     state: str,
@@ -28,12 +32,8 @@ def start_duplicate_watch(
     """Start counting lines per row_id of the raw export stream `source`."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = (
-            typed_staging(batch, shift_years)
-            .groupBy("row_id")
-            .agg(F.count(F.lit(1)).alias("row_count"))
-        )
-        write_batch(counts, state, "counts", batch_id)
+        lines = typed_staging(batch, shift_years).select("row_id", F.lit(1).alias("row_count"))
+        write_batch(summed_counts(lines), state, "counts", batch_id, COUNT_SCHEMA, summed_counts)
 
     writer = source.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -43,8 +43,4 @@ def start_duplicate_watch(
 def repeated_row_ids(spark: SparkSession, state: str) -> DataFrame:
     """row_id and row_count of ids seen more than once so far."""
     counts = read_batches(spark, state, "counts", COUNT_SCHEMA)
-    return (
-        counts.groupBy("row_id")
-        .agg(F.sum("row_count").alias("row_count"))
-        .where(F.col("row_count") > 1)
-    )
+    return summed_counts(counts).where(F.col("row_count") > 1)

@@ -20,14 +20,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.measures import margin, ratio
 from salesmart.functions.typing import DEFAULT_SHIFT_YEARS
 from salesmart.operators.dimensions import DEFAULT_CALENDAR_END, DEFAULT_CALENDAR_START, dim_date
+from salesmart.operators.facts import addressed_lines
 from salesmart.operators.semantic import MONTH_COLUMNS
 from salesmart.operators.staging import typed_staging
-from salesmart.schemas import ADDRESS_COLUMNS
 from salesmart.streaming.state import read_batches, write_batch
 
 _KINDS = {"orders": "order_id", "customers": "customer_id", "products": "product_id"}
@@ -46,11 +47,8 @@ def resolved_lines(typed: DataFrame, dates: DataFrame) -> DataFrame:
     such address is a member, and a null part never matches). An order date that is
     no calendar day stops the stream, as it stops a load.
     """
-    complete = None
-    for c in ADDRESS_COLUMNS:
-        complete = F.col(c).isNotNull() if complete is None else complete & F.col(c).isNotNull()
     months = F.broadcast(dates.select("date_key", F.col("start_of_month").alias("_month")))
-    lines = typed.where(complete).join(months, F.col("order_date") == F.col("date_key"), "left")
+    lines = addressed_lines(typed).join(months, F.col("order_date") == F.col("date_key"), "left")
     stop = F.raise_error(F.concat(F.lit("order date outside the calendar: row "), F.col("row_id").cast("string")))
     return lines.withColumn("start_of_month", F.coalesce("_month", stop.cast("date"))).drop("_month")
 
@@ -74,6 +72,12 @@ def batch_keys(lines: DataFrame) -> DataFrame:
     )
 
 
+def merged_partials(partials: DataFrame) -> DataFrame:
+    """One row per order month, with the types of `PARTIAL_SCHEMA`."""
+    fields = T.StructType.fromDDL(PARTIAL_SCHEMA).fields[1:]
+    return partials.groupBy("start_of_month").agg(*(F.sum(f.name).cast(f.dataType).alias(f.name) for f in fields))
+
+
 def start_monthly_sales(
     source: DataFrame,
     state: str,
@@ -89,8 +93,8 @@ def start_monthly_sales(
         dates = dim_date(batch.sparkSession, calendar_start, calendar_end)
         lines = resolved_lines(typed_staging(batch, shift_years), dates).persist()
         try:
-            write_batch(batch_partials(lines), state, "partials", batch_id)
-            write_batch(batch_keys(lines), state, "keys", batch_id)
+            write_batch(batch_partials(lines), state, "partials", batch_id, PARTIAL_SCHEMA, merged_partials)
+            write_batch(batch_keys(lines), state, "keys", batch_id, KEY_SCHEMA, DataFrame.distinct)
         finally:
             lines.unpersist()
 
@@ -108,12 +112,7 @@ def monthly_sales_from_state(
     """The monthly KPI view over everything folded into `state` so far."""
     partials = read_batches(spark, state, "partials", PARTIAL_SCHEMA)
     keys = read_batches(spark, state, "keys", KEY_SCHEMA)
-    sums = partials.groupBy("start_of_month").agg(
-        F.sum("sales").cast("decimal(28,4)").alias("sales"),
-        F.sum("profit").cast("decimal(28,4)").alias("profit"),
-        F.sum("quantity").alias("quantity"),
-        ratio(F.sum("discount_sum"), F.sum("discount_count")).alias("avg_discount"),
-    )
+    sums = merged_partials(partials).withColumn("avg_discount", ratio(F.col("discount_sum"), F.col("discount_count")))
     counts = (
         keys.groupBy("start_of_month")
         .pivot("kind", list(_KINDS))

@@ -9,10 +9,12 @@ from salesmart import jobs
 from salesmart.operators import incremental, quality, semantic
 from salesmart.plans.load import full_load
 from salesmart.sources.store import WarehouseStore
-from salesmart.streaming.duplicates import repeated_row_ids, start_duplicate_watch
+from salesmart.streaming import state
+from salesmart.streaming.duplicates import COUNT_SCHEMA, repeated_row_ids, start_duplicate_watch, summed_counts
 from salesmart.streaming.fact_append import appended_lines, start_fact_append
 from salesmart.streaming.monthly import monthly_sales_from_state, start_monthly_sales
 from salesmart.streaming.sources import read_export_stream
+from salesmart.streaming.state import read_batches, write_batch
 
 
 def _split(raw, folder, parts):
@@ -39,12 +41,12 @@ def _sorted(df):
 def test_monthly_sales_survive_a_restart(spark, small_dir, scratch):
     raw = jobs.raw_export(spark, small_dir)
     landing, later = _split(raw, scratch, 6)
-    state, checkpoint = f"{scratch}/state", f"{scratch}/checkpoint"
+    results, checkpoint = f"{scratch}/state", f"{scratch}/checkpoint"
     for _ in range(2):
         source = read_export_stream(spark, landing, max_files_per_trigger=1)
-        start_monthly_sales(source, state, checkpoint).awaitTermination()
+        start_monthly_sales(source, results, checkpoint).awaitTermination()
         _arrive(later, landing)
-    got = monthly_sales_from_state(spark, state)
+    got = monthly_sales_from_state(spark, results)
     wh = jobs.loaded(spark, small_dir).warehouse
     assert _sorted(got) == _sorted(semantic.sales_monthly(wh.fact, wh.date))
 
@@ -52,13 +54,13 @@ def test_monthly_sales_survive_a_restart(spark, small_dir, scratch):
 def test_duplicate_watch_counts_across_arrivals(spark, small_dir, scratch):
     raw = jobs.raw_export(spark, small_dir, jobs.NEXT_EXPORT)
     landing, later = _split(raw, scratch, 5)
-    state, checkpoint = f"{scratch}/state", f"{scratch}/checkpoint"
+    results, checkpoint = f"{scratch}/state", f"{scratch}/checkpoint"
     for _ in range(2):
         source = read_export_stream(spark, landing, max_files_per_trigger=2)
-        start_duplicate_watch(source, state, checkpoint).awaitTermination()
+        start_duplicate_watch(source, results, checkpoint).awaitTermination()
         _arrive(later, landing)
     expected = quality.duplicate_row_ids(jobs.typed_export(spark, small_dir, jobs.NEXT_EXPORT))
-    assert _sorted(repeated_row_ids(spark, state)) == _sorted(expected)
+    assert _sorted(repeated_row_ids(spark, results)) == _sorted(expected)
 
 
 def test_fact_append_appends_each_line_once(spark, small_dir, scratch):
@@ -83,12 +85,23 @@ def test_fact_append_appends_each_line_once(spark, small_dir, scratch):
 
 
 def test_replayed_batch_keeps_only_its_newest_attempt(spark, scratch):
-    from salesmart.streaming.state import read_batches, write_batch
-
-    schema = "row_id int, row_count bigint"
-    write_batch(spark.createDataFrame([(1, 5)], schema), scratch, "counts", 0)
-    write_batch(spark.createDataFrame([(1, 2), (2, 1)], schema), scratch, "counts", 0)
-    write_batch(spark.createDataFrame([(3, 1)], schema), scratch, "counts", 1)
-    got = sorted(tuple(r) for r in read_batches(spark, scratch, "counts", schema).collect())
-    assert got == [(1, 2), (2, 1), (3, 1)]
-    assert read_batches(spark, f"{scratch}/nothing", "counts", schema).count() == 0
+    def write(rows, batch_id):
+        write_batch(spark.createDataFrame(rows, COUNT_SCHEMA), scratch, "counts", batch_id, COUNT_SCHEMA, summed_counts)
+
+    write([(1, 5)], 0)
+    write([(1, 2), (2, 1)], 0)
+    write([(3, 1)], 1)
+    assert _sorted(read_batches(spark, scratch, "counts", COUNT_SCHEMA)) == [(1, 2), (2, 1), (3, 1)]
+    assert read_batches(spark, f"{scratch}/nothing", "counts", COUNT_SCHEMA).count() == 0
+
+
+def test_old_batches_are_merged(spark, scratch, monkeypatch):
+    monkeypatch.setattr(state, "EPOCH_BATCHES", 3)
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6, 7):  # batch 3 is replayed
+        rows = spark.createDataFrame([(1, 1), (batch_id, 1)], COUNT_SCHEMA)
+        write_batch(rows.coalesce(1), scratch, "counts", batch_id, COUNT_SCHEMA, summed_counts)
+    stored = read_batches(spark, scratch, "counts", COUNT_SCHEMA)
+    expected = {i: 1 for i in range(8)} | {1: 9}
+    assert dict(_sorted(summed_counts(stored))) == expected
+    batches = {path.split("/batch=")[1].split("/")[0] for path in stored.inputFiles()}
+    assert batches == {"-1", "6", "7"}

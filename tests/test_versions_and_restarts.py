@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from fixture_rows import LINES, replace_field, write_csv
+from salesmart import jobs
 from salesmart.operators.constraints import ConstraintViolation
 from salesmart.plans.load import full_load
 from salesmart.plans.publish import publish_views
@@ -55,8 +58,8 @@ def test_interrupted_refresh_converges(spark, scratch, stop_after):
 
 def test_publish_registers_twelve_views(spark, scratch):
     store = WarehouseStore(spark, f"{scratch}/warehouse")
-    result = full_load(spark, read_csv_export(spark, write_csv(scratch, LINES)), store)
-    counts = {(r["namespace"], r["view_name"]): r["row_count"] for r in publish_views(spark, store, result.typed).collect()}
+    full_load(spark, read_csv_export(spark, write_csv(scratch, LINES)), store)
+    counts = {(r["namespace"], r["view_name"]): r["row_count"] for r in publish_views(spark, store).collect()}
     assert len(counts) == 12
     assert counts[("stg", "v1_fact_sales_typed")] == 7
     assert counts[("sem", "v_sales_monthly")] == 6
@@ -65,3 +68,73 @@ def test_publish_registers_twelve_views(spark, scratch):
     total = spark.sql("SELECT sum(sales) FROM sem.v_customer_sales").first()[0]
     assert str(total) == "560.0001"
     assert spark.sql("SELECT count(*) FROM dw.fact_sales").first()[0] == 7
+
+
+def _files(folder):
+    return sorted(os.path.join(top, name) for top, _, names in os.walk(folder) for name in names)
+
+
+def test_failed_load_writes_nothing_into_the_store(spark, small_dir, scratch):
+    store = WarehouseStore(spark, f"{scratch}/warehouse")
+    full_load(spark, read_csv_export(spark, write_csv(scratch, LINES, "good.csv")), store)
+    before = _files(store.root)
+    with pytest.raises(Exception, match="[Cc]annot|not "):
+        full_load(spark, jobs.raw_export(spark, small_dir, jobs.MALFORMED_EXPORT), store)
+    repeated = read_csv_export(spark, write_csv(scratch, [*LINES, LINES[0]], "repeated.csv"))
+    with pytest.raises(ConstraintViolation, match="fact_sales key"):
+        full_load(spark, repeated, store)
+    late = read_csv_export(spark, write_csv(scratch, [replace_field(LINES[3], 2, "1/15/2019")], "late.csv"))
+    with pytest.raises(ConstraintViolation, match="order_date without a member"):
+        full_load(spark, late, store)
+    assert _files(store.root) == before
+
+
+def test_refresh_that_fails_to_write_lines_changes_no_table(spark, scratch, monkeypatch):
+    store = WarehouseStore(spark, f"{scratch}/warehouse")
+    before = _tables(full_load(spark, read_csv_export(spark, write_csv(scratch, LINES[:4], "first.csv")), store).warehouse)
+    delta = read_csv_export(spark, write_csv(scratch, LINES, "next.csv"))
+    write_table = WarehouseStore.write_table
+
+    def failing(self, version, table, df, *part):
+        if table == "fact_sales":
+            raise OSError("disk full")
+        return write_table(self, version, table, df, *part)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(WarehouseStore, "write_table", failing)
+        with pytest.raises(OSError):
+            incremental_refresh(spark, delta, store)
+    assert _tables(store.read()) == before
+    result = incremental_refresh(spark, delta, store)
+    assert result.added == {"dim_customer": 3, "dim_product": 1, "dim_geography": 1, "fact_sales": 3}
+    assert (result.audit["new_rows_not_loaded_count"], result.audit["fact_rows"]) == (0, 7)
+
+
+def test_folding_appends_keeps_every_row(spark, scratch):
+    store = WarehouseStore(spark, f"{scratch}/warehouse")
+    full_load(spark, read_csv_export(spark, write_csv(scratch, LINES[:4], "first.csv")), store)
+    for last in (5, 6, 7):
+        incremental_refresh(spark, read_csv_export(spark, write_csv(scratch, LINES[3:last], f"{last}.csv")), store)
+    before = _tables(store.read())
+    assert len(before["fact_sales"]) == 7
+    folded = store.fold_appends()
+    assert store.current_version() == folded and store.appends(folded) == {}
+    assert _tables(store.read()) == before
+    assert store.newest_export().count() == 4
+
+
+def test_published_views_follow_refreshes_and_loads(spark, small_dir, scratch):
+    def counts():
+        names = ("stg.v1_fact_sales_typed", "dw.fact_sales", "sem.v_dq_duplicate_row_ids", "sem.v_dq_new_rows_not_loaded")
+        return [spark.table(name).count() for name in names]
+
+    store = WarehouseStore(spark, f"{scratch}/warehouse")
+    first, following = jobs.raw_export(spark, small_dir), jobs.raw_export(spark, small_dir, jobs.NEXT_EXPORT)
+    full_load(spark, first, store)
+    publish_views(spark, store)
+    result = incremental_refresh(spark, following, store)
+    audited = [result.audit["duplicate_row_id_count"], result.audit["new_rows_not_loaded_count"]]
+    assert counts() == [following.count(), result.warehouse.fact.count(), *audited]
+    assert audited == [6, 11]
+    reloaded = full_load(spark, read_csv_export(spark, write_csv(scratch, LINES)), store)
+    assert counts() == [7, reloaded.warehouse.fact.count(), 0, 0]
