@@ -61,7 +61,7 @@ def learn_languages(labelled: DataFrame, label: str = "lang", text: str = "text"
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, SAMPLE_DOCS / n))])
     drawn = F.pmod(F.xxhash64(text), F.lit(1 << 30)) <= share[F.col(label)] * (1 << 30)
     by_language = defaultdict(bytearray)
-    for lang, sample in sorted(rows.where(drawn).distinct().collect(), key=lambda r: (r[0], r[1][:200])):
+    for lang, sample in sorted(rows.where(drawn).distinct().collect(), key=tuple):
         if len(by_language[lang]) < DICTIONARY_BYTES:
             by_language[lang] += _letters(sample) + b" "
     often = sorted(by_language, key=lambda lang: (-counts[lang], lang))
