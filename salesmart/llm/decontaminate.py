@@ -1,14 +1,16 @@
 """Find passages of benchmark items in documents, also when they were edited a little.
 
-An item is searched in stretches. By the q-gram lemma, a stretch of m characters that occurs
-with at most k edits shares at least m - q + 1 - k * q of its q-grams with that place, all on
-neighbouring diagonals. Shared q-grams are counted in overlapping bands of diagonals; bands
-that reach the bound are aligned and kept if the edits are within the budget.
+A passage is any part of an item of at least `LEAST` characters, wherever it begins, or the
+whole of a shorter item. By the q-gram lemma, a passage of m characters that occurs with at
+most k edits shares at least m - q + 1 - k * q of its q-grams with that place, all on
+neighbouring diagonals. Shared q-grams are counted in overlapping bands of diagonals; in bands
+that reach the bound every passage is aligned, and kept if its edits are within the budget.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,12 +22,20 @@ from salesmart.llm.batches import texts, with_computed
 from salesmart.llm.lookup import KeyTable
 
 Q = 8
-#: One edit is allowed for so many characters of a stretch.
+#: One edit is allowed for so many characters of a passage.
 CHARS_PER_EDIT = 10
-#: Longer items are searched in overlapping stretches, so that a part of them is found too.
-WHOLE, STRETCH, STEP = 150, 100, 50
-#: Diagonals in half a band: no fewer than the edits of a stretch.
-HALF_BAND = WHOLE // CHARS_PER_EDIT + 1
+#: Fewest characters of a passage. Shorter items must be there whole.
+LEAST = 100
+#: Longer passages need no search: cut into parts of LEAST to MOST characters, one part is within its budget.
+MOST = 2 * LEAST - 1
+#: Diagonals in half a band: more than the edits of a passage.
+HALF_BAND = MOST // CHARS_PER_EDIT + 1
+#: Diagonals that are aligned: a band and half a band on either side.
+WIDTH = 4 * HALF_BAND
+#: Long items are aligned in pieces in which so many passages begin.
+PIECE = 10_000
+#: A passage's ends are where so many characters for each edit no longer pay off.
+CHARS_TO_GO_ON = 3
 #: Items are searched in blocks of so many characters, one pass over the documents each.
 BLOCK_CHARS = 20_000_000
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -39,9 +49,13 @@ def _lower(text: str) -> str:
     return low if len(low) == len(text) else "".join(c.lower()[:1] for c in text)
 
 
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.int32)
+
+
 def _grams(text: str) -> np.ndarray:
     """Hashes of all q-grams as non-negative integers."""
-    h = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    h = _codes(text).astype(np.uint64)
     power, width = _MULTIPLIER, 1
     while width < Q:  # Q is a power of two
         h = h[:-width] * np.uint64(power) + h[width:]
@@ -49,35 +63,89 @@ def _grams(text: str) -> np.ndarray:
     return ((h * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(1)).astype(np.int64)
 
 
-def _stretches(length: int) -> list[tuple[int, int]]:
-    if length <= WHOLE:
-        return [(0, length)]
-    starts = list(range(0, length - STRETCH, STEP)) + [length - STRETCH]
-    return [(s, s + STRETCH) for s in starts]
-
-
 def _edits_allowed(length: int) -> int:
     return max(0, min(length // CHARS_PER_EDIT, (length - Q) // Q))
 
 
 def _bound(length: int) -> int:
-    """Fewest q-grams that a stretch shares with a place where it occurs."""
+    """Fewest q-grams that a passage shares with a place where it occurs."""
     return length - Q + 1 - Q * _edits_allowed(length)
 
 
-def align(pattern: str, text: str) -> tuple[int, int]:
-    """Fewest edits that turn some part of the text into the pattern, and that part's end."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+def _rows(pattern: str, text: str) -> Iterator[np.ndarray]:
+    """For each beginning of the pattern, its fewest edits from text that ends at each place."""
+    codes = _codes(text)
     steps = np.arange(len(codes) + 1)
     row = np.zeros(len(codes) + 1, np.int64)
     for c in pattern:
         new = row + 1
         np.minimum(new[1:], row[:-1] + (codes != ord(c)), out=new[1:])
         row = np.minimum.accumulate(new - steps) + steps
+        yield row
+
+
+def align(pattern: str, text: str) -> tuple[int, int]:
+    """Fewest edits that turn some part of the text into the pattern, and that part's end."""
+    for row in _rows(pattern, text):
+        pass
     end = int(row.argmin())
     return int(row[end]), end
 
 
+def align_beginning(pattern: str, text: str) -> tuple[int, int, int]:
+    """Length, edits and end in the text of the pattern's beginning that is worth its edits."""
+    best = (0, 0, 0, 0)
+    for length, row in enumerate(_rows(pattern, text), 1):
+        end = int(row.argmin())
+        edits = int(row[end])
+        best = max(best, (length - CHARS_TO_GO_ON * edits, length, edits, end))
+    return best[1:]
+
+
+def passages(item: str, text: str, diagonal: int, least: int) -> list[tuple[int, int]]:
+    """Parts of the item made up of passages that occur in the text near the diagonal.
+
+    Passages have `least` characters or more. All that begin at some place of the item are
+    aligned side by side, each with the text on `WIDTH` diagonals from the given one.
+    """
+    n = len(item)
+    near = np.full(n + WIDTH - 1, -1, np.int32)
+    there = _codes(text[max(0, diagonal) : max(0, diagonal + len(near))])
+    near[max(0, -diagonal) :][: len(there)] = there
+    differs = np.lib.stride_tricks.sliding_window_view(near, n) != _codes(item)
+    same = ~differs
+    for step in (1, 2, 4):  # runs of Q equal characters
+        same = same[:, :-step] & same[:, step:]
+    shared = np.concatenate([[0], np.cumsum(same.any(axis=0))])
+    starts = np.arange(n - least + 1)
+    starts = starts[shared[np.minimum(starts + MOST, n) - Q + 1] - shared[starts] >= _bound(least)]
+    if not len(starts):
+        return []
+    first, last = int(starts[0]), int(starts[-1])
+    edits = np.zeros((WIDTH, last - first + 1), np.int16)
+    steps = np.arange(WIDTH, dtype=np.int16)[:, None]
+    change = np.zeros(n + 1, np.int64)
+    for length in range(1, min(MOST, n - first) + 1):
+        last = min(last, n - length)
+        edits = edits[:, : last - first + 1]
+        new = edits + differs[:, first + length - 1 : last + length]
+        np.minimum(new[:-1], edits[1:] + 1, out=new[:-1])
+        edits = np.minimum.accumulate(new - steps, axis=0) + steps
+        if length >= least:
+            found = first + np.flatnonzero(edits.min(axis=0) <= _edits_allowed(length))
+            change[found] += 1
+            change[found + length] -= 1
+        elif length % 20 == 0:
+            left = np.flatnonzero(edits.min(axis=0) <= _edits_allowed(min(MOST, n)))
+            if not len(left):
+                return []
+            edits = edits[:, left[0] : left[-1] + 1]
+            first, last = first + int(left[0]), first + int(left[-1])
+    inside = np.concatenate([[False], np.cumsum(change) > 0])
+    cuts = np.flatnonzero(inside[1:] != inside[:-1]).tolist()
+    return list(zip(cuts[::2], cuts[1::2]))
+
+
 @dataclass
 class Items:
     """Benchmark items with an index of their q-grams."""
@@ -94,7 +162,7 @@ class Items:
         place = np.concatenate([np.arange(len(g)) for g in grams])
         self.item, self.place = item[order], place[order]
         self.table = KeyTable(keys)
-        self.bounds = np.array([min(_bound(e - s) for s, e in _stretches(len(t))) for t in self.texts])
+        self.bounds = np.array([_bound(min(LEAST, len(t))) for t in self.texts])
 
     def candidates(self, text: str) -> Iterator[tuple[int, int]]:
         """Items and the first diagonal of bands that share enough of their q-grams."""
@@ -116,27 +184,26 @@ class Items:
         for key in keys[both >= self.bounds[keys >> 32]].tolist():
             yield key >> 32, ((key & 0xFFFFFFFF) - (1 << 30)) * HALF_BAND
 
-    def verify(self, item: int, text: str, diagonal: int) -> tuple[int, int, int] | None:
-        """Start, end and edits of the item's stretches that occur near the diagonal."""
+    def verify(self, item: int, text: str, diagonal: int) -> list[tuple[int, int, int]]:
+        """Start, end and edits of the places near the diagonal where passages of the item occur."""
         whole, found = self.texts[item], []
-        low = max(0, diagonal - HALF_BAND)
-        exact = text.find(whole, low, diagonal + len(whole) + 3 * HALF_BAND)
+        exact = text.find(whole, max(0, diagonal - HALF_BAND), max(0, diagonal + len(whole) + 3 * HALF_BAND))
         if exact >= 0:
-            return exact, exact + len(whole), 0
-        for s, e in _stretches(len(whole)):
-            begin = max(0, diagonal + s - HALF_BAND)
-            window = text[begin : max(0, diagonal + e + 3 * HALF_BAND)]
-            # The band's count also holds other stretches and repeats; here it is this one's alone.
-            there = {window[i : i + Q] for i in range(len(window) - Q + 1)}
-            if sum(whole[i : i + Q] in there for i in range(s, e - Q + 1)) < _bound(e - s):
-                continue
-            edits, end = align(whole[s:e], window)
-            if edits <= _edits_allowed(e - s):
-                back = align(whole[s:e][::-1], window[:end][::-1])[1]
+            return [(exact, exact + len(whole), 0)]
+        least = min(LEAST, len(whole))
+        for at in range(0, len(whole) - least + 1, PIECE):
+            piece = whole[at : at + PIECE + MOST]
+            for s, e in passages(piece, text, diagonal + at - HALF_BAND, least):
+                begin = max(0, diagonal + at + s - HALF_BAND)
+                window = text[begin : max(0, diagonal + at + e + 3 * HALF_BAND)]
+                if len(whole) > least:
+                    length, _, end = align_beginning(piece[s:e], window)
+                    _, edits, back = align_beginning(piece[s : s + length][::-1], window[:end][::-1])
+                else:
+                    edits, end = align(whole, window)
+                    back = align(whole[::-1], window[:end][::-1])[1]
                 found.append((begin + end - back, begin + end, edits))
-        if not found:
-            return None
-        return min(f[0] for f in found), max(f[1] for f in found), max(f[2] for f in found)
+        return found
 
     def search(self, block: list[str]) -> list[list[dict]]:
         """Matches in each text, one for each place of an item."""
@@ -144,19 +211,30 @@ class Items:
         gap = "\0" * (4 * HALF_BAND)
         lowered = [_lower(t) for t in block]
         starts = np.cumsum([0] + [len(t) + len(gap) for t in lowered])
-        out: list[list[dict]] = [[] for _ in block]
-        seen = set()
+        places = defaultdict(set)
         for item, diagonal in self.candidates(gap.join(lowered)):
             last = diagonal + len(self.texts[item]) + 2 * HALF_BAND
             first_doc = max(0, int(np.searchsorted(starts, diagonal, side="right")) - 1)
             for doc in range(first_doc, min(len(block), int(np.searchsorted(starts, last)))):
-                match = self.verify(item, lowered[doc], diagonal - int(starts[doc]))
-                if match and (doc, item, match[0] // HALF_BAND) not in seen:
-                    seen |= {(doc, item, match[0] // HALF_BAND + d) for d in (-1, 0, 1)}
-                    out[doc].append({"item_id": self.ids[item], "start": match[0], "end": match[1], "edits": match[2]})
+                places[doc, item].update(self.verify(item, lowered[doc], diagonal - int(starts[doc])))
+        out: list[list[dict]] = [[] for _ in block]
+        for (doc, item), found in places.items():
+            for start, end, edits in _apart(found):
+                out[doc].append({"item_id": self.ids[item], "start": start, "end": end, "edits": edits})
         return [sorted(m, key=lambda x: (x["start"], x["item_id"])) for m in out]
 
 
+def _apart(places: Iterable[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The longer one of places that share over half of the shorter one, as neighbouring bands find them."""
+    kept: list[tuple[int, int, int]] = []
+    for place in sorted(places):
+        if kept and 2 * (min(kept[-1][1], place[1]) - place[0]) > min(kept[-1][1] - kept[-1][0], place[1] - place[0]):
+            kept[-1] = max(kept[-1], place, key=lambda p: (p[1] - p[0], -p[2]))
+        else:
+            kept.append(place)
+    return kept
+
+
 def _item_blocks(benchmark: DataFrame) -> Iterator[Items]:
     """Items in blocks of bounded size; those shorter than a q-gram are left out."""
     usable = benchmark.where(F.length("text") >= Q).select(F.col("item_id").cast("bigint").alias("item_id"), "text")
@@ -171,6 +249,8 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[Items]:
 def find_items(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """Add `matches` to every document: item_id, start, end (characters) and edits of each place.
 
+    Found is every part of an item of `LEAST` characters or more, and every shorter item as a
+    whole, with at most one edit for each `CHARS_PER_EDIT` characters.
     Letter case does not count. Documents without matches, or with a null or empty text, get
     an empty list; so do all if there are no items.
     """

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from salesmart.llm.decontaminate import CHARS_PER_EDIT, align, find_items, without_items
+from salesmart.llm.decontaminate import CHARS_PER_EDIT, LEAST, Items, align, find_items, without_items
 
 
 def distance(pattern, text):
@@ -60,3 +60,21 @@ def test_finds_items_with_few_edits(spark):
     kept = {r.doc_id for r in without_items(df, bench).collect()}
     assert kept == {i for i, item in planted.items() if item is None} | {1000, 1001}
     assert without_items(df, bench.limit(0)).count() == len(docs)
+
+
+def test_finds_quotes_wherever_they_begin():
+    # Texts made up for the test: parts of items put into other words.
+    rng = random.Random(8)
+    items = [words(rng, 80)[:n] for n in (LEAST + 15, 140, 151, 240, 390)]
+    index = Items(list(range(len(items))), items)
+    for k, item in enumerate(items):
+        for begin in range(0, len(item) - LEAST - 10 + 1, 5):
+            quote = item[begin : begin + LEAST + 10]
+            before = words(rng, rng.randint(0, 30)) + " "
+            for edits in (0, 5):
+                text = before + edited(rng, quote, edits) + " " + words(rng, 20)
+                (found,) = index.search([text])[0]
+                assert found["item_id"] == k and found["edits"] <= edits + 2
+                assert abs(found["start"] - len(before)) <= 12
+                assert abs(found["end"] - len(before) - len(quote)) <= 12
+        assert index.search([before + item[: LEAST - 20] + " " + words(rng, 20)]) == [[]]
