@@ -2,8 +2,9 @@
 
 Text of each language serves as a raw-content dictionary of a zstandard compressor. A text
 is compressed with every dictionary; the language that makes it smallest is predicted, and
-the margin to the second smallest tells how sure that is. Only letters count: texts are
-lower-cased and everything between words becomes one space.
+the margin to the second smallest tells how sure that is. Whether a text is of a known
+language at all is told by its letter groups, which works for texts of any length. Only
+letters count: texts are lower-cased and everything between words becomes one space.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import re
 from collections import defaultdict
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -25,10 +27,8 @@ SAMPLE_DOCS = 150
 DICTIONARY_BYTES = 64 << 10
 #: Whole texts are compressed in pieces, so that the dictionary counts in all of a long text.
 PIECE_BYTES = 4 << 10
-#: Below this margin a text is rejected as being of no known language.
-LEAST_MARGIN = 0.01
-#: Texts of fewer characters say too little to be rejected for a narrow margin.
-SHORT_TEXT = 200
+#: A text is of a known language if that language's sample holds this share of its letter groups.
+LEAST_SHARE = 0.5
 #: Matches of three bytes make short words count.
 _SETTINGS = zstandard.ZstdCompressionParameters(
     strategy=zstandard.STRATEGY_GREEDY,
@@ -47,6 +47,12 @@ def _letters(text: str) -> bytes:
     return " ".join(_WORD.findall(text.lower())).encode("utf-8", "replace")
 
 
+def _groups(data: bytes) -> np.ndarray:
+    """All groups of three neighbouring bytes as integers."""
+    codes = np.frombuffer(b" " + data + b" ", np.uint8).astype(np.int32)
+    return codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]
+
+
 def learn_languages(labelled: DataFrame, label: str = "lang", text: str = "text") -> dict[str, bytes]:
     """A dictionary for each language from a bounded sample of labelled rows.
 
@@ -110,11 +116,36 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], text: str
     return with_computed(docs, text, "lang_pred string, lang_margin double", setup)
 
 
-def with_known_language(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: float = LEAST_MARGIN) -> DataFrame:
-    """Documents whose language is told with at least the given margin; columns stay as they are.
+class KnownGroups:
+    """Letter groups of all dictionaries, and which language's dictionary holds them."""
+
+    def __init__(self, dictionaries: dict[str, bytes]):
+        samples = [np.unique(_groups(d)) for d in dictionaries.values()]
+        self.keys = np.unique(np.concatenate([*samples, [-1]]))
+        self.held = np.array([np.isin(self.keys, s) for s in samples]).reshape(len(samples), len(self.keys))
+
+    def share(self, text: str) -> float:
+        """Largest share of the text's letter groups that one dictionary holds; 0 without letters."""
+        data = _letters(text)
+        if not data or not len(self.held):
+            return 0.0
+        groups = _groups(data)
+        at = np.searchsorted(self.keys, groups, side="right") - 1
+        counts = np.bincount(at[self.keys[at] == groups], minlength=len(self.keys))
+        return float((self.held @ counts).max() / len(groups))
+
 
-    Documents without letters go. Texts shorter than `SHORT_TEXT` stay whatever their margin.
+def with_known_language(docs: DataFrame, dictionaries: dict[str, bytes], least_share: float = LEAST_SHARE) -> DataFrame:
+    """Documents of a known language, however short; columns stay as they are.
+
+    Those stay of whose letter groups at least the given share occurs in the dictionary of one
+    language. Documents without letters go.
     """
-    found = identify_language(docs.withColumn("_row_text", F.col("text")), dictionaries, "_row_text")
-    told = (F.col("lang_margin") >= least_margin) | (F.length("_row_text") < SHORT_TEXT)
-    return found.where((F.col("lang_pred") != UNDETERMINED) & told).select(docs.columns)
+
+    def setup():
+        known = KnownGroups(dictionaries)
+        return lambda block: [pa.array([known.share(t) for t in texts(block, "_row_text")], pa.float64())]
+
+    rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("_row_text"))
+    found = with_computed(rows, "_row_text", "share double", setup)
+    return found.where((F.col("share") > 0) & (F.col("share") >= least_share)).select("row.*")

@@ -133,6 +133,19 @@ def test_languages_are_told_by_compression(spark):
     assert learn_languages(docs.limit(0)) == {}
 
 
+def test_short_texts_of_unknown_languages_go(spark):
+    # Sentences made up for the test.
+    known = {
+        "en": b"yesterday evening we walked along the shore and talked about how the town has changed over the last years then it began to rain",
+        "de": "gestern abend gingen wir lange am ufer entlang und sprachen darüber wie sich die stadt verändert hat dann begann es zu regnen".encode(),
+    }
+    clean = ["We talked about the rain.", "The town", "Dann gingen wir entlang.", "We walked along the shore. " * 20]
+    unknown = ["Вчера вечером мы долго гуляли по набережной.", "昨日は天気がよかったので、公園へ行きました。", "Вчера мы гуляли. " * 30, "12 -", None]
+    docs = spark.createDataFrame([*enumerate(clean + unknown)], "doc_id bigint, text string")
+    assert {r.doc_id for r in with_known_language(docs, known).collect()} == set(range(len(clean)))
+    assert with_known_language(docs, {}).count() == 0
+
+
 def test_personal_data(spark):
     # People, numbers and addresses made up for the test.
     card = next(n for n in map(str, range(4000_0000_0000_0000, 4000_0000_0000_0100)) if luhn(n))
