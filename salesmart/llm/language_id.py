@@ -56,15 +56,17 @@ def _groups(data: bytes) -> np.ndarray:
 def learn_languages(labelled: DataFrame, label: str = "lang", text: str = "text") -> dict[str, bytes]:
     """A dictionary for each language from a bounded sample of labelled rows.
 
-    About `SAMPLE_DOCS` whole texts of each language are drawn by a hash of the text, and the
-    first `DICTIONARY_BYTES` of them joined are kept, the most frequent language first. Rows
-    without label or letters are left out.
+    About `SAMPLE_DOCS` distinct texts of each language, or all if there are fewer, are drawn by
+    a hash of the text, so copies neither add to the sample nor thin it out. The first
+    `DICTIONARY_BYTES` of them joined are kept, the most frequent language first. Rows without
+    label or letters are left out.
     """
     rows = labelled.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}")).select(label, text)
-    counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
+    found = rows.groupBy(label).agg(F.count("*"), F.approx_count_distinct(F.xxhash64(text))).collect()
+    counts = {r[0]: r[1] for r in found}
     if not counts:
         return {}
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, SAMPLE_DOCS / n))])
+    share = F.create_map(*[F.lit(x) for lang, _, n in found for x in (lang, min(1.0, SAMPLE_DOCS / max(n, 1)))])
     drawn = F.pmod(F.xxhash64(text), F.lit(1 << 30)) <= share[F.col(label)] * (1 << 30)
     by_language = defaultdict(bytearray)
     for lang, sample in sorted(rows.where(drawn).distinct().collect(), key=tuple):

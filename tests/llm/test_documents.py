@@ -133,6 +133,14 @@ def test_languages_are_told_by_compression(spark):
     assert learn_languages(docs.limit(0)) == {}
 
 
+def test_a_language_of_copies_is_learned(spark):
+    # Texts made up for the test: one notice many times over, and a few others.
+    others = [(prose(i, 30), "xx") for i in range(5)]
+    rows = spark.range(20_000).selectExpr("'a notice that is everywhere' AS text", "'xx' AS lang")
+    known = learn_languages(rows.unionByName(spark.createDataFrame(others, "text string, lang string")))
+    assert all(text.encode() in known["xx"] for text, _ in others)
+
+
 def test_short_texts_of_unknown_languages_go(spark):
     # Sentences made up for the test.
     known = {
