@@ -32,6 +32,33 @@ def texts(block: pa.RecordBatch, column: str) -> list[str]:
     return [t or "" for t in block.column(column).to_pylist()]
 
 
+def flat_bytes(column: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """All texts in a row as UTF-8 bytes, and where each begins and the last ends; a null counts as empty."""
+    if not len(column):
+        return np.empty(0, np.uint8), np.zeros(1, np.int32)
+    column = pc.fill_null(column, "")
+    _, ends, data = column.buffers()
+    ends = np.frombuffer(ends, np.int32)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]], ends - ends[0]
+
+
+def from_flat_bytes(data: np.ndarray | bytes, ends: np.ndarray) -> pa.StringArray:
+    """The texts that `flat_bytes` takes apart."""
+    return pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data))
+
+
+def coded_words(column: pa.StringArray) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Texts split at single spaces, each word as its place in a list of distinct words.
+
+    Returns each text's number of words, all places in a row, and the list. Spaces in a row
+    have an empty word between them.
+    """
+    words = pc.split_pattern(column, " ")
+    coded = words.flatten().dictionary_encode()
+    counts = pc.list_value_length(words).to_numpy(zero_copy_only=False)
+    return counts, coded.indices.to_numpy(zero_copy_only=False), coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+
+
 def lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """An Arrow list column from flat values and each row's number of them."""
     offsets = np.zeros(len(lengths) + 1, np.int32)

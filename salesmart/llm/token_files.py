@@ -18,17 +18,26 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from salesmart.llm.batches import blocks, lists, texts
+from salesmart.llm.batches import BLOCK_BYTES, blocks, coded_words, flat_bytes, from_flat_bytes, lists
 from salesmart.llm.units import UnitCache, per_text
 
 FILE_COLUMNS = "doc_id bigint, file_no int, start_in_file bigint, n_tokens bigint, tokens array<int>"
-_WORD = re.compile(r"([^\W\d_]*)(.*)", re.DOTALL)
+_SPACED = bytes.maketrans(b"\t\n\r\x0b\x0c", b" " * 5)
+_SPACED_LOWER = _SPACED.lower()
+# Kinds of bytes: space or not ASCII 0, letter 1, digit 2, apostrophe 3, other marks 4.
+_KIND = np.zeros(256, np.uint8)
+_KIND[33:127] = [1 if chr(c).isalpha() else 2 if chr(c).isdigit() else 3 if chr(c) == "'" else 4 for c in range(33, 127)]
+# Tokens never reach across a change between these kinds. An apostrophe can belong to the letters after it.
+_APART = np.zeros((5, 5), bool)
+_APART[2, 1:] = _APART[1:, 2] = _APART[1, 3:] = _APART[4, 1] = True
+_WORD = re.compile(r"([^\W\d_²³¹¼½¾]*)(.*)", re.DOTALL)
 
 
 class WordEncoder:
@@ -56,20 +65,53 @@ class WordEncoder:
         ids = [t.id for t in self.model.tokenize(stem if stem.isascii() else stem.translate(self.letters))]
         return ids + self.marks(marks) if marks else ids
 
-    def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each word, and all ids in a row."""
-        plain = [w.decode() for w in words]
-        found = list(map(self.ids, plain))
+        found = list(map(self.ids, words))
         others = [i for i, ids in enumerate(found) if ids is None]
-        for i, e in zip(others, self.lib.encode_batch_fast([plain[i] for i in others], add_special_tokens=False)):
+        for i, e in zip(others, self.lib.encode_batch_fast([words[i] for i in others], add_special_tokens=False)):
             found[i] = e.ids
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         return lengths, np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum()))
 
 
+def _cut_apart(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Flat texts with a space wherever two tokens meet for certain, so that fewer distinct parts remain."""
+    kind = _KIND[data]
+    cuts = np.flatnonzero(_APART.ravel()[kind[:-1] * np.uint8(5) + kind[1:]]) + 1
+    return np.insert(data, cuts, ord(" ")), ends + np.searchsorted(cuts, ends)
+
+
+class TextEncoder:
+    """Token ids of whole texts, for a tokenizer as `WordEncoder` takes it.
+
+    Arrow splits texts into words, marks and digits and finds the distinct ones; only those
+    are looked up.
+    """
+
+    def __init__(self, tokenizer: str):
+        self.cache = UnitCache(WordEncoder(tokenizer), 800_000)
+
+    def __call__(self, column: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each text, and all ids in a row; a null counts as empty."""
+        data, ends = flat_bytes(column)
+        plain = data.tobytes().translate(_SPACED_LOWER)
+        if b"<|" in plain:
+            # Special tokens are told by their case and stand in no smaller parts.
+            spaced = from_flat_bytes(data.tobytes().translate(_SPACED), ends)
+            plain = from_flat_bytes(plain, ends)
+            parts = pc.if_else(pc.match_substring(spaced, "<|"), spaced, plain)
+        else:
+            parts = from_flat_bytes(*_cut_apart(np.frombuffer(plain, np.uint8), ends))
+        counts, places, words = coded_words(parts)
+        lengths, ids = self.cache.expand(self.cache.look_up(words)[places])
+        return per_text(lengths, counts), ids
+
+
 @lru_cache(maxsize=2)
-def _cache(tokenizer: str) -> UnitCache:
-    return UnitCache(WordEncoder(tokenizer))
+def text_encoder(tokenizer: str) -> TextEncoder:
+    """The encoder of this process, which keeps what it has learned from earlier tasks."""
+    return TextEncoder(tokenizer)
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int | None, text: str = "text") -> DataFrame:
@@ -80,17 +122,9 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int | None, text: str = "t
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, file_no, before = _cache(tokenizer), TaskContext.get().partitionId(), 0
-        for block in blocks(batches, text):
-            words, counts = [], []
-            for t in texts(block, text):
-                data = t.encode()
-                # Special tokens are told by their case, so texts that may hold one keep it.
-                found = (data if b"<|" in data else data.lower()).split()
-                words += found
-                counts.append(len(found))
-            lengths, ids = cache.ids(words)
-            lengths = per_text(lengths, counts)
+        encode, file_no, before = text_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        for block in blocks(batches, text, 4 * BLOCK_BYTES):
+            lengths, ids = encode(block.column(text))
             if end_id is not None:
                 ids = np.insert(ids, np.cumsum(lengths), end_id)
                 lengths = lengths + 1
