@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.decontaminate import find_items
 from salesmart.llm.language_id import identify_language, learn_languages
 from salesmart.llm.line_index import LineIndex
+from salesmart.llm.packing import pack, token_pieces
 from salesmart.llm.personal_data import KINDS, find_personal_data
 from salesmart.llm.piece_tokens import encode_and_decode
 from salesmart.llm.repeats import remove_repeats
@@ -25,6 +26,9 @@ PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: Written after each document in token files.
 END_OF_DOCUMENT = 1
+#: Tokens of a packed training sequence, and the token that closes each document in it.
+SEQUENCE_LENGTH = 2048
+END_IN_SEQUENCE = 0
 
 
 def tokenizer_file(name: str) -> str:
@@ -70,6 +74,17 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     return token_checksums(read_token_files(spark, out))
 
 
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens; one row per piece with its place."""
+    out = new_work_folder(spark, "pieces")
+    token_pieces(
+        documents(spark, folder), tokenizer_file(WORD_TOKENIZER), SEQUENCE_LENGTH, END_IN_SEQUENCE
+    ).write.option("compression", "zstd").parquet(out)
+    return pack(token_checksums(spark.read.parquet(out)), SEQUENCE_LENGTH).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )
+
+
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Add all documents to a new line index and drop lines that an earlier document holds."""
     docs = documents(spark, folder).select("doc_id", "text")

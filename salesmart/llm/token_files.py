@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -191,8 +192,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def token_checksums(documents: DataFrame) -> DataFrame:
+def token_checksums(rows: DataFrame) -> DataFrame:
     """Replace `tokens` by `ids_crc32`: CRC-32 of the ids as little-endian unsigned 32-bit integers."""
+    kept = [f for f in rows.schema.fields if f.name not in ("tokens", "ids_crc32")]
+    schema = StructType([*kept, StructField("ids_crc32", LongType())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,8 +203,7 @@ def token_checksums(documents: DataFrame) -> DataFrame:
             ids = np.ascontiguousarray(tokens.values.to_numpy(), "<i4")
             ends = tokens.offsets.to_pylist()
             sums = [crc32(ids[a:b]) for a, b in zip(ends, ends[1:])]
-            columns = [batch.column(c) for c in ("doc_id", "start", "n_tokens")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(sums, pa.int64())], names=names)
+            columns = [batch.column(f.name) for f in kept]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(sums, pa.int64())], names=schema.names)
 
-    names = ["doc_id", "start", "n_tokens", "ids_crc32"]
-    return documents.select("doc_id", "start", "n_tokens", "tokens").mapInArrow(run, ", ".join(f"{n} bigint" for n in names))
+    return rows.select(*(f.name for f in kept), "tokens").mapInArrow(run, schema)
