@@ -17,6 +17,7 @@ from salesmart.llm.line_index import LineIndex
 from salesmart.llm.packing import pack, token_pieces
 from salesmart.llm.personal_data import KINDS, find_personal_data
 from salesmart.llm.piece_tokens import encode_and_decode
+from salesmart.llm.ranked_search import search
 from salesmart.llm.repeats import remove_repeats
 from salesmart.llm.simhash import near_duplicate_groups
 from salesmart.llm.token_files import read_token_files, token_checksums, write_token_files
@@ -85,6 +86,11 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item, by weighted terms."""
+    return search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), 20)
+
+
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Add all documents to a new line index and drop lines that an earlier document holds."""
     docs = documents(spark, folder).select("doc_id", "text")
