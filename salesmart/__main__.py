@@ -95,7 +95,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         publish_views(spark, store).show(truncate=False)
     elif args.command == "fold":
         store.fold_appends()
-        renew_views(spark, store)
+        renew_views(store)
     else:
         REPORTS[args.view](store.read()).show(args.rows, truncate=False)
     return 0

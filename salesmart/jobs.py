@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from salesmart.operators import approx, behaviour, constraints, dimensions, incremental, quality, semantic, staging
 from salesmart.operators.facts import fact_sales as build_fact_sales
 from salesmart.plans.load import LoadResult, full_load, warehouse_references
-from salesmart.plans.publish import publish_views
+from salesmart.plans.publish import publish_views, published_totals
 from salesmart.plans.refresh import APPEND_ORDER, RefreshResult, incremental_refresh as refresh
 from salesmart.plans.refresh import post_refresh_audit as refresh_audit
 from salesmart.schemas import FACT_COLUMNS, FACT_REQUIRED, RAW_COLUMNS
@@ -492,6 +492,14 @@ def customer_pareto_after_refresh(spark: SparkSession, folder: str) -> DataFrame
     return semantic.top_customers_share(ranked)
 
 
+def published_views_after_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and sales of every published view after a refresh, which renews them by itself."""
+    store, _ = load_first_export(spark, folder)
+    publish_views(spark, store)
+    refresh(spark, raw_export(spark, folder, NEXT_EXPORT), store, spread_input=True)
+    return published_totals(spark)
+
+
 def refresh_rebuild_product_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Products whose name after refresh differs from a rebuild over both exports."""
     wh = refreshed(spark, folder)[1].warehouse

@@ -9,8 +9,8 @@ Steps:
    same lines. A load that fails up to here has written nothing into the store.
 3. Write the typed export, the four dimensions and the fact; independent tables side by
    side, the fact after the geography.
-4. Commit the version. Until then readers keep the previous warehouse; rerunning on the
-   same input gives equal tables. Published views are renewed.
+4. Commit the version, and the published views with it. Until then readers keep the previous
+   warehouse; rerunning on the same input gives equal tables.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from salesmart.operators.facts import addressed_lines, fact_sales
 from salesmart.operators.joins import DEFAULT_BROADCAST_ROWS
 from salesmart.operators.staging import typed_staging
 from salesmart.plans.concurrent import run_together
-from salesmart.plans.publish import renew_views
+from salesmart.plans.publish import commit_and_renew
 from salesmart.schemas import FACT_REQUIRED, TYPED_SCHEMA, WAREHOUSE_KEYS
 from salesmart.session import new_work_folder
 from salesmart.sources.exports import spread_over_cores
@@ -115,6 +115,5 @@ def full_load(
         lambda: store.write_table(version, "dim_date", dim_date(spark, calendar_start, calendar_end)),
         geography_then_fact,
     )
-    store.commit(version)
-    renew_views(spark, store)
+    commit_and_renew(store, version, store.visible_parts(version), lambda: store.commit(version))
     return LoadResult(version, store.read(version), store.newest_export(version))

@@ -2,9 +2,10 @@
 
 The typed export and all four deltas (customers, products, addresses, lines) are written
 to their final places in the store, where readers do not see them yet, and checked
-together against the warehouse's rules. One marker then makes them visible at once, so a
-refresh that fails at any point leaves every table unchanged. Deltas hold only what the
-tables lack, so running a refresh again adds nothing twice.
+together against the warehouse's rules. The audit and all published views are computed over
+them as well. Only then does one marker make the rows visible, and the views are switched with
+it, so a refresh that fails at any point leaves every table and view unchanged. Deltas hold
+only what the tables lack, so running a refresh again adds nothing twice.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from salesmart.operators.quality import audit_counts, post_load_totals, side_by_
 from salesmart.operators.staging import typed_staging
 from salesmart.plans.concurrent import run_together
 from salesmart.plans.load import reference_checks
-from salesmart.plans.publish import renew_views
+from salesmart.plans.publish import commit_and_renew
 from salesmart.schemas import FACT_REQUIRED
 from salesmart.sources.exports import spread_over_cores
 from salesmart.sources.store import STAGING_TABLE, Warehouse, WarehouseStore
@@ -34,12 +35,12 @@ APPEND_ORDER = ("dim_customer", "dim_product", "dim_geography", "fact_sales")
 @dataclass(frozen=True)
 class RefreshResult:
     """Rows appended per table, the refreshed warehouse, the typed export and the figures
-    of `post_refresh_audit`."""
+    of `post_refresh_audit` (none for a streamed batch)."""
 
     added: dict[str, int]
     warehouse: Warehouse
     typed: DataFrame
-    audit: Row
+    audit: Row | None
 
 
 def write_deltas(
@@ -111,8 +112,8 @@ def append_unseen(
     tables=APPEND_ORDER,
     with_export: bool = False,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> dict[str, int]:
-    """Write, check and commit what `typed` adds to `tables`; returns rows added per table.
+) -> RefreshResult:
+    """Write, check, audit and commit what `typed` adds to `tables`; published views follow.
 
     `with_export` also commits the typed export that the append has stored.
     """
@@ -120,10 +121,14 @@ def append_unseen(
     deltas = write_deltas(store, version, append, typed, wh, max_broadcast_rows)
     check_refresh(deltas, wh)
     sizes = delta_sizes({table: deltas[table] for table in APPEND_ORDER if table in tables})
-    changed = [STAGING_TABLE] * with_export + [table for table, rows in sizes.items() if rows]
-    if changed:
-        store.commit_append(version, append, changed)
-    return sizes
+    changes = {STAGING_TABLE: True} if with_export else {}
+    changes |= {table: False for table, rows in sizes.items() if rows}
+    parts = store.visible_parts(version, append, changes)
+    after = store.read(version, parts)
+    audit = post_refresh_audit(typed, after.fact, max_broadcast_rows).first() if with_export else None
+    if changes:
+        commit_and_renew(store, version, parts, lambda: store.commit_append(version, append, changes))
+    return RefreshResult(sizes, after, typed, audit)
 
 
 def incremental_refresh(
@@ -135,7 +140,7 @@ def incremental_refresh(
     tables=APPEND_ORDER,
     spread_input: bool = False,
 ) -> RefreshResult:
-    """Append the export's unseen customers, products, addresses and lines, then audit.
+    """Append the export's unseen customers, products, addresses and lines, and audit them.
 
     `tables` limits which tables gain rows; a later full run completes the rest.
     Nothing is appended if any write or check fails. `spread_input` deals an export of few
@@ -145,10 +150,7 @@ def incremental_refresh(
     append = store.begin_append(version)
     raw = spread_over_cores(raw) if spread_input else raw
     typed = store.write_table(version, STAGING_TABLE, typed_staging(raw, shift_years), append)
-    added = append_unseen(store, version, append, typed, tables, True, max_broadcast_rows)
-    wh = store.read(version)
-    renew_views(spark, store)
-    return RefreshResult(added, wh, typed, post_refresh_audit(typed, wh.fact, max_broadcast_rows).first())
+    return append_unseen(store, version, append, typed, tables, True, max_broadcast_rows)
 
 
 def post_refresh_audit(

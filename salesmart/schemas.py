@@ -113,6 +113,16 @@ FACT_SCHEMA = T.StructType(
     ]
 )
 
+# A loaded line that an export corrected: when that export came, and the line before and after.
+CORRECTIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("append", T.StringType(), True),
+        T.StructField("row_id", T.IntegerType(), True),
+        T.StructField("old", FACT_SCHEMA, True),
+        T.StructField("new", FACT_SCHEMA, True),
+    ]
+)
+
 # Fact columns that may not be null; ship_mode is the one optional column.
 FACT_REQUIRED = tuple(c for c in FACT_COLUMNS if c != "ship_mode")
 

@@ -3,7 +3,7 @@
 Layout below a root folder on a shared filesystem::
 
     versions/<version>/<table>/base/       rows written by a full load
-    versions/<version>/<table>/<append>/   rows added by a refresh
+    versions/<version>/<table>/<append>/   rows added by a refresh, or all rows after a correction
     versions/<version>/_appends/<append>/  marker naming the tables that an append counts for
     versions/<version>/_committed/         marker of a complete version
     _published/                            marker of a store whose views SQL users read
@@ -22,16 +22,24 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.schemas import TYPED_SCHEMA, WAREHOUSE_SCHEMAS
+from salesmart.schemas import CORRECTIONS_SCHEMA, TYPED_SCHEMA, WAREHOUSE_SCHEMAS
 from salesmart.session import name_after, raise_unless_missing
 
 # The typed export of each load and refresh, kept beside the warehouse tables.
 STAGING_TABLE = "staging"
+# Old and new values of loaded lines that later exports have corrected.
+CORRECTIONS_TABLE = "corrections"
+
+_SCHEMAS = {**WAREHOUSE_SCHEMAS, STAGING_TABLE: TYPED_SCHEMA, CORRECTIONS_TABLE: CORRECTIONS_SCHEMA}
 
 _BASE = "base"
 _COMMIT_MARKER = "_committed"
 _APPEND_MARKERS = "_appends"
 _PUBLISHED_MARKER = "_published"
+_APPEND_SCHEMA = "append string, table string, replaces boolean"
+
+# Per table, the names of the folders that hold its rows.
+Parts = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
@@ -100,11 +108,15 @@ class WarehouseStore:
 
     # -- appends --------------------------------------------------------------
 
-    def appends(self, version: str) -> dict[str, list[str]]:
+    def _appends(self, version: str) -> list[tuple[str, str, bool]]:
+        """(append, table, replaces) of all committed appends, oldest first."""
+        markers = self._read_markers(f"{version}/{_APPEND_MARKERS}/*", _APPEND_SCHEMA)
+        return sorted((r["append"], r["table"], bool(r["replaces"])) for r in markers.collect())
+
+    def appends(self, version: str) -> Parts:
         """Per table, the names of its committed appends, oldest first."""
-        markers = self._read_markers(f"{version}/{_APPEND_MARKERS}/*", "append string, table string")
-        found: dict[str, list[str]] = {}
-        for name, table in sorted(map(tuple, markers.collect())):
+        found: Parts = {}
+        for name, table, _ in self._appends(version):
             found.setdefault(table, []).append(name)
         return found
 
@@ -112,10 +124,13 @@ class WarehouseStore:
         """Name of a new, not yet visible append; give it to `write_table` as the part."""
         return name_after(max((names[-1] for names in self.appends(version).values()), default=None))
 
-    def commit_append(self, version: str, append: str, tables: list[str]) -> None:
-        """Make what `append` wrote into `tables` visible, all at once."""
-        rows = [(append, table) for table in tables]
-        self._write_marker(f"{version}/{_APPEND_MARKERS}/{append}", rows, "append string, table string")
+    def commit_append(self, version: str, append: str, changes: dict[str, bool]) -> None:
+        """Make what `append` wrote into the tables `changes` visible, all at once.
+
+        A table mapped to True consists of that part alone from now on; others gain its rows.
+        """
+        rows = [(append, table, replaces) for table, replaces in changes.items()]
+        self._write_marker(f"{version}/{_APPEND_MARKERS}/{append}", rows, _APPEND_SCHEMA)
 
     # -- tables ---------------------------------------------------------------
 
@@ -126,21 +141,26 @@ class WarehouseStore:
 
     def read_parts(self, version: str, table: str, parts: list[str]) -> DataFrame:
         """The named parts of one table, read with its fixed schema; empty for no parts."""
-        schema = TYPED_SCHEMA if table == STAGING_TABLE else WAREHOUSE_SCHEMAS[table]
+        schema = _SCHEMAS[table]
         if not parts:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*(f"{version}/{table}/{part}" for part in parts))
 
-    def visible_parts(self, version: str) -> dict[str, list[str]]:
-        """Per table, the parts that make up its rows; of the typed exports, the newest."""
-        appends = self.appends(version)
-        parts = {table: [_BASE, *appends.get(table, [])] for table in WAREHOUSE_SCHEMAS}
-        return parts | {STAGING_TABLE: appends.get(STAGING_TABLE, [_BASE])[-1:]}
+    def visible_parts(self, version: str, append: str = "", changes: dict[str, bool] | None = None) -> Parts:
+        """Per table, the parts that make up its rows; of the typed exports, the newest.
 
-    def read(self, version: str | None = None) -> Warehouse:
-        """The warehouse as of `version` (default: the current one)."""
+        With `append` and `changes`, as they would be once `commit_append` has taken these.
+        """
+        parts = {table: [_BASE] for table in _SCHEMAS} | {CORRECTIONS_TABLE: []}
+        coming = [(append, table, replaces) for table, replaces in (changes or {}).items()]
+        for name, table, replaces in [*self._appends(version), *coming]:
+            parts[table] = [name] if replaces or table == STAGING_TABLE else [*parts[table], name]
+        return parts
+
+    def read(self, version: str | None = None, parts: Parts | None = None) -> Warehouse:
+        """The warehouse as of `version` (default: the current one), or as these parts make it up."""
         version = version or self.require_version()
-        parts = self.visible_parts(version)
+        parts = parts or self.visible_parts(version)
         return Warehouse(*(self.read_parts(version, table, parts[table]) for table in WAREHOUSE_SCHEMAS))
 
     def newest_export(self, version: str | None = None) -> DataFrame:
@@ -148,6 +168,11 @@ class WarehouseStore:
         version = version or self.require_version()
         return self.read_parts(version, STAGING_TABLE, self.visible_parts(version)[STAGING_TABLE])
 
+    def corrections(self, version: str | None = None) -> DataFrame:
+        """Every correction of a loaded line since the load of `version`: its old and new values."""
+        version = version or self.require_version()
+        return self.read_parts(version, CORRECTIONS_TABLE, self.visible_parts(version)[CORRECTIONS_TABLE])
+
     def fold_appends(self) -> str:
         """Rewrite the current version as a new one without appends; returns its folder.
 
@@ -155,8 +180,11 @@ class WarehouseStore:
         """
         current = self.require_version()
         folded = self.begin_version()
-        for table, parts in self.visible_parts(current).items():
-            self.write_table(folded, table, self.read_parts(current, table, parts))
+        parts = self.visible_parts(current)
+        for table, names in parts.items():
+            self.write_table(folded, table, self.read_parts(current, table, names))
+        if parts[CORRECTIONS_TABLE]:
+            self.commit_append(folded, _BASE, {CORRECTIONS_TABLE: True})
         self.commit(folded)
         return folded
 

@@ -9,11 +9,14 @@ import pytest
 from fixture_rows import LINES, replace_field, write_csv
 from salesmart import jobs
 from salesmart.operators.constraints import ConstraintViolation
+from salesmart.operators import semantic
+from salesmart.plans import publish
 from salesmart.plans.load import full_load
-from salesmart.plans.publish import publish_views
+from salesmart.plans.publish import publish_views, published_totals
 from salesmart.plans.refresh import APPEND_ORDER, incremental_refresh
 from salesmart.sources.exports import read_csv_export
 from salesmart.sources.store import WarehouseStore
+from salesmart.streaming.fact_append import apply_batch
 
 
 def _tables(wh):
@@ -138,3 +141,44 @@ def test_published_views_follow_refreshes_and_loads(spark, small_dir, scratch):
     assert audited == [6, 11]
     reloaded = full_load(spark, read_csv_export(spark, write_csv(scratch, LINES)), store)
     assert counts() == [7, reloaded.warehouse.fact.count(), 0, 0]
+
+
+def _published(spark):
+    return sorted(map(tuple, published_totals(spark).collect()))
+
+
+@pytest.mark.parametrize("broken", ["v_customer_sales_ranked", "marker", "switch"])
+def test_refresh_that_fails_at_the_views_changes_nothing(spark, scratch, monkeypatch, broken):
+    store = WarehouseStore(spark, f"{scratch}/warehouse")
+    before = _tables(full_load(spark, read_csv_export(spark, write_csv(scratch, LINES[:4], "first.csv")), store).warehouse)
+    publish_views(spark, store)
+    shown = _published(spark)
+    delta = read_csv_export(spark, write_csv(scratch, LINES, "next.csv"))
+
+    def failing(*_):
+        raise OSError("disk full")
+
+    with monkeypatch.context() as patched:
+        if broken == "marker":
+            patched.setattr(WarehouseStore, "commit_append", failing)
+        elif broken == "switch":
+            compute = publish.compute_views
+            patched.setattr(publish, "compute_views", lambda *a: compute(*a) | {("sem", "v_broken"): "SELECT * FROM nowhere"})
+        else:
+            patched.setattr(semantic, "customer_sales_ranked", failing)
+        with pytest.raises(Exception, match="disk full|nowhere"):
+            incremental_refresh(spark, delta, store)
+    assert _tables(store.read()) == before
+    assert _published(spark) == shown
+    incremental_refresh(spark, delta, store)
+    assert _published(spark) != shown
+    assert spark.sql("SELECT sum(sales) FROM sem.v_sales_monthly").first()[0] == store.read().fact.agg({"sales": "sum"}).first()[0]
+
+
+def test_streamed_lines_reach_published_views(spark, scratch):
+    store = WarehouseStore(spark, f"{scratch}/warehouse")
+    full_load(spark, read_csv_export(spark, write_csv(scratch, LINES[:4], "first.csv")), store)
+    publish_views(spark, store)
+    apply_batch(store, read_csv_export(spark, write_csv(scratch, LINES, "next.csv")))
+    assert spark.table("dw.fact_sales").count() == 7
+    assert str(spark.sql("SELECT sum(sales) FROM sem.v_product_sales").first()[0]) == "560.0001"
