@@ -2,7 +2,7 @@
 
 Each `*_SQL` constant is one complete DuckDB query over the export tables registered
 as views under their names (`store_lines`, `store_lines_delta`,
-`store_lines_malformed`, `monthly_figures`). The statements state the rules
+`store_lines_malformed`, `store_returns`, `monthly_figures`). The statements state the rules
 directly, in SQL and on one machine, and cast results to the jobs' column types,
 so a test can compare the two row for row. They are tests, not part of any job.
 
@@ -58,7 +58,8 @@ def _typed_select(table: str) -> str:
   FROM {table}"""
 
 
-_ADDRESS = "country, region, state, city, postal_code"
+_ADDRESS_PARTS = ("country", "region", "state", "city", "postal_code")
+_ADDRESS = ", ".join(_ADDRESS_PARTS)
 _ADDRESS_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in _ADDRESS.split(", "))
 _FACT_COLUMNS = (
     "row_id, order_id, order_date, ship_date, ship_mode, customer_id, product_id, "
@@ -568,6 +569,128 @@ PUBLISH_SEMANTIC_VIEWS_SQL = _with(
     ),
 )
 
+# When a column of the malformed export is at fault.
+_FAULTS = {
+    **{c: f"({c} IS NOT NULL AND t_{c} IS NULL) OR {c} IS NULL" for c in ("ship_date", "sales", "quantity", "discount", "profit")},
+    **{c: f"{c} IS NULL" for c in ("order_id", "country", "city", "state", "postal_code", "region", "product_id")},
+    "order_date": "t_order_date IS NULL OR t_order_date NOT BETWEEN DATE '2021-01-01' AND DATE '2024-12-31'",
+    "row_id": "t_row_id IS NULL OR t_row_id IN (SELECT t_row_id FROM judged GROUP BY t_row_id HAVING count(*) > 1)",
+    "customer_id": """customer_id IS NULL OR customer_id IN (
+      SELECT customer_id FROM (SELECT DISTINCT customer_id, customer_name, segment FROM judged) AS r
+      GROUP BY customer_id HAVING count(*) > 1)""",
+}
+
+LOAD_WITH_QUARANTINE_SQL = f"""WITH judged AS (
+  SELECT *, {_int('row_id')} AS t_row_id, {_date('order_date')} AS t_order_date, {_date('ship_date')} AS t_ship_date,
+    {_dec('sales', 18, 4)} AS t_sales, {_int('quantity')} AS t_quantity, {_dec('discount', 6, 4)} AS t_discount,
+    {_dec('profit', 18, 4)} AS t_profit
+  FROM store_lines_malformed
+), found AS (
+  SELECT row_id, list_filter([{", ".join(f"CASE WHEN {_FAULTS[c]} THEN '{c}' END" for c in sorted(_FAULTS))}],
+    lambda c: c IS NOT NULL) AS faulty_columns
+  FROM judged
+)
+SELECT row_id, len(faulty_columns) = 0 AS loaded, faulty_columns FROM found"""
+
+CORRECTING_REFRESH_SQL = _with(
+    _REFRESHED + ",\n" + _fact("lines", "(SELECT DISTINCT * FROM delta)", "geography_after"),
+    f"""SELECT {_FACT_COLUMNS} FROM fact AS f WHERE NOT EXISTS (SELECT 1 FROM lines AS l WHERE l.row_id = f.row_id)
+  UNION ALL SELECT {_FACT_COLUMNS} FROM lines""",
+)
+
+
+def _view_row(namespace: str, view: str, source: str, sales: str = "sum(sales)") -> str:
+    return (
+        f"SELECT '{namespace}' AS namespace, '{view}' AS view_name, count(*) AS row_count, "
+        f"CAST({sales} AS DECIMAL(38,4)) AS sales FROM ({source}) AS v"
+    )
+
+
+_MONTHLY_AFTER = _monthly("fact_after")
+_CUSTOMERS_AFTER = _customer_sales("fact_after", "customer_after")
+
+PUBLISHED_VIEWS_AFTER_REFRESH_SQL = _with(
+    _REFRESHED,
+    "\nUNION ALL ".join(
+        [
+            _view_row("stg", "v1_fact_sales_typed", "SELECT * FROM delta"),
+            _view_row("sem", "v_sales_monthly", _MONTHLY_AFTER),
+            _view_row("sem", "v_sales_monthly_yoy", _MONTHLY_AFTER),
+            _view_row("sem", "v_sales_monthly_ma", _MONTHLY_AFTER),
+            _view_row("sem", "v_seasonality_avg_monthly_sales", _seasonality(_MONTHLY_AFTER), "NULL"),
+            _view_row("sem", "v_customer_sales", _CUSTOMERS_AFTER),
+            _view_row("sem", "v_customer_sales_ranked", _CUSTOMERS_AFTER),
+            _view_row("sem", "v_kpi_top20pct_customers_sales_share", "SELECT 1", "NULL"),
+            _view_row("sem", "v_product_sales", "SELECT product_id, sum(sales) AS sales FROM fact_after GROUP BY ALL"),
+            _view_row("sem", "v_geography_sales", "SELECT geography_id, sum(sales) AS sales FROM fact_after GROUP BY ALL"),
+            _view_row("sem", "v_dq_duplicate_row_ids", "SELECT row_id FROM delta GROUP BY row_id HAVING count(*) > 1", "NULL"),
+            _view_row(
+                "sem",
+                "v_dq_new_rows_not_loaded",
+                "SELECT * FROM delta AS d WHERE NOT EXISTS (SELECT 1 FROM fact_after AS f WHERE f.row_id = d.row_id)",
+            ),
+        ]
+    ),
+)
+
+SALES_DRILLDOWN_SQL = _with(
+    _LOADED,
+    f"""SELECT year, start_of_month, category, sub_category, region, state,
+    CAST(sum(sales) AS DECIMAL(28,4)) AS sales, CAST(sum(profit) AS DECIMAL(28,4)) AS profit,
+    CAST(sum(quantity) AS BIGINT) AS quantity, count(DISTINCT order_id) AS orders,
+    count(DISTINCT customer_id) AS customers, {_ratio('sum(profit)', 'sum(sales)')} AS profit_margin
+  FROM (
+    SELECT f.*, CAST(year(f.order_date) AS INTEGER) AS year, CAST(date_trunc('month', f.order_date) AS DATE) AS start_of_month,
+      p.category, p.sub_category, g.region, g.state
+    FROM fact AS f JOIN dim_product AS p USING (product_id) JOIN dim_geography AS g USING (geography_id)
+  ) AS l
+  GROUP BY ROLLUP (year, start_of_month), ROLLUP (category, sub_category), ROLLUP (region, state)""",
+)
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _with(
+    _LOADED
+    + """,
+baskets AS (SELECT DISTINCT order_id, product_id FROM fact),
+held AS (SELECT product_id, count(*) AS orders FROM baskets GROUP BY product_id)""",
+    """SELECT product_a, product_b, orders_together, ha.orders AS orders_a, hb.orders AS orders_b,
+    CAST(orders_together AS DOUBLE) / ha.orders AS confidence_a_b, CAST(orders_together AS DOUBLE) / hb.orders AS confidence_b_a,
+    CAST(orders_together * (SELECT count(DISTINCT order_id) FROM fact) AS DOUBLE) / (ha.orders * hb.orders) AS lift
+  FROM (
+    SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+    FROM baskets AS a JOIN baskets AS b ON a.order_id = b.order_id AND a.product_id < b.product_id
+    GROUP BY ALL
+  ) AS pairs JOIN held AS ha ON ha.product_id = product_a JOIN held AS hb ON hb.product_id = product_b""",
+)
+
+
+def _net_sales(grain: str, members: dict[str, str]) -> str:
+    columns = ("start_of_month", "customer_id", "product_id", *_ADDRESS_PARTS)
+    listed = ", ".join(f"CAST({members.get(c, 'NULL')} AS {'DATE' if c == 'start_of_month' else 'VARCHAR'}) AS {c}" for c in columns)
+    return f"""SELECT '{grain}' AS grain, {listed},
+    CAST(sum(l.sales) AS DECIMAL(28,4)) AS sales, CAST(coalesce(sum(r.refunds), 0) AS DECIMAL(28,4)) AS refunds,
+    CAST(sum(l.sales) - coalesce(sum(r.refunds), 0) AS DECIMAL(28,4)) AS net_sales,
+    CAST(sum(l.quantity) AS BIGINT) AS quantity, CAST(coalesce(sum(r.quantity), 0) AS BIGINT) AS returned_quantity
+  FROM fact AS l JOIN dim_geography AS g USING (geography_id) LEFT JOIN returned AS r ON r.row_id = l.row_id
+  GROUP BY {", ".join(members.values())}"""
+
+
+NET_SALES_VIEWS_SQL = _with(
+    _LOADED
+    + f""",
+returned AS (
+  SELECT {_int('row_id')} AS row_id, sum({_dec('refund', 18, 4)}) AS refunds, sum({_int('quantity')}) AS quantity
+  FROM store_returns GROUP BY 1
+)""",
+    "\nUNION ALL ".join(
+        [
+            _net_sales("month", {"start_of_month": "date_trunc('month', l.order_date)"}),
+            _net_sales("customer", {"customer_id": "l.customer_id"}),
+            _net_sales("product", {"product_id": "l.product_id"}),
+            _net_sales("geography", {c: f"g.{c}" for c in _ADDRESS_PARTS}),
+        ]
+    ),
+)
+
 # A second refresh with the same export appends nothing to any table.
 REFRESH_REPLAY_SQL = """SELECT table_name, CAST(0 AS BIGINT) AS rows_added
   FROM (VALUES ('dim_customer'), ('dim_product'), ('dim_geography'), ('dim_date'), ('fact_sales')) AS t(table_name)"""

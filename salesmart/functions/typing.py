@@ -17,10 +17,11 @@ from salesmart.schemas import TYPED_COLUMNS
 _BLANKS = " \t"
 
 # Text forms accepted before conversion: plain integers, plain decimals (sign allowed,
-# no grouping, currency, percent, exponent or NaN) and month/day/four-digit-year dates.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+# no grouping, currency, percent, exponent or NaN) and month/day/four-digit-year dates. A line
+# break on either side is no blank: such values do not type.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 US_DATE_FORMAT = "M/d/yyyy"
 
 # Order and ship dates of an export are moved this many years later.

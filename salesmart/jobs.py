@@ -2,8 +2,8 @@
 
 Each job takes a Spark session and a folder holding the exports as Parquet
 (`store_lines`, the first export; `store_lines_delta`, the next one;
-`store_lines_malformed`, an export that does not type; `monthly_figures`, a monthly
-KPI series) and returns a DataFrame. Jobs that read the warehouse load it once per
+`store_lines_malformed`, an export that does not type; `store_returns`, returned lines;
+`monthly_figures`, a monthly KPI series) and returns a DataFrame. Jobs that read the warehouse load it once per
 session and export into a versioned store below the session's checkpoint folder,
 then query the stored tables, as a scheduled load followed by dashboard queries
 would. Jobs that show a whole load or refresh build their own store.
@@ -16,12 +16,16 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import approx, behaviour, constraints, dimensions, incremental, quality, semantic, staging
+from salesmart.operators import approx, baskets, behaviour, constraints, dimensions, drilldown, forecast, incremental
+from salesmart.operators import net_sales, quality, semantic, staging
 from salesmart.operators.facts import fact_sales as build_fact_sales
+from salesmart.plans.correct import correcting_refresh as correct
 from salesmart.plans.load import LoadResult, full_load, warehouse_references
 from salesmart.plans.publish import publish_views, published_totals
+from salesmart.plans.quarantine import load_with_quarantine as load_good_lines
 from salesmart.plans.refresh import APPEND_ORDER, RefreshResult, incremental_refresh as refresh
 from salesmart.plans.refresh import post_refresh_audit as refresh_audit
+from salesmart.plans.returns import load_returns
 from salesmart.schemas import FACT_COLUMNS, FACT_REQUIRED, RAW_COLUMNS
 from salesmart.session import new_work_folder
 from salesmart.sources.exports import export_path, read_parquet_export, spread_over_cores
@@ -35,6 +39,7 @@ FIRST_EXPORT = "store_lines"
 NEXT_EXPORT = "store_lines_delta"
 MALFORMED_EXPORT = "store_lines_malformed"
 MONTHLY_SERIES = "monthly_figures"
+RETURNS_EXPORT = "store_returns"
 
 
 # -- inputs -------------------------------------------------------------------
@@ -185,6 +190,13 @@ def full_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     return result.warehouse.fact
 
 
+def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the good lines of the malformed export; each raw line with its faulty columns."""
+    store = WarehouseStore(spark, new_work_folder(spark, "warehouse"))
+    judged = load_good_lines(spark, raw_export(spark, folder, MALFORMED_EXPORT), store).judged
+    return judged.select("row_id", (F.size("faulty_columns") == 0).alias("loaded"), "faulty_columns")
+
+
 def product_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Products of the first export recorded under several records, and the one kept."""
     return dimensions.product_name_variants(typed_export(spark, folder))
@@ -315,6 +327,30 @@ def discount_band_margins(spark: SparkSession, folder: str) -> DataFrame:
     return semantic.discount_band_margins(wh.fact, wh.product)
 
 
+def sales_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales at every level of time, product and place, subtotals included."""
+    wh = _warehouse(spark, folder)
+    return drilldown.sales_drilldown(wh.fact, wh.product, wh.geography)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than by chance."""
+    return baskets.products_bought_together(_warehouse(spark, folder).fact)
+
+
+def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales per sub-category: the next twelve months, and the last six as a test."""
+    wh = _warehouse(spark, folder)
+    return forecast.sales_forecast(wh.fact, wh.product)
+
+
+def net_sales_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the returns beside the first export; net sales by month, customer, product and address."""
+    store, result = load_first_export(spark, folder)
+    returns = load_returns(spark.read.parquet(export_path(folder, RETURNS_EXPORT)), store)
+    return net_sales.net_sales_views(result.warehouse.fact, returns, result.warehouse.geography)
+
+
 # -- approximate KPIs -----------------------------------------------------------
 
 
@@ -492,6 +528,12 @@ def customer_pareto_after_refresh(spark: SparkSession, folder: str) -> DataFrame
     return semantic.top_customers_share(ranked)
 
 
+def correcting_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole fact after the next export has added lines and corrected loaded ones."""
+    store, _ = load_first_export(spark, folder)
+    return correct(spark, raw_export(spark, folder, NEXT_EXPORT), store, spread_input=True).warehouse.fact
+
+
 def published_views_after_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and sales of every published view after a refresh, which renews them by itself."""
     store, _ = load_first_export(spark, folder)

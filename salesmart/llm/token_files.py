@@ -91,7 +91,7 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer: str):
-        self.cache = UnitCache(WordEncoder(tokenizer), 800_000)
+        self.cache = UnitCache(WordEncoder(tokenizer), 600_000)
 
     def __call__(self, column: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each text, and all ids in a row; a null counts as empty."""

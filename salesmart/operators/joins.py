@@ -72,7 +72,7 @@ def join_dimension(
     keys (a bounded set, see `hot_keys`) meet their few members by broadcast, and
     only the remaining lines are shuffled, so no single key can fill one task. Lines with
     a null key match nothing and take no part in the join.
-    `how` is "inner" or "left_anti".
+    `how` is "inner", "left" or "left_anti".
     """
     keys = list(keys)
     if fits_broadcast(members, max_rows, max_bytes):
@@ -83,8 +83,9 @@ def join_dimension(
     hot_part = keyed.join(hot, keys, "left_semi").join(hot_members, keys, how)
     cold_part = keyed.join(hot, keys, "left_anti").join(members, keys, how)
     joined = hot_part.unionByName(cold_part)
-    if how == "left_anti":
-        joined = joined.unionByName(lines.where(reduce(or_, (F.col(k).isNull() for k in keys))))
+    if how != "inner":
+        unkeyed = lines.where(reduce(or_, (F.col(k).isNull() for k in keys)))
+        joined = joined.unionByName(unkeyed, allowMissingColumns=True)
     return joined
 
 

@@ -39,7 +39,7 @@ from salesmart.plans.publish import commit_and_renew
 from salesmart.schemas import FACT_REQUIRED, TYPED_SCHEMA, WAREHOUSE_KEYS
 from salesmart.session import new_work_folder
 from salesmart.sources.exports import spread_over_cores
-from salesmart.sources.store import STAGING_TABLE, Warehouse, WarehouseStore
+from salesmart.sources.store import QUARANTINE_TABLE, STAGING_TABLE, Warehouse, WarehouseStore
 
 
 @dataclass(frozen=True)
@@ -91,10 +91,11 @@ def full_load(
     shift_years: int = DEFAULT_SHIFT_YEARS,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     spread_input: bool = False,
+    set_aside: DataFrame | None = None,
 ) -> LoadResult:
     """Rebuild the warehouse in `store` from one raw export; returns the new version.
 
-    `spread_input` deals an export of few files out over all cores first, which shuffles
+    `set_aside` are lines kept out of `raw`, to be stored with the version. `spread_input` deals an export of few files out over all cores first, which shuffles
     it once.
     """
     folder = new_work_folder(spark, "load")
@@ -115,5 +116,9 @@ def full_load(
         lambda: store.write_table(version, "dim_date", dim_date(spark, calendar_start, calendar_end)),
         geography_then_fact,
     )
+    if set_aside is not None:
+        append = store.begin_append(version)
+        store.write_table(version, QUARANTINE_TABLE, set_aside, append)
+        store.commit_append(version, append, {QUARANTINE_TABLE: True})
     commit_and_renew(store, version, store.visible_parts(version), lambda: store.commit(version))
     return LoadResult(version, store.read(version), store.newest_export(version))

@@ -130,7 +130,8 @@ def publish_views(spark: SparkSession, store: WarehouseStore) -> DataFrame:
 
 def published_totals(spark: SparkSession) -> DataFrame:
     """What SQL users find now: rows and total sales of every view, by querying its name."""
-    names = [r["namespace"] + "." + r["viewName"] for ns in ("stg", "sem") for r in spark.sql(f"SHOW VIEWS IN {ns}").collect()]
+    views = [r for ns in ("stg", "sem") for r in spark.sql(f"SHOW VIEWS IN {ns}").collect()]
+    names = [f"{r['namespace']}.{r['viewName']}" for r in views if not r["isTemporary"]]
 
     def totals(name: str) -> tuple:
         view = spark.table(name)

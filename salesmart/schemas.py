@@ -123,6 +123,23 @@ CORRECTIONS_SCHEMA = T.StructType(
     ]
 )
 
+# A raw line that a load set aside, and the columns that are at fault.
+QUARANTINE_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS]
+    + [T.StructField("faulty_columns", T.ArrayType(T.StringType()), True)]
+)
+
+# Returned lines, typed.
+RETURNS_SCHEMA = T.StructType(
+    [
+        T.StructField("return_id", T.LongType(), True),
+        T.StructField("row_id", T.IntegerType(), True),
+        T.StructField("return_date", T.DateType(), True),
+        T.StructField("quantity", T.IntegerType(), True),
+        T.StructField("refund", MONEY, True),
+    ]
+)
+
 # Fact columns that may not be null; ship_mode is the one optional column.
 FACT_REQUIRED = tuple(c for c in FACT_COLUMNS if c != "ship_mode")
 

@@ -22,15 +22,33 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.schemas import CORRECTIONS_SCHEMA, TYPED_SCHEMA, WAREHOUSE_SCHEMAS
+from salesmart.schemas import (
+    CORRECTIONS_SCHEMA,
+    QUARANTINE_SCHEMA,
+    RETURNS_SCHEMA,
+    TYPED_SCHEMA,
+    WAREHOUSE_SCHEMAS,
+)
 from salesmart.session import name_after, raise_unless_missing
 
 # The typed export of each load and refresh, kept beside the warehouse tables.
 STAGING_TABLE = "staging"
 # Old and new values of loaded lines that later exports have corrected.
 CORRECTIONS_TABLE = "corrections"
-
-_SCHEMAS = {**WAREHOUSE_SCHEMAS, STAGING_TABLE: TYPED_SCHEMA, CORRECTIONS_TABLE: CORRECTIONS_SCHEMA}
+# Raw lines that a load has set aside.
+QUARANTINE_TABLE = "quarantine"
+# Returns of loaded lines, and returns of lines that the fact does not hold.
+RETURNS_TABLE = "fact_returns"
+UNMATCHED_RETURNS_TABLE = "unmatched_returns"
+
+# Tables that hold rows only once an append has written some.
+_OPTIONAL_SCHEMAS = {
+    CORRECTIONS_TABLE: CORRECTIONS_SCHEMA,
+    QUARANTINE_TABLE: QUARANTINE_SCHEMA,
+    RETURNS_TABLE: RETURNS_SCHEMA,
+    UNMATCHED_RETURNS_TABLE: RETURNS_SCHEMA,
+}
+_SCHEMAS = {**WAREHOUSE_SCHEMAS, STAGING_TABLE: TYPED_SCHEMA, **_OPTIONAL_SCHEMAS}
 
 _BASE = "base"
 _COMMIT_MARKER = "_committed"
@@ -151,7 +169,7 @@ class WarehouseStore:
 
         With `append` and `changes`, as they would be once `commit_append` has taken these.
         """
-        parts = {table: [_BASE] for table in _SCHEMAS} | {CORRECTIONS_TABLE: []}
+        parts = {table: [] if table in _OPTIONAL_SCHEMAS else [_BASE] for table in _SCHEMAS}
         coming = [(append, table, replaces) for table, replaces in (changes or {}).items()]
         for name, table, replaces in [*self._appends(version), *coming]:
             parts[table] = [name] if replaces or table == STAGING_TABLE else [*parts[table], name]
@@ -163,15 +181,14 @@ class WarehouseStore:
         parts = parts or self.visible_parts(version)
         return Warehouse(*(self.read_parts(version, table, parts[table]) for table in WAREHOUSE_SCHEMAS))
 
-    def newest_export(self, version: str | None = None) -> DataFrame:
-        """The typed export that the last load or refresh of `version` took in."""
+    def read_table(self, table: str, version: str | None = None) -> DataFrame:
+        """One table by name, also one that stands beside the star schema."""
         version = version or self.require_version()
-        return self.read_parts(version, STAGING_TABLE, self.visible_parts(version)[STAGING_TABLE])
+        return self.read_parts(version, table, self.visible_parts(version)[table])
 
-    def corrections(self, version: str | None = None) -> DataFrame:
-        """Every correction of a loaded line since the load of `version`: its old and new values."""
-        version = version or self.require_version()
-        return self.read_parts(version, CORRECTIONS_TABLE, self.visible_parts(version)[CORRECTIONS_TABLE])
+    def newest_export(self, version: str | None = None) -> DataFrame:
+        """The typed export that the last load or refresh of `version` took in."""
+        return self.read_table(STAGING_TABLE, version)
 
     def fold_appends(self) -> str:
         """Rewrite the current version as a new one without appends; returns its folder.
@@ -180,11 +197,15 @@ class WarehouseStore:
         """
         current = self.require_version()
         folded = self.begin_version()
-        parts = self.visible_parts(current)
-        for table, names in parts.items():
-            self.write_table(folded, table, self.read_parts(current, table, names))
-        if parts[CORRECTIONS_TABLE]:
-            self.commit_append(folded, _BASE, {CORRECTIONS_TABLE: True})
+        append, beside = self.begin_append(folded), {}
+        for table, parts in self.visible_parts(current).items():
+            if table not in _OPTIONAL_SCHEMAS:
+                self.write_table(folded, table, self.read_parts(current, table, parts))
+            elif parts:
+                self.write_table(folded, table, self.read_parts(current, table, parts), append)
+                beside[table] = True
+        if beside:
+            self.commit_append(folded, append, beside)
         self.commit(folded)
         return folded
 
