@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.measures import margin
@@ -16,28 +16,29 @@ HIERARCHIES = (("year", "start_of_month"), ("category", "sub_category"), ("regio
 MEMBERS = tuple(column for hierarchy in HIERARCHIES for column in hierarchy)
 
 
-def _all_levels(types: dict[str, str], value=F.col) -> Column:
-    """The 27 rows that a finest-level cell counts for; columns above a level's members are null.
+def _at_all_levels(cells: DataFrame, *kept: str) -> DataFrame:
+    """Each finest-level row 27 times, with `kept` columns; members below a row's level are null.
 
     `level` numbers the combination, so that a missing member name is not taken for a subtotal.
     """
+    types = {f.name: f.dataType for f in cells.select(*MEMBERS).schema.fields}
     rows = []
     for number, depths in enumerate(product(range(3), repeat=3)):
-        kept = {c for hierarchy, depth in zip(HIERARCHIES, depths) for c in hierarchy[:depth]}
-        members = [(value(c) if c in kept else F.lit(None)).cast(types[c]).alias(c) for c in MEMBERS]
+        shown = {c for hierarchy, depth in zip(HIERARCHIES, depths) for c in hierarchy[:depth]}
+        members = [(F.col(c) if c in shown else F.lit(None)).cast(types[c]).alias(c) for c in MEMBERS]
         rows.append(F.struct(F.lit(number).alias("level"), *members))
-    return F.array(*rows)
+    return cells.select(*kept, F.explode(F.array(*rows)).alias("cell")).select(*kept, "cell.*")
 
 
-def _distinct_per_level(lines: DataFrame, entity: str, types: dict[str, str]) -> DataFrame:
+def _distinct_per_level(lines: DataFrame, entity: str) -> DataFrame:
     """One row per level, members and distinct `entity`.
 
-    An entity's cells come together first, so its repeats are dropped within one row and the
-    27 levels are never shuffled. An entity has at most as many cells as there are members.
+    Repeats go first, so even a customer with a third of all lines has few rows left. Those of
+    one entity are then brought together before they are repeated for the levels, so that the
+    27 levels are never shuffled.
     """
-    cells = lines.groupBy(entity).agg(F.collect_set(F.struct(*MEMBERS)).alias("cells"))
-    levels = F.flatten(F.transform("cells", lambda cell: _all_levels(types, lambda c: cell[c])))
-    return cells.select(F.explode(F.array_distinct(levels)).alias("cell")).select("cell.*")
+    together = lines.select(entity, *MEMBERS).distinct().repartition(entity)
+    return _at_all_levels(together, entity).distinct().drop(entity)
 
 
 def sales_drilldown(fact: DataFrame, dim_product: DataFrame, geography: DataFrame) -> DataFrame:
@@ -49,14 +50,12 @@ def sales_drilldown(fact: DataFrame, dim_product: DataFrame, geography: DataFram
     lines = join_dimension(fact, dim_product.select("product_id", "category", "sub_category"), ["product_id"])
     lines = join_dimension(lines, geography.select("geography_id", "region", "state"), ["geography_id"])
     lines = lines.withColumns({"year": F.year("order_date"), "start_of_month": F.trunc("order_date", "month")})
-    types = {f.name: f.dataType for f in lines.select(*MEMBERS).schema.fields}
 
     sums = lines.groupBy(*MEMBERS).agg(*(F.sum(c).alias(c) for c in ("sales", "profit", "quantity")))
-    sums = sums.select(F.explode(_all_levels(types)).alias("cell"), "sales", "profit", "quantity").select("cell.*", "sales", "profit", "quantity")
     parts = [
-        sums,
-        _distinct_per_level(lines, "order_id", types).withColumn("orders", F.lit(1)),
-        _distinct_per_level(lines, "customer_id", types).withColumn("customers", F.lit(1)),
+        _at_all_levels(sums, "sales", "profit", "quantity"),
+        _distinct_per_level(lines, "order_id").withColumn("orders", F.lit(1)),
+        _distinct_per_level(lines, "customer_id").withColumn("customers", F.lit(1)),
     ]
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     totals = together.groupBy("level", *MEMBERS).agg(
