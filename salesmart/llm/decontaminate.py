@@ -5,10 +5,13 @@ whole of a shorter item. By the q-gram lemma, a passage of m characters that occ
 most k edits shares at least m - q + 1 - k * q of its q-grams with that place, all on
 neighbouring diagonals. Shared q-grams are counted in overlapping bands of diagonals; in bands
 that reach the bound every passage is aligned, and kept if its edits are within the budget.
+Items shorter than a q-gram are looked for as they are, between other characters than letters
+and digits.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -36,8 +39,9 @@ WIDTH = 4 * HALF_BAND
 PIECE = 10_000
 #: A passage's ends are where so many characters for each edit no longer pay off.
 CHARS_TO_GO_ON = 3
-#: Items are searched in blocks of so many characters, one pass over the documents each.
-BLOCK_CHARS = 20_000_000
+#: Items are searched in blocks of so many characters, one pass over the documents each. The
+#: q-grams of a block take about 100 MB in every worker.
+BLOCK_CHARS = 1_000_000
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 MATCHES = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: int>>"
@@ -163,6 +167,14 @@ class Items:
         self.item, self.place = item[order], place[order]
         self.table = KeyTable(keys)
         self.bounds = np.array([_bound(min(LEAST, len(t))) for t in self.texts])
+        # Of items of one length, only one can begin at a place.
+        short = defaultdict(dict)
+        for i, t in enumerate(self.texts):
+            if len(t) < Q:
+                short[len(t)].setdefault(t, []).append(i)
+        self.short = [
+            (re.compile(rf"(?<![^\W_])(?=({'|'.join(map(re.escape, items))})(?![^\W_]))"), items) for items in short.values()
+        ]
 
     def candidates(self, text: str) -> Iterator[tuple[int, int]]:
         """Items and the first diagonal of bands that share enough of their q-grams."""
@@ -217,6 +229,11 @@ class Items:
             first_doc = max(0, int(np.searchsorted(starts, diagonal, side="right")) - 1)
             for doc in range(first_doc, min(len(block), int(np.searchsorted(starts, last)))):
                 places[doc, item].update(self.verify(item, lowered[doc], diagonal - int(starts[doc])))
+        for pattern, items in self.short:
+            for doc, text in enumerate(lowered):
+                for m in pattern.finditer(text):
+                    for item in items[m[1]]:
+                        places[doc, item].add((m.start(), m.end(1), 0))
         out: list[list[dict]] = [[] for _ in block]
         for (doc, item), found in places.items():
             for start, end, edits in _apart(found):
@@ -236,8 +253,8 @@ def _apart(places: Iterable[tuple[int, int, int]]) -> list[tuple[int, int, int]]
 
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[Items]:
-    """Items in blocks of bounded size; those shorter than a q-gram are left out."""
-    usable = benchmark.where(F.length("text") >= Q).select(F.col("item_id").cast("bigint").alias("item_id"), "text")
+    """Items in blocks of bounded size; those without a letter or digit are left out."""
+    usable = benchmark.where(F.col("text").rlike(r"[\p{L}\p{N}]")).select(F.col("item_id").cast("bigint").alias("item_id"), "text")
     chars = usable.agg(F.sum(F.length("text"))).first()[0] or 0
     n = chars // BLOCK_CHARS + 1
     for i in range(n if chars else 0):
@@ -250,7 +267,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Dat
     """Add `matches` to every document: item_id, start, end (characters) and edits of each place.
 
     Found is every part of an item of `LEAST` characters or more, and every shorter item as a
-    whole, with at most one edit for each `CHARS_PER_EDIT` characters.
+    whole, with at most one edit for each `CHARS_PER_EDIT` characters. Items of fewer than `Q`
+    characters must stand by themselves, and those without a letter or digit are left out.
     Letter case does not count. Documents without matches, or with a null or empty text, get
     an empty list; so do all if there are no items.
     """

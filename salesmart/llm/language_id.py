@@ -10,6 +10,7 @@ letters count: texts are lower-cased and everything between words becomes one sp
 from __future__ import annotations
 
 import re
+import sys
 from collections import defaultdict
 from functools import lru_cache
 
@@ -40,7 +41,9 @@ _SETTINGS = zstandard.ZstdCompressionParameters(
     write_content_size=False,
     write_dict_id=False,
 )
-_WORD = re.compile(r"[^\W\d_]+")
+# Signs such as ½ or Ⅷ count as parts of words in patterns, but are no letters.
+_NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+_WORD = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
 
 
 def _letters(text: str) -> bytes:
@@ -57,9 +60,9 @@ def learn_languages(labelled: DataFrame, label: str = "lang", text: str = "text"
     """A dictionary for each language from a bounded sample of labelled rows.
 
     About `SAMPLE_DOCS` distinct texts of each language, or all if there are fewer, are drawn by
-    a hash of the text, so copies neither add to the sample nor thin it out. The first
-    `DICTIONARY_BYTES` of them joined are kept, the most frequent language first. Rows without
-    label or letters are left out.
+    a hash of the text, so copies neither add to the sample nor thin it out. In the order of that
+    hash, the first `DICTIONARY_BYTES` of them joined are kept, the most frequent language
+    first. Rows without label or letters are left out.
     """
     rows = labelled.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}")).select(label, text)
     found = rows.groupBy(label).agg(F.count("*"), F.approx_count_distinct(F.xxhash64(text))).collect()
@@ -69,7 +72,9 @@ def learn_languages(labelled: DataFrame, label: str = "lang", text: str = "text"
     share = F.create_map(*[F.lit(x) for lang, _, n in found for x in (lang, min(1.0, SAMPLE_DOCS / max(n, 1)))])
     drawn = F.pmod(F.xxhash64(text), F.lit(1 << 30)) <= share[F.col(label)] * (1 << 30)
     by_language = defaultdict(bytearray)
-    for lang, sample in sorted(rows.where(drawn).distinct().collect(), key=tuple):
+    # No more of a text than fits a dictionary leaves its task.
+    sample = rows.where(drawn).select(label, F.xxhash64(text), F.substring(text, 1, DICTIONARY_BYTES)).distinct()
+    for lang, _, sample in sorted(sample.collect(), key=tuple):
         if len(by_language[lang]) < DICTIONARY_BYTES:
             by_language[lang] += _letters(sample) + b" "
     often = sorted(by_language, key=lambda lang: (-counts[lang], lang))
@@ -98,11 +103,14 @@ def classify(text: str, compressors: list[tuple[str, zstandard.ZstdCompressor]])
     return sizes[0][1], 1 - sizes[0][0] / sizes[1][0]
 
 
-def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text") -> DataFrame:
+def identify_language(
+    docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text", least_margin: float = 0.0
+) -> DataFrame:
     """Add `lang_pred` and `lang_margin` (0 to 1) to every row, from its whole text alone.
 
     Texts that are null or have no letter get `und` and margin 0. Equally small languages are
     taken in the order of the dictionaries, with margin 0. With a single known language the margin is 1.
+    Texts with a margin below `least_margin` are rejected: they get `und` and keep their margin.
     """
     known = tuple(dictionaries.items())
 
@@ -111,7 +119,8 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], text: str
 
         def compute(block: pa.RecordBatch) -> list[pa.Array]:
             found = [classify(t, compressors) for t in texts(block, text)]
-            return [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
+            named = [lang if margin >= least_margin else UNDETERMINED for lang, margin in found]
+            return [pa.array(named, pa.string()), pa.array([f[1] for f in found], pa.float64())]
 
         return compute
 

@@ -1,7 +1,7 @@
 """Link tool calls of conversations with their results and write them in canonical form.
 
-Calls and results meet by their identifier. Calls are levelled so that each comes after the
-one whose result it uses, their arguments are held against the tools' schemas, and each link
+Calls and results meet by their identifier. Calls are levelled so that each comes after all
+those whose results it uses, their arguments are held against the tools' schemas, and each link
 becomes one JSON object with sorted keys.
 """
 
@@ -44,18 +44,26 @@ def argument_errors(tools: Mapping[str, ToolSchema]) -> Column:
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
-    """conv_id, call_id and level: 0, or one more than that of the call named in `after`.
+    """conv_id, call_id and level: 0, or one more than the highest of the calls named in `after`.
 
     Each round doubles the distance that is looked back, so long chains take few rounds. An
-    `after` that names no call counts as none; calls that wait for each other have no level.
+    `after` that names no call counts as none; calls that wait for each other, or for such
+    calls, have no level.
     """
     spark = calls.sparkSession
     folder = new_work_folder(spark, "levels")
     keys = ["conv_id", "call_id"]
-    nodes = calls.where("conv_id IS NOT NULL AND call_id IS NOT NULL").groupBy(*keys).agg(F.min("after").alias("after"))
-    known = nodes.select("conv_id", F.col("call_id").alias("after"))
-    steps = nodes.join(known.withColumn("there", F.lit(1)), ["conv_id", "after"], "left").select(
-        *keys, F.when(F.col("there") == 1, F.col("after")).alias("back"), F.coalesce("there", F.lit(0)).cast("bigint").alias("level")
+    nodes = calls.where("conv_id IS NOT NULL AND call_id IS NOT NULL").select(*keys, F.explode_outer("after").alias("after"))
+    known = nodes.select("conv_id", F.col("call_id").alias("after"), F.lit(1).alias("level")).distinct()
+
+    def farthest(steps: DataFrame) -> DataFrame:
+        """Of several ways back to the same call the longest counts."""
+        return steps.groupBy(*keys, "back").agg(F.max("level").alias("level"))
+
+    steps = farthest(
+        nodes.join(known, ["conv_id", "after"], "left").select(
+            *keys, F.when(F.col("level") == 1, F.col("after")).alias("back"), F.coalesce("level", F.lit(0)).cast("bigint").alias("level")
+        )
     )
     turn, most = 0, None
     while True:
@@ -64,11 +72,13 @@ def call_levels(calls: DataFrame) -> DataFrame:
         total, waiting = steps.agg(F.count("*"), F.count("back")).first()
         most = total if most is None else most
         if not waiting or 2**turn > most:
-            return steps.select(*keys, F.when(F.col("back").isNull(), F.col("level")).alias("level"))
+            return steps.groupBy(*keys).agg(F.when(F.count("back") == 0, F.max("level")).alias("level"))
         earlier = steps.select("conv_id", F.col("call_id").alias("back"), F.col("back").alias("further"), F.col("level").alias("more"))
         moved = steps.where("back IS NOT NULL").join(earlier, ["conv_id", "back"])
-        steps = steps.where("back IS NULL").unionByName(
-            moved.select(*keys, F.col("further").alias("back"), (F.col("level") + F.col("more")).alias("level"))
+        steps = farthest(
+            steps.where("back IS NULL").unionByName(
+                moved.select(*keys, F.col("further").alias("back"), (F.col("level") + F.col("more")).alias("level"))
+            )
         )
         turn += 1
 
@@ -76,8 +86,8 @@ def call_levels(calls: DataFrame) -> DataFrame:
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: Mapping[str, ToolSchema]) -> DataFrame:
     """One row for each call, and for each id of results that no call has.
 
-    `calls` has conv_id, call_id, turn, name, arguments (JSON text) and after (the call whose
-    result it uses, or null); `results` has conv_id, call_id, turn and content. Returned are
+    `calls` has conv_id, call_id, turn, name, arguments (JSON text) and after (array of the
+    calls whose results it uses, or null); `results` has conv_id, call_id, turn and content. Returned are
     conv_id, call_id, turn, level, status, errors and message, the canonical JSON. Sorted by
     level, then turn, a conversation's calls follow what they use. The first result of an id
     counts. The status is `linked`, `invalid` (see errors), `repeated` (several calls share

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+from salesmart.llm import decontaminate
 from salesmart.llm.decontaminate import CHARS_PER_EDIT, LEAST, Items, align, find_items, without_items
 
 
@@ -78,3 +79,21 @@ def test_finds_quotes_wherever_they_begin():
                 assert abs(found["start"] - len(before)) <= 12
                 assert abs(found["end"] - len(before) - len(quote)) <= 12
         assert index.search([before + item[: LEAST - 20] + " " + words(rng, 20)]) == [[]]
+
+
+def test_short_items_are_found_as_words(spark, monkeypatch):
+    # Items and texts made up for the test; a small block size takes several passes.
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 5)
+    bench = spark.createDataFrame(
+        [(1, "x = 7"), (2, "Zebra"), (3, "c++"), (4, "  "), (5, "zebra"), (6, "?!"), (7, "zeb")], "item_id int, text string"
+    )
+    texts = ["a zebra, x = 7", "zebras and 1x = 7", "use C++ or c++x", "zebra", "?!  ", "zeb\u00e9 zeb"]
+    found = find_items(spark.createDataFrame([*enumerate(texts)], "doc_id int, text string"), bench).collect()
+    assert {r.doc_id: sorted((m.item_id, m.start, m.end) for m in r.matches) for r in found} == {
+        0: [(1, 9, 14), (2, 2, 7), (5, 2, 7)],
+        1: [],
+        2: [(3, 4, 7)],
+        3: [(2, 0, 5), (5, 0, 5)],
+        4: [],
+        5: [(7, 5, 8)],
+    }

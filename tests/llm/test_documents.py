@@ -19,7 +19,7 @@ from salesmart.llm.piece_tokens import encode_and_decode
 from salesmart.llm.repeats import remove_repeats
 from salesmart.llm.simhash import covering_masks, near_duplicate_groups, one_per_group
 from salesmart.llm.token_files import read_token_files, write_token_files
-from salesmart.llm.tool_calls import link_tool_calls
+from salesmart.llm.tool_calls import call_levels, link_tool_calls
 
 SCHEMA = "doc_id bigint, text string, simhash string"
 ODD = [None, "", " ", "\n\n", "  a  b ", "é é ß İ", "漢字かな交じり文" * 30, "😀 <s> </s> <|endoftext|> <|ENDOFTEXT|>", "x" * 5000, "ab " * 3000]
@@ -130,6 +130,10 @@ def test_languages_are_told_by_compression(spark):
     assert all(found[i].lang_pred == lang for i, _, lang in texts)
     assert (found[200].lang_pred, found[201].lang_pred, found[201].lang_margin) == ("und", "und", 0.0)
     assert with_known_language(docs, known).count() == 120
+    # Number signs are no letters, and half a text in either language is too close to call.
+    mixed = [(1, "½ ² Ⅷ 12"), (2, texts[70][1] + " " + texts[71][1]), (3, texts[70][1])]
+    told = identify_language(spark.createDataFrame(mixed, "doc_id bigint, text string"), known, least_margin=0.2).collect()
+    assert {r.doc_id: r.lang_pred for r in told} == {1: "und", 2: "und", 3: "xx"}
     assert learn_languages(docs.limit(0)) == {}
 
 
@@ -173,14 +177,26 @@ def test_personal_data(spark):
     }
 
 
+def test_calls_come_after_all_that_they_use(spark):
+    rng = random.Random(6)
+    uses = {i: sorted(rng.sample(range(i), min(i, rng.choice([0, 1, 1, 2, 3])))) for i in range(60)}
+    level = {}
+    for i, used in uses.items():
+        level[i] = 1 + max((level[j] for j in used), default=-1)
+    rows = [(1, str(i), [str(j) for j in used]) for i, used in uses.items()] + [(1, "a", ["b", "0"]), (1, "b", ["a"]), (1, "c", ["b"]), (2, "0", None)]
+    found = call_levels(spark.createDataFrame(rows, "conv_id int, call_id string, after array<string>")).collect()
+    expected = {(1, str(i)): n for i, n in level.items()} | {(1, "a"): None, (1, "b"): None, (1, "c"): None, (2, "0"): 0}
+    assert {(r.conv_id, r.call_id): r.level for r in found} == expected
+
+
 def test_tool_calls_are_linked(spark):
     # Calls and results made up for the test.
     tools = {"add": {"a": ("integer", True), "b": ("integer", False)}}
     calls = [(1, "c0", 0, "add", '{"b":2, "a":1}', None)]
-    calls += [(1, f"c{i}", i, "add", '{"a":1}', f"c{i - 1}") for i in range(1, 40)]
-    calls += [(2, "p", 1, "add", '{"a":"x","z":1}', "q"), (2, "q", 2, "sub", "{}", "p"), (2, None, 3, "add", "no", None), (3, "d", 1, "add", '{"a":1}', None), (3, "d", 2, "add", '{"a":2}', None)]
+    calls += [(1, f"c{i}", i, "add", '{"a":1}', [f"c{i - 1}", "c0", "gone"]) for i in range(1, 40)]
+    calls += [(2, "p", 1, "add", '{"a":"x","z":1}', ["q"]), (2, "q", 2, "sub", "{}", ["p"]), (2, None, 3, "add", "no", None), (3, "d", 1, "add", '{"a":1}', None), (3, "d", 2, "add", '{"a":2}', None)]
     results = [(1, "c0", 1, "3"), (1, "c0", 2, "4"), (2, "p", 2, None), (9, "lost", 1, "r")]
-    schema = "conv_id bigint, call_id string, turn bigint, name string, arguments string, after string"
+    schema = "conv_id bigint, call_id string, turn bigint, name string, arguments string, after array<string>"
     df = link_tool_calls(spark.createDataFrame(calls, schema), spark.createDataFrame(results, "conv_id bigint, call_id string, turn bigint, content string"), tools)
     found = {(r.conv_id, r.call_id, r.turn): r for r in df.collect()}
     assert len(found) == len(calls) + 1
