@@ -14,12 +14,13 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.batches import blocks, texts, with_computed
 from salesmart.llm.cuckoo import CuckooFilter
-from salesmart.session import new_stamp
+from salesmart.session import new_stamp, raise_unless_missing
 
 #: Shorter lines, such as brackets and headings, may repeat.
 LEAST_CHARS = 10
@@ -54,13 +55,27 @@ def _keys_of(docs: DataFrame) -> DataFrame:
 
 
 class LineIndex:
-    """Reference counts and filters of the lines of all added documents."""
+    """Reference counts and filters of the lines of all added documents.
+
+    The folder holds everything, so an index opened on it later goes on where the last one
+    stopped. What a broken-off `add` or `delete` has written does not count; open the index
+    anew after one. `shards` stays the same for the life of a folder.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, shards: int = 64):
         self.spark = spark
         self.folder = folder
         self.shards = shards
-        self.layers: list[str] = []
+        try:
+            done = spark.read.schema("layer string").json(f"{folder}/layers/*").collect()
+        except AnalysisException as error:
+            raise_unless_missing(error)
+            done = []
+        self.layers = sorted(r["layer"] for r in done)
+
+    def _finish(self, stamp: str) -> None:
+        """Let later readers of the folder see a layer that is complete."""
+        self.spark.createDataFrame([(stamp,)], "layer string").coalesce(1).write.json(f"{self.folder}/layers/{stamp}")
 
     def _read(self, table: str, schema: str) -> DataFrame:
         paths = [f"{self.folder}/{table}/{s}" for s in self.layers]
@@ -148,6 +163,7 @@ class LineIndex:
         refs.write.parquet(f"{self.folder}/references/{stamp}")
         written = self.spark.read.schema(REFERENCES).parquet(f"{self.folder}/references/{stamp}")
         self._write_filters(written.where(F.col("layer") == stamp).select("key").distinct(), stamp)
+        self._finish(stamp)
         self.layers.append(stamp)
 
     def delete(self, docs: DataFrame) -> None:
@@ -179,6 +195,7 @@ class LineIndex:
         schema = pa.schema([("shard", pa.int32()), ("layer", pa.string()), ("stamp", pa.string()), ("filter", pa.binary())])
         changed = dead.select(shard, "layer", "key").groupBy("shard", "layer").cogroup(filters.groupBy("shard", "layer"))
         changed.applyInArrow(run, FILTERS).write.mode("append").parquet(f"{self.folder}/filters/{stamp}")
+        self._finish(stamp)
 
     def to_drop(self) -> DataFrame:
         """doc_id and keys: lines that each document loses, as a document with a smaller id holds them."""

@@ -56,9 +56,13 @@ def test_later_batches_and_deletions_leave_no_trace(spark, scratch):
     first, later = ROWS[2:], ROWS[:2]
     index = LineIndex(spark, scratch + "/index", shards=3)
     index.add(spark.createDataFrame(first, schema))
+    # Each step opens the folder anew, as a later session would.
+    index = LineIndex(spark, scratch + "/index", shards=3)
     index.add(spark.createDataFrame(later, schema))
+    index = LineIndex(spark, scratch + "/index", shards=3)
     assert found(index.deduplicate(spark.createDataFrame(ROWS, schema))) == expected(ROWS)
     index.delete(spark.createDataFrame([(1, None), (6, None), (2, None)], schema))
+    index = LineIndex(spark, scratch + "/index", shards=3)
     left = [r for r in ROWS if r[0] not in (1, 2, 6)]
     assert found(index.deduplicate(spark.createDataFrame(left, schema))) == expected(left)
     index.add(spark.createDataFrame(later[1:], schema))
