@@ -41,12 +41,16 @@ _SETTINGS = zstandard.ZstdCompressionParameters(
     write_content_size=False,
     write_dict_id=False,
 )
+_WORD = re.compile(r"[^\W\d_]+")
 # Signs such as ½ or Ⅷ count as parts of words in patterns, but are no letters.
-_NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-_WORD = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
+_NUMBER_SIGNS = re.compile(
+    "[%s]+" % "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+)
 
 
 def _letters(text: str) -> bytes:
+    if not text.isascii():
+        text = _NUMBER_SIGNS.sub(" ", text)
     return " ".join(_WORD.findall(text.lower())).encode("utf-8", "replace")
 
 
