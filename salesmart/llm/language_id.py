@@ -43,14 +43,15 @@ _SETTINGS = zstandard.ZstdCompressionParameters(
 )
 _WORD = re.compile(r"[^\W\d_]+")
 # Signs such as ½ or Ⅷ count as parts of words in patterns, but are no letters.
-_NUMBER_SIGNS = re.compile(
-    "[%s]+" % "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-)
+_NUMBER_SIGNS = {
+    c: " " for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal()
+}
+_WITHOUT_SIGNS = str.maketrans(_NUMBER_SIGNS)
 
 
 def _letters(text: str) -> bytes:
-    if not text.isascii():
-        text = _NUMBER_SIGNS.sub(" ", text)
+    if not text.isascii() and not _NUMBER_SIGNS.keys().isdisjoint(set(text)):
+        text = text.translate(_WITHOUT_SIGNS)
     return " ".join(_WORD.findall(text.lower())).encode("utf-8", "replace")
 
 
