@@ -691,6 +691,47 @@ returned AS (
     ),
 )
 
+CUSTOMER_HISTORY_SQL = f"""WITH both_exports AS (
+  SELECT 1 AS age, * FROM ({_typed_select('store_lines')}) AS a
+  UNION ALL SELECT 0 AS age, * FROM ({_typed_select('store_lines_delta')}) AS b
+), days AS (
+  SELECT customer_id, order_date, customer_name, segment FROM both_exports WHERE customer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id, order_date
+    ORDER BY age, customer_name NULLS LAST, segment NULLS LAST) = 1
+), marked AS (
+  SELECT *, (customer_name, segment) IS DISTINCT FROM lag((customer_name, segment)) OVER w AS starts
+  FROM days WINDOW w AS (PARTITION BY customer_id ORDER BY order_date)
+), numbered AS (
+  SELECT *, sum(starts::INTEGER) OVER (PARTITION BY customer_id ORDER BY order_date) AS period FROM marked
+), periods AS (
+  SELECT customer_id, period, min(order_date) AS valid_from FROM numbered GROUP BY ALL
+), lines AS (SELECT DISTINCT row_id, customer_id, order_date FROM both_exports)
+SELECT l.row_id, l.customer_id, l.order_date, n.customer_name, n.segment, p.valid_from,
+  CAST(q.valid_from - 1 AS DATE) AS valid_to
+FROM lines AS l LEFT JOIN numbered AS n USING (customer_id, order_date) LEFT JOIN periods AS p USING (customer_id, period)
+LEFT JOIN periods AS q ON q.customer_id = p.customer_id AND q.period = p.period + 1"""
+
+_RAW_COLUMNS = (
+    "row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "customer_name", "segment", "country", "city", "state",
+    "postal_code", "region", "product_id", "category", "sub_category", "product_name", "sales", "quantity", "discount", "profit",
+)
+
+
+def _compared(column: str) -> str:
+    return f"""SELECT '{column}' AS column_name,
+    CAST(coalesce(sum(o) FILTER (v IS NULL), 0) AS BIGINT) AS old_nulls, CAST(coalesce(sum(n) FILTER (v IS NULL), 0) AS BIGINT) AS new_nulls,
+    count(v) FILTER (o > 0) AS old_values, count(v) FILTER (n > 0) AS new_values, count(v) FILTER (o = 0) AS unseen_values,
+    CAST(coalesce(sum(n) FILTER (v IS NOT NULL AND o = 0), 0) AS BIGINT) AS unseen_rows,
+    sum(abs(o / (SELECT count(*) FROM store_lines) - n / (SELECT count(*) FROM store_lines_delta))) / 2 AS share_distance
+  FROM (
+    SELECT v, sum(o) AS o, sum(n) AS n FROM (
+      SELECT {column} AS v, 1 AS o, 0 AS n FROM store_lines UNION ALL SELECT {column}, 0, 1 FROM store_lines_delta
+    ) AS e GROUP BY v
+  ) AS c"""
+
+
+EXPORT_COMPARISON_SQL = "\nUNION ALL ".join(_compared(c) for c in _RAW_COLUMNS)
+
 # A second refresh with the same export appends nothing to any table.
 REFRESH_REPLAY_SQL = """SELECT table_name, CAST(0 AS BIGINT) AS rows_added
   FROM (VALUES ('dim_customer'), ('dim_product'), ('dim_geography'), ('dim_date'), ('fact_sales')) AS t(table_name)"""

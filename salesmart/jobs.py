@@ -16,17 +16,19 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import approx, baskets, behaviour, constraints, dimensions, drilldown, forecast, incremental
-from salesmart.operators import net_sales, quality, semantic, staging
+from salesmart.operators import approx, baskets, behaviour, comparison, constraints, dimensions, drilldown, forecast
+from salesmart.operators import history, incremental, net_sales, quality, segments, semantic, staging
 from salesmart.operators.facts import fact_sales as build_fact_sales
+from salesmart.operators.joins import join_dimension
 from salesmart.plans.correct import correcting_refresh as correct
+from salesmart.plans.erase import ERASED, erase_lapsed_customers
 from salesmart.plans.load import LoadResult, full_load, warehouse_references
 from salesmart.plans.publish import publish_views, published_totals
 from salesmart.plans.quarantine import load_with_quarantine as load_good_lines
 from salesmart.plans.refresh import APPEND_ORDER, RefreshResult, incremental_refresh as refresh
 from salesmart.plans.refresh import post_refresh_audit as refresh_audit
 from salesmart.plans.returns import load_returns
-from salesmart.schemas import FACT_COLUMNS, FACT_REQUIRED, RAW_COLUMNS
+from salesmart.schemas import CUSTOMER_HISTORY_SCHEMA, FACT_COLUMNS, FACT_REQUIRED, RAW_COLUMNS
 from salesmart.session import new_work_folder
 from salesmart.sources.exports import export_path, read_parquet_export, spread_over_cores
 from salesmart.sources.store import Warehouse, WarehouseStore
@@ -202,6 +204,32 @@ def product_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.product_name_variants(typed_export(spark, folder))
 
 
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line of both exports with the customer record valid on its order date.
+
+    The periods themselves are written as a table of their own.
+    """
+    exports = [typed_export(spark, folder), typed_export(spark, folder, NEXT_EXPORT)]
+    table = new_work_folder(spark, "customer-history")
+    history.customer_history(exports).write.parquet(table)
+    periods = spark.read.schema(CUSTOMER_HISTORY_SCHEMA).parquet(table)
+    return history.lines_with_record(exports[0].unionByName(exports[1]), periods)
+
+
+def export_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """How the next export differs from the first one, column by column."""
+    return comparison.export_comparison(raw_export(spark, folder), raw_export(spark, folder, NEXT_EXPORT))
+
+
+def lapsed_customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line after customers without an order for two years have lost their identity."""
+    store, _ = load_first_export(spark, folder)
+    wh = erase_lapsed_customers(store).warehouse
+    named = join_dimension(wh.fact, wh.customer, ["customer_id"], "left")
+    erased = F.startswith("customer_id", F.lit(ERASED))
+    return named.select("row_id", "customer_id", "customer_name", "segment", erased.alias("erased"), "sales")
+
+
 # -- checks ---------------------------------------------------------------------
 
 
@@ -351,6 +379,19 @@ def net_sales_views(spark: SparkSession, folder: str) -> DataFrame:
     return net_sales.net_sales_views(result.warehouse.fact, returns, result.warehouse.geography)
 
 
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Five groups of customers by how recently, how often and for how much they bought.
+
+    The groups' definition is written to a work folder, with the measure of how compact they are.
+    """
+    behaviour_of = segments.buying_behaviour(_warehouse(spark, folder).fact)
+    found = segments.find_segments(behaviour_of)
+    columns = "means array<double>, deviations array<double>, centres array<array<double>>, spread double"
+    row = (list(found.means), list(found.deviations), [list(c) for c in found.centres], found.spread)
+    spark.createDataFrame([row], columns).coalesce(1).write.json(new_work_folder(spark, "segments"))
+    return segments.assign_segments(behaviour_of, found)
+
+
 # -- approximate KPIs -----------------------------------------------------------
 
 

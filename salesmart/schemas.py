@@ -129,6 +129,12 @@ QUARANTINE_SCHEMA = T.StructType(
     + [T.StructField("faulty_columns", T.ArrayType(T.StringType()), True)]
 )
 
+# Customer records with the days on which they were valid.
+CUSTOMER_HISTORY_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType(), True) for c in CUSTOMER_COLUMNS]
+    + [T.StructField(c, T.DateType(), True) for c in ("valid_from", "valid_to")]
+)
+
 # Returned lines, typed.
 RETURNS_SCHEMA = T.StructType(
     [
