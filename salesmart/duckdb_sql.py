@@ -732,6 +732,18 @@ def _compared(column: str) -> str:
 
 EXPORT_COMPARISON_SQL = "\nUNION ALL ".join(_compared(c) for c in _RAW_COLUMNS)
 
+EVENT_SESSIONS_SQL = """WITH placed AS (
+  SELECT *, coalesce(ts > lag(ts) OVER w + INTERVAL 30 MINUTE, true) AS opens
+  FROM (SELECT DISTINCT event_id, ts, user_id, event_type, value, props FROM events) AS e
+  WHERE ts IS NOT NULL AND user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY ts)
+), numbered AS (
+  SELECT *, sum(opens::INTEGER) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS visit FROM placed
+)
+SELECT user_id, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS events,
+  count(*) FILTER (event_type = 'purchase') AS purchases,
+  coalesce(sum(value) FILTER (event_type = 'purchase'), 0) AS purchase_value
+FROM numbered GROUP BY user_id, visit"""
+
 # A second refresh with the same export appends nothing to any table.
 REFRESH_REPLAY_SQL = """SELECT table_name, CAST(0 AS BIGINT) AS rows_added
   FROM (VALUES ('dim_customer'), ('dim_product'), ('dim_geography'), ('dim_date'), ('fact_sales')) AS t(table_name)"""

@@ -3,7 +3,7 @@
 Each job takes a Spark session and a folder holding the exports as Parquet
 (`store_lines`, the first export; `store_lines_delta`, the next one;
 `store_lines_malformed`, an export that does not type; `store_returns`, returned lines;
-`monthly_figures`, a monthly KPI series) and returns a DataFrame. Jobs that read the warehouse load it once per
+`monthly_figures`, a monthly KPI series; `events`, what users did in the shop) and returns a DataFrame. Jobs that read the warehouse load it once per
 session and export into a versioned store below the session's checkpoint folder,
 then query the stored tables, as a scheduled load followed by dashboard queries
 would. Jobs that show a whole load or refresh build their own store.
@@ -36,12 +36,14 @@ from salesmart.streaming.duplicates import repeated_row_ids, start_duplicate_wat
 from salesmart.streaming.fact_append import appended_lines, start_fact_append
 from salesmart.streaming.monthly import monthly_sales_from_state, start_monthly_sales
 from salesmart.streaming.sources import as_glob, read_export_stream
+from salesmart.streaming.visits import EVENT_SCHEMA, start_visits, stored_visits
 
 FIRST_EXPORT = "store_lines"
 NEXT_EXPORT = "store_lines_delta"
 MALFORMED_EXPORT = "store_lines_malformed"
 MONTHLY_SERIES = "monthly_figures"
 RETURNS_EXPORT = "store_returns"
+EVENTS = "events"
 
 
 # -- inputs -------------------------------------------------------------------
@@ -639,3 +641,11 @@ def streaming_duplicate_row_ids(spark: SparkSession, folder: str) -> DataFrame:
     source = read_export_stream(spark, as_glob(export_path(folder, NEXT_EXPORT)))
     start_duplicate_watch(source, state, f"{state}/_checkpoint").awaitTermination()
     return repeated_row_ids(spark, state)
+
+
+def event_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the user events into visits; returns the visits once all events have arrived."""
+    state = new_work_folder(spark, "stream-visits")
+    source = spark.readStream.schema(EVENT_SCHEMA).parquet(as_glob(export_path(folder, EVENTS)))
+    start_visits(source, state, f"{state}/_checkpoint").awaitTermination()
+    return stored_visits(spark, state)

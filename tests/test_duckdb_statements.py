@@ -10,7 +10,7 @@ import pytest
 from salesmart import jobs
 from salesmart.duckdb_sql import statements
 
-TABLES = ("store_lines", "store_lines_delta", "store_lines_malformed", "monthly_figures", "store_returns")
+TABLES = ("store_lines", "store_lines_delta", "store_lines_malformed", "monthly_figures", "store_returns", "events")
 # Jobs defined outside the library (their input is prepared first) have no function here.
 JOBS = {name: getattr(jobs, name) for name in statements() if hasattr(jobs, name)}
 
