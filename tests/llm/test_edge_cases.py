@@ -62,7 +62,7 @@ def test_token_files_of_an_empty_table(spark, scratch):
 
 
 def test_no_tool_calls(spark):
-    calls = spark.createDataFrame([], "conv_id bigint, call_id string, turn bigint, name string, arguments string, after string")
+    calls = spark.createDataFrame([], "conv_id bigint, call_id string, turn bigint, name string, arguments string, after array<string>")
     results = spark.createDataFrame([], "conv_id bigint, call_id string, turn bigint, content string")
     assert link_tool_calls(calls, results, {}).count() == 0
 
