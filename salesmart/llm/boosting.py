@@ -56,9 +56,14 @@ class BoostedTrees:
 
 
 def threshold_for(scores: np.ndarray, labels: np.ndarray, precision: float) -> float:
-    """Lowest score from which on at least that share of rows are yes; above 1 if there is none."""
+    """Score from which on at least that share of rows are yes; above 1 if there is none.
+
+    It lies halfway to the next score below, so that rows like the last one accepted pass too.
+    """
     order = np.argsort(-scores, kind="stable")
     share = np.cumsum(labels[order]) / np.arange(1, len(scores) + 1)
     last_of_score = np.append(scores[order][1:] != scores[order][:-1], True)
     good = np.flatnonzero((share >= precision) & last_of_score)
-    return float(scores[order][good[-1]]) if len(good) else 1.1
+    if not len(good):
+        return 1.1
+    return float(np.append(scores[order], 0.0)[good[-1] : good[-1] + 2].mean())

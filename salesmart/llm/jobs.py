@@ -15,7 +15,7 @@ from salesmart.llm.decontaminate import find_items
 from salesmart.llm.language_id import identify_language, learn_languages
 from salesmart.llm.line_index import LineIndex
 from salesmart.llm.packing import pack, token_pieces
-from salesmart.llm.personal_data import KINDS, find_personal_data
+from salesmart.llm.personal_data import PATTERN_KINDS, find_personal_data
 from salesmart.llm.piece_tokens import encode_and_decode
 from salesmart.llm.ranked_search import search
 from salesmart.llm.repeats import remove_repeats
@@ -120,7 +120,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     fixed = F.filter("personal_data", lambda s: s["by_pattern"])
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     kinds = F.transform(fixed, lambda s: s["kind"])
-    counts = [(F.size(fixed) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{k}") for k in KINDS]
+    counts = [(F.size(fixed) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{k}") for k in PATTERN_KINDS]
     return found.select(
         "doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"), listed("personal_data").alias("spans")
     )

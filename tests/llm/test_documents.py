@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import string
 import re
 
 import numpy as np
@@ -14,7 +15,7 @@ import xxhash
 
 from salesmart.llm.fingerprints import containment, distinct_shingles, merged, resemblance, with_fingerprint
 from salesmart.llm.language_id import identify_language, learn_languages, with_known_language
-from salesmart.llm.personal_data import find_personal_data, luhn
+from salesmart.llm.personal_data import KINDS, examples, find_personal_data, luhn, trained
 from salesmart.llm.piece_tokens import encode_and_decode
 from salesmart.llm.repeats import remove_repeats
 from salesmart.llm.simhash import covering_masks, near_duplicate_groups, one_per_group
@@ -177,6 +178,40 @@ def test_personal_data(spark):
     }
 
 
+def test_secrets_accounts_and_addresses(spark):
+    # Secrets, accounts and addresses made up for the test; the second text only looks like them.
+    rng = random.Random(3)
+    key, issued = "".join(rng.choices("0123456789abcdef", k=40)), "ghp_" + "".join(rng.choices(string.ascii_letters + string.digits, k=36))
+    held = [
+        ("iban", "DE89 3704 0044 0532 0130 00"),
+        ("iban", "BE68 5390 0754 7034"),
+        ("secret", key),
+        ("secret", issued),
+        ("secret", "hunter2024"),
+        ("address", "221 Baker Street"),
+        ("address", "Bergstraße 7"),
+        ("address", "12 rue de Rivoli"),
+        ("address", "Calle Mayor 15"),
+    ]
+    text = (
+        f'Pay to {held[0][1]} or {held[1][1]} IS ok. token = "{key}" then {issued} and my password is hunter2024. '
+        "She lives at 221 Baker Street, he in Bergstraße 7, they at 12 rue de Rivoli or Calle Mayor 15."
+    )
+    other = f"DE88 3704 0044 0532 0130 00, commit {key}, password: required, annual-report-final-2023. In 2019 Wall Street fell."
+    docs = spark.createDataFrame([(1, text), (2, other)], "doc_id bigint, text string")
+    rows = {r.doc_id: r.personal_data for r in find_personal_data(docs).collect()}
+    assert [(s.kind, text[s.start : s.end]) for s in rows[1]] == held
+    assert rows[2] == []
+
+
+def test_judged_candidates_are_right_on_unseen_examples():
+    trees, thresholds = trained()
+    x, y = examples(4000, seed=9)
+    yes = trees.score(x) >= thresholds[x[:, : len(KINDS)].argmax(axis=1)]
+    assert y[yes].mean() > 0.98
+    assert yes[y > 0].mean() > 0.95
+
+
 def test_calls_come_after_all_that_they_use(spark):
     rng = random.Random(6)
     uses = {i: sorted(rng.sample(range(i), min(i, rng.choice([0, 1, 1, 2, 3])))) for i in range(60)}
