@@ -45,6 +45,8 @@ _SPELLED = re.compile(
 _IBAN = re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
 _TOKEN = re.compile(r"(?<![\w+/=-])[A-Za-z0-9_+/-]{16,}={0,2}(?![\w+/=-])")
 _SECRET_WORD = r"(?:pass(?:word|wd|phrase|wort)|pwd|secret|token|credentials?|bearer|(?:api|access|private|auth)[ _-]?key|mot de passe|contraseña)"
+#: Every word for a secret holds one of these, which are quick to look for.
+_SECRET_PARTS = ("passw", "passp", "passe", "pwd", "secret", "token", "credential", "bearer", "key", "contraseña")
 _ASSIGNED = re.compile(rf"{_SECRET_WORD}[\"']?(?: is | ?[:=] ?)[\"']?([^\s\"'<>]{{6,}})", re.I)
 #: How access tokens of well-known services begin.
 _ISSUED = ("AIza", "AKIA", "ASIA", "eyJ", "ghp_", "github_pat_", "glpat-", "sk-", "xoxb-", "xoxp-")
@@ -135,9 +137,11 @@ def candidates(text: str) -> Iterator[tuple[int, int, int]]:
         for street in _STREETS:
             for m in street.finditer(text):
                 yield ADDRESS, *m.span()
-    for m in _ASSIGNED.finditer(text):
-        yield SECRET, m.start(1), m.start(1) + len(m[1].rstrip(".,;:)"))
-    if "dot" in text.lower():
+    lower = text.lower()
+    if any(part in lower for part in _SECRET_PARTS):
+        for m in _ASSIGNED.finditer(text):
+            yield SECRET, m.start(1), m.start(1) + len(m[1].rstrip(".,;:)"))
+    if "dot" in lower:
         for m in _SPELLED.finditer(text):
             yield EMAIL, *m.span()
 
