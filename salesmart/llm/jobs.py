@@ -92,10 +92,10 @@ def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Add all documents to a new line index and drop lines that an earlier document holds."""
+    """Add all documents to a new line index, in two batches, and drop lines that an earlier one holds."""
     docs = documents(spark, folder).select("doc_id", "text")
     index = LineIndex(spark, new_work_folder(spark, "lines"))
-    index.add(docs)
+    index.add(docs, batches=2)
     return index.deduplicate(docs).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     )

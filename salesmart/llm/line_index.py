@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.batches import blocks, texts, with_computed
 from salesmart.llm.cuckoo import CuckooFilter
+from salesmart.operators.joins import hot_keys
 from salesmart.session import new_stamp, raise_unless_missing
 
 #: Shorter lines, such as brackets and headings, may repeat.
@@ -54,6 +55,22 @@ def _keys_of(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "key binary, doc_id bigint")
 
 
+def _look_up(refs: DataFrame, known: DataFrame, column: str, common: DataFrame) -> DataFrame:
+    """Add `column` of `known`, one row per key, to the references; null where a key is not in it.
+
+    Keys of very common lines, `common`, get theirs by broadcast and are then dealt by document,
+    so that no line fills a task however many documents hold it. There can be only few of them,
+    as each has to hold a share of all references (see `hot_keys`).
+    """
+    common = known.join(F.broadcast(common), "key", "left_semi").select("key", F.col(column).alias("_common"))
+    by_document = F.concat("key", F.encode(F.col("doc_id").cast("string"), "UTF-8"))
+    dealt = refs.join(F.broadcast(common), "key", "left").withColumn(
+        "_dealt", F.when(F.col("_common").isNull(), F.col("key")).otherwise(by_document)
+    )
+    found = dealt.join(known.select(F.col("key").alias("_dealt"), F.col(column).alias("_rare")), "_dealt", "left")
+    return found.select(*refs.columns, F.coalesce("_common", "_rare").alias(column))
+
+
 class LineIndex:
     """Reference counts and filters of the lines of all added documents.
 
@@ -73,9 +90,10 @@ class LineIndex:
             done = []
         self.layers = sorted(r["layer"] for r in done)
 
-    def _finish(self, stamp: str) -> None:
-        """Let later readers of the folder see a layer that is complete."""
-        self.spark.createDataFrame([(stamp,)], "layer string").coalesce(1).write.json(f"{self.folder}/layers/{stamp}")
+    def _finish(self, stamps: list[str]) -> None:
+        """Let later readers of the folder see layers that are complete, all at once."""
+        rows = self.spark.createDataFrame([(s,) for s in stamps], "layer string")
+        rows.coalesce(1).write.json(f"{self.folder}/layers/{stamps[-1]}")
 
     def _read(self, table: str, schema: str) -> DataFrame:
         paths = [f"{self.folder}/{table}/{s}" for s in self.layers]
@@ -148,23 +166,34 @@ class LineIndex:
         rows = new.select(shard, "key").repartition("shard").sortWithinPartitions("shard")
         rows.mapInArrow(run, FILTERS).write.parquet(f"{self.folder}/filters/{stamp}")
 
-    def add(self, docs: DataFrame) -> None:
-        """Count the lines of documents that are not in the index yet."""
-        stamp = new_stamp()
-        work = f"{self.folder}/work/{stamp}"
-        _keys_of(docs).write.parquet(work)
-        refs = self.spark.read.parquet(work).distinct()
+    def add(self, docs: DataFrame, batches: int = 1) -> None:
+        """Count the lines of documents that are not in the index yet.
+
+        With several batches, documents are dealt out by id. Each batch asks the filters of those
+        before it, and only lines that may be known are looked up in the exact counts.
+        """
+        work = f"{self.folder}/work/{new_stamp()}"
+        batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int").alias("batch")
+        _keys_of(docs).select("key", "doc_id", batch).write.parquet(work)
+        refs = self.spark.read.schema("key binary, doc_id bigint, batch int").parquet(work)
+        self._finish([self._add_batch(refs.where(F.col("batch") == i).select("key", "doc_id")) for i in range(batches)])
+
+    def _add_batch(self, rows: DataFrame) -> str:
+        """Write the references and filters of a new layer."""
+        stamp, refs = new_stamp(), rows.distinct()
         if self.layers:
-            known = self.counts().join(self.maybe_known(refs.select("key").distinct()), "key", "left_semi").select("key", "layer")
-            refs = refs.join(known, "key", "left")
+            maybe = f"{self.folder}/work/{stamp}"
+            self.maybe_known(rows.select("key").distinct()).write.parquet(maybe)
+            keys = self.spark.read.schema("key binary").parquet(maybe)
+            refs = _look_up(refs, self.counts().join(keys, "key", "left_semi"), "layer", hot_keys(rows, ["key"]))
         else:
             refs = refs.withColumn("layer", F.lit(None).cast("string"))
         refs = refs.select("key", "doc_id", F.coalesce("layer", F.lit(stamp)).alias("layer"), F.lit(1).alias("change"))
         refs.write.parquet(f"{self.folder}/references/{stamp}")
         written = self.spark.read.schema(REFERENCES).parquet(f"{self.folder}/references/{stamp}")
         self._write_filters(written.where(F.col("layer") == stamp).select("key").distinct(), stamp)
-        self._finish(stamp)
         self.layers.append(stamp)
+        return stamp
 
     def delete(self, docs: DataFrame) -> None:
         """Take back the lines of documents that were added before, by their doc_id."""
@@ -195,13 +224,18 @@ class LineIndex:
         schema = pa.schema([("shard", pa.int32()), ("layer", pa.string()), ("stamp", pa.string()), ("filter", pa.binary())])
         changed = dead.select(shard, "layer", "key").groupBy("shard", "layer").cogroup(filters.groupBy("shard", "layer"))
         changed.applyInArrow(run, FILTERS).write.mode("append").parquet(f"{self.folder}/filters/{stamp}")
-        self._finish(stamp)
+        self._finish([stamp])
 
     def to_drop(self) -> DataFrame:
         """doc_id and keys: lines that each document loses, as a document with a smaller id holds them."""
-        repeated = self.counts().where("n_docs > 1").select("key", "first_doc")
-        refs = self._read("references", REFERENCES).groupBy("key", "doc_id").agg(F.sum("change").alias("n")).where("n > 0")
-        lost = refs.join(repeated, "key").where("doc_id > first_doc")
+        work = f"{self.folder}/work/{new_stamp()}"
+        self.counts().where("n_docs > 1").select("key", "first_doc", "n_docs").write.parquet(work)
+        repeated = self.spark.read.schema("key binary, first_doc bigint, n_docs bigint").parquet(work)
+        changes = self._read("references", REFERENCES)
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        common = repeated.where(F.col("n_docs") * 4 * parts > changes.count()).select("key")
+        refs = changes.groupBy("key", "doc_id").agg(F.sum("change").alias("n")).where("n > 0").select("key", "doc_id")
+        lost = _look_up(refs, repeated, "first_doc", common).where("doc_id > first_doc")
         return lost.groupBy("doc_id").agg(F.collect_list("key").alias("drop_keys"))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:

@@ -70,6 +70,17 @@ def test_later_batches_and_deletions_leave_no_trace(spark, scratch):
     assert found(index.deduplicate(spark.createDataFrame(left, schema))) == expected(left)
 
 
+@pytest.mark.parametrize("batches", [1, 3])
+def test_a_line_that_most_documents_hold(spark, scratch, batches):
+    # Texts made up for the test: one line is everywhere, others come in threes.
+    rows = [(i, f"a very common line\nline number {i // 3} of the text\n{i}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    index = LineIndex(spark, scratch + "/index", shards=3)
+    index.add(docs, batches)
+    assert len(LineIndex(spark, scratch + "/index").layers) == batches
+    assert found(index.deduplicate(docs)) == expected(rows)
+
+
 def test_no_documents(spark, scratch):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     index = LineIndex(spark, scratch + "/index")
