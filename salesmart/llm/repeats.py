@@ -25,6 +25,9 @@ from salesmart.session import new_work_folder
 #: Bytes at a trigger that make up a phrase; a window holds one wherever it starts.
 PHRASE = 100
 REPEATED, OPEN, WITNESS = 0, 1, 2
+#: How a run of windows stands in its block of texts: settled, as another run with the same context
+#: stands for it; alone; or for several.
+SETTLED, ALONE, SEVERAL = 0, 1, 2
 _RANGES = "row bigint, start int, size int, kind tinyint"
 
 
@@ -55,7 +58,11 @@ def _with_row(docs: DataFrame) -> DataFrame:
 
 
 def _phrases(docs: DataFrame, length: int) -> DataFrame:
-    """The phrase of each run of windows, and a hash of all bytes that these windows cover."""
+    """The phrase of each run of windows, and a hash of all bytes that these windows cover.
+
+    Of runs with equal contexts in a block of texts one stands for all, so that a phrase that is
+    everywhere in the corpus comes to its task once per block only.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
@@ -77,18 +84,23 @@ def _phrases(docs: DataFrame, length: int) -> DataFrame:
             first, place = starts[first], phrase[first]
             context = hashes.of(first, first + size - 1 + length) + (place - first).astype(np.uint64)
             text = np.searchsorted(begins + sizes, first, side="right")
+            order = np.argsort(context, kind="stable")
+            leads = np.flatnonzero(np.concatenate([[True], context[order[1:]] != context[order[:-1]]]))
+            stands = np.full(len(first), SETTLED, np.int8)
+            stands[order[leads]] = np.where(np.diff(np.append(leads, len(first))) > 1, SEVERAL, ALONE)
             yield _batch(
                 [
-                    hashes.of(place, place + PHRASE).view(np.int64),
-                    context.view(np.int64),
+                    np.where(stands == SETTLED, 0, hashes.of(place, place + PHRASE).view(np.int64)),
+                    np.where(stands == SETTLED, 0, context.view(np.int64)),
                     _column(block, "row")[text],
                     (first - begins[text]).astype(np.int32),
                     size.astype(np.int32),
+                    stands,
                 ],
-                ["phrase", "context", "row", "start", "size"],
+                ["phrase", "context", "row", "start", "size", "stands"],
             )
 
-    schema = "phrase bigint, context bigint, row bigint, start int, size int"
+    schema = "phrase bigint, context bigint, row bigint, start int, size int, stands tinyint"
     return _with_row(docs).mapInArrow(run, schema)
 
 
@@ -99,7 +111,7 @@ def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     occur once are OPEN and one place of each other is a WITNESS. Of what goes on in the next
     batch only one row is held back.
     """
-    names = ["phrase", "context", "row", "start", "size"]
+    names = ["phrase", "context", "row", "start", "size", "stands"]
     held: list[np.ndarray] | None = None
     told = varied = False
 
@@ -113,7 +125,7 @@ def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrase = np.cumsum(new_phrase[first]) - 1
         various = (np.bincount(phrase) > 1)[phrase]
         various[phrase == 0] |= varied
-        repeated = count > 1
+        repeated = (count > 1) | (np.maximum.reduceat(rows[5], first) == SEVERAL)
         repeated[0] |= told
         every = np.repeat(repeated, count)
         every[0] &= not told
@@ -128,11 +140,16 @@ def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ]
         at = np.concatenate([p for p, _ in parts])
         kind = np.repeat(np.array([k for _, k in parts], np.int8), [len(p) for p, _ in parts])
-        return _batch([*(c[at] for c in rows[2:]), kind], ["row", "start", "size", "kind"])
+        return _batch([*(c[at] for c in rows[2:5]), kind], ["row", "start", "size", "kind"])
 
     for batch in batches:
-        if batch.num_rows:
-            rows = [_column(batch, c) for c in names]
+        rows = [_column(batch, c) for c in names]
+        settled = rows[5] == SETTLED
+        if settled.any():
+            kind = np.full(settled.sum(), REPEATED, np.int8)
+            yield _batch([*(c[settled] for c in rows[2:5]), kind], ["row", "start", "size", "kind"])
+            rows = [c[~settled] for c in rows]
+        if len(rows[0]):
             yield settle(rows if held is None else [np.concatenate(p) for p in zip(held, rows)], False)
     if held is not None:
         yield settle(held, True)
@@ -196,7 +213,9 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     spark = docs.sparkSession
     folder = new_work_folder(spark, "repeats")
     docs = docs.select("doc_id", "text")
-    ordered = _phrases(docs, length).repartition("phrase").sortWithinPartitions("phrase", "context")
+    # Settled runs need no neighbours, so they are dealt evenly.
+    dealt = F.when(F.col("stands") == SETTLED, F.xxhash64("row", "start")).otherwise(F.col("phrase"))
+    ordered = _phrases(docs, length).repartition(dealt).sortWithinPartitions("phrase", "context")
     ordered.mapInArrow(_settle, _RANGES).write.parquet(f"{folder}/phrases")
     ranges = spark.read.parquet(f"{folder}/phrases")
 
