@@ -2,7 +2,7 @@
 
 Text of each language serves as a raw-content dictionary of a zstandard compressor. A text
 is compressed with every dictionary; the language that makes it smallest is predicted, and
-the margin to the second smallest tells how sure that is. Whether a text is of a known
+the margin to the second smallest tells how sure that is. Whether a text is of the predicted
 language at all is told by its letter groups, which works for texts of any length. Only
 letters count: texts are lower-cased and everything between words becomes one space.
 """
@@ -139,29 +139,42 @@ class KnownGroups:
         samples = [np.unique(_groups(d)) for d in dictionaries.values()]
         self.keys = np.unique(np.concatenate([*samples, [-1]]))
         self.held = np.array([np.isin(self.keys, s) for s in samples]).reshape(len(samples), len(self.keys))
+        self.places = {lang: i for i, lang in enumerate(dictionaries)}
 
-    def share(self, text: str) -> float:
-        """Largest share of the text's letter groups that one dictionary holds; 0 without letters."""
+    def share(self, text: str, lang: str | None = None) -> float:
+        """Share of the text's letter groups that the dictionary of `lang` holds; 0 without letters.
+
+        Without `lang`, the largest share that any one dictionary holds.
+        """
         data = _letters(text)
         if not data or not len(self.held):
             return 0.0
         groups = _groups(data)
         at = np.searchsorted(self.keys, groups, side="right") - 1
         counts = np.bincount(at[self.keys[at] == groups], minlength=len(self.keys))
-        return float((self.held @ counts).max() / len(groups))
+        held = self.held if lang is None else self.held[self.places[lang]]
+        return float((held @ counts).max() / len(groups))
 
 
 def with_known_language(docs: DataFrame, dictionaries: dict[str, bytes], least_share: float = LEAST_SHARE) -> DataFrame:
     """Documents of a known language, however short; columns stay as they are.
 
-    Those stay of whose letter groups at least the given share occurs in the dictionary of one
-    language. Documents without letters go.
+    Compression tells the language of each. Those stay of whose letter groups at least the given
+    share occurs in the dictionary of that language, or of any one if compression finds the
+    nearest ones equal, as in texts of a word or two. Documents without letters go.
     """
 
     def setup():
         known = KnownGroups(dictionaries)
-        return lambda block: [pa.array([known.share(t) for t in texts(block, "_row_text")], pa.float64())]
+
+        def compute(block: pa.RecordBatch) -> list[pa.Array]:
+            told = zip(texts(block, "_row_text"), texts(block, "lang_pred"), block.column("lang_margin").to_pylist())
+            shares = [known.share(t, lang if margin else None) for t, lang, margin in told]
+            return [pa.array(shares, pa.float64())]
+
+        return compute
 
     rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("_row_text"))
-    found = with_computed(rows, "_row_text", "share double", setup)
+    named = identify_language(rows, dictionaries, "_row_text")
+    found = with_computed(named.where(F.col("lang_pred") != UNDETERMINED), "_row_text", "share double", setup)
     return found.where((F.col("share") > 0) & (F.col("share") >= least_share)).select("row.*")

@@ -241,3 +241,16 @@ def test_tool_calls_are_linked(spark):
     status = {k: r.status for k, r in found.items() if k[0] != 1}
     assert status == {(2, "p", 1): "invalid", (2, "q", 2): "invalid", (2, None, 3): "invalid", (3, "d", 1): "repeated", (3, "d", 2): "repeated", (9, "lost", 1): "orphan"}
     assert (found[1, "c0", 0].status, found[1, "c1", 1].status) == ("linked", "unanswered")
+
+
+def test_known_languages_are_told_by_compression(spark):
+    # Letters made up for the test: one sample holds less than half of the text, but word for
+    # word; the other holds all its letter groups, but no word.
+    text = " ".join("".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz", k=9)) for i in range(60))
+    groups = [text[i : i + 3] for i in range(len(text) - 2)]
+    random.Random(1).shuffle(groups)
+    known = {"xx": text[: len(text) * 2 // 5].encode(), "yy": "".join(groups).encode()}
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    assert identify_language(docs, known).first().lang_pred == "xx"
+    assert with_known_language(docs, known).count() == 0
+    assert with_known_language(docs, {"yy": known["yy"]}).count() == 1
