@@ -15,6 +15,7 @@ BLOCK_PRODUCTS = 200
 def product_pairs(baskets: DataFrame, block: int = BLOCK_PRODUCTS) -> DataFrame:
     """product_a < product_b for every pair in one order, from distinct (order_id, product_id).
 
+    Other columns of `baskets` come along for both products, as `<name>_a` and `<name>_b`.
     An order's products are dealt into blocks, and each pair of blocks meets under a key of
     its own, so the pairs of a very large order are spread over many tasks.
     """
@@ -23,10 +24,12 @@ def product_pairs(baskets: DataFrame, block: int = BLOCK_PRODUCTS) -> DataFrame:
     blocks = F.coalesce("blocks", F.lit(1))
     own = F.pmod(F.xxhash64("product_id"), blocks).cast("int")
     others = F.explode(F.sequence(F.lit(0), blocks - 1))
-    left = dealt.select("order_id", F.col("product_id").alias("product_a"), own.alias("block_a"), others.alias("block_b"))
-    right = dealt.select("order_id", F.col("product_id").alias("product_b"), own.alias("block_b"), others.alias("block_a"))
+    more = [c for c in baskets.columns if c not in ("order_id", "product_id")]
+    of = lambda side: [F.col("product_id").alias(f"product_{side}"), *(F.col(c).alias(f"{c}_{side}") for c in more)]
+    left = dealt.select("order_id", *of("a"), own.alias("block_a"), others.alias("block_b"))
+    right = dealt.select("order_id", *of("b"), own.alias("block_b"), others.alias("block_a"))
     pairs = left.join(right, ["order_id", "block_a", "block_b"]).where("product_a < product_b")
-    return pairs.select("product_a", "product_b")
+    return pairs.drop("order_id", "block_a", "block_b")
 
 
 def products_bought_together(fact: DataFrame, block: int = BLOCK_PRODUCTS) -> DataFrame:
@@ -38,9 +41,9 @@ def products_bought_together(fact: DataFrame, block: int = BLOCK_PRODUCTS) -> Da
     """
     baskets = fact.select("order_id", "product_id").distinct()
     counts = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
-    of = lambda side: counts.select(F.col("product_id").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}"))
-    pairs = product_pairs(baskets, block).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
-    pairs = join_dimension(join_dimension(pairs, of("a"), ["product_a"]), of("b"), ["product_b"])
+    # Counts join the baskets, which are fewer than their pairs.
+    counted = product_pairs(join_dimension(baskets, counts, ["product_id"]), block)
+    pairs = counted.groupBy("product_a", "product_b", "orders_a", "orders_b").agg(F.count(F.lit(1)).alias("orders_together"))
     together, a, b = F.col("orders_together"), F.col("orders_a"), F.col("orders_b")
     all_orders = fact.select("order_id").distinct().agg(F.count(F.lit(1))).scalar()
     return pairs.select(

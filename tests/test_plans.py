@@ -64,3 +64,14 @@ def test_geography_numbering_is_partitioned(spark, small_dir):
     plan = _plan(jobs.dim_geography(spark, small_dir))
     window_lines = [line for line in plan.splitlines() if "Window [" in line and "row_number" in line]
     assert window_lines and all("_bucket" in line for line in window_lines)
+
+
+def test_large_dimension_join_reads_the_lines_once(spark):
+    from salesmart.operators.joins import join_dimension
+
+    lines = spark.range(400).selectExpr("nullif(id % 7, 6) * (id % 2) AS k", "id AS line")
+    members = spark.createDataFrame([(0, "a"), (1, "b"), (9, "c")], "k bigint, name string")
+    for how in ("inner", "left", "left_anti"):
+        split = join_dimension(lines, members, ["k"], how, max_rows=0)
+        assert _plan(split).count("Range (") == 1, how
+        assert sorted(map(str, split.collect())) == sorted(map(str, join_dimension(lines, members, ["k"], how).collect()))
