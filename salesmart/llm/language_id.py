@@ -30,6 +30,8 @@ DICTIONARY_BYTES = 64 << 10
 PIECE_BYTES = 4 << 10
 #: A text is of a known language if that language's sample holds this share of its letter groups.
 LEAST_SHARE = 0.5
+#: With a lesser margin, a text may as well be of another known language.
+CLEAR_MARGIN = 0.2
 #: Matches of three bytes make short words count.
 _SETTINGS = zstandard.ZstdCompressionParameters(
     strategy=zstandard.STRATEGY_GREEDY,
@@ -160,8 +162,8 @@ def with_known_language(docs: DataFrame, dictionaries: dict[str, bytes], least_s
     """Documents of a known language, however short; columns stay as they are.
 
     Compression tells the language of each. Those stay of whose letter groups at least the given
-    share occurs in the dictionary of that language, or of any one if compression finds the
-    nearest ones equal, as in texts of a word or two. Documents without letters go.
+    share occurs in the dictionary of that language, or of any one if the margin is narrow, as in
+    texts of a word or two. Documents without letters go.
     """
 
     def setup():
@@ -169,7 +171,7 @@ def with_known_language(docs: DataFrame, dictionaries: dict[str, bytes], least_s
 
         def compute(block: pa.RecordBatch) -> list[pa.Array]:
             told = zip(texts(block, "_row_text"), texts(block, "lang_pred"), block.column("lang_margin").to_pylist())
-            shares = [known.share(t, lang if margin else None) for t, lang, margin in told]
+            shares = [known.share(t, lang if margin >= CLEAR_MARGIN else None) for t, lang, margin in told]
             return [pa.array(shares, pa.float64())]
 
         return compute
