@@ -98,9 +98,8 @@ def _compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[tuple[str,
     return out
 
 
-def classify(text: str, compressors: list[tuple[str, zstandard.ZstdCompressor]]) -> tuple[str, float]:
-    """Language and margin of one text."""
-    data = _letters(text)
+def classify(data: bytes, compressors: list[tuple[str, zstandard.ZstdCompressor]]) -> tuple[str, float]:
+    """Language and margin of one text, given its letters."""
     if not compressors or not data:
         return UNDETERMINED, 0.0
     pieces = [data[i : i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
@@ -110,30 +109,6 @@ def classify(text: str, compressors: list[tuple[str, zstandard.ZstdCompressor]])
     return sizes[0][1], 1 - sizes[0][0] / sizes[1][0]
 
 
-def identify_language(
-    docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text", least_margin: float = 0.0
-) -> DataFrame:
-    """Add `lang_pred` and `lang_margin` (0 to 1) to every row, from its whole text alone.
-
-    Texts that are null or have no letter get `und` and margin 0. Equally small languages are
-    taken in the order of the dictionaries, with margin 0. With a single known language the margin is 1.
-    Texts with a margin below `least_margin` are rejected: they get `und` and keep their margin.
-    """
-    known = tuple(dictionaries.items())
-
-    def setup():
-        compressors = _compressors(known)
-
-        def compute(block: pa.RecordBatch) -> list[pa.Array]:
-            found = [classify(t, compressors) for t in texts(block, text)]
-            named = [lang if margin >= least_margin else UNDETERMINED for lang, margin in found]
-            return [pa.array(named, pa.string()), pa.array([f[1] for f in found], pa.float64())]
-
-        return compute
-
-    return with_computed(docs, text, "lang_pred string, lang_margin double", setup)
-
-
 class KnownGroups:
     """Letter groups of all dictionaries, and which language's dictionary holds them."""
 
@@ -143,12 +118,11 @@ class KnownGroups:
         self.held = np.array([np.isin(self.keys, s) for s in samples]).reshape(len(samples), len(self.keys))
         self.places = {lang: i for i, lang in enumerate(dictionaries)}
 
-    def share(self, text: str, lang: str | None = None) -> float:
-        """Share of the text's letter groups that the dictionary of `lang` holds; 0 without letters.
+    def share(self, data: bytes, lang: str | None = None) -> float:
+        """Share of the groups in a text's letters that the dictionary of `lang` holds; 0 without letters.
 
         Without `lang`, the largest share that any one dictionary holds.
         """
-        data = _letters(text)
         if not data or not len(self.held):
             return 0.0
         groups = _groups(data)
@@ -158,25 +132,55 @@ class KnownGroups:
         return float((held @ counts).max() / len(groups))
 
 
-def with_known_language(docs: DataFrame, dictionaries: dict[str, bytes], least_share: float = LEAST_SHARE) -> DataFrame:
-    """Documents of a known language, however short; columns stay as they are.
+def identify_language(
+    docs: DataFrame,
+    dictionaries: dict[str, bytes],
+    text: str = "text",
+    least_margin: float = 0.0,
+    with_share: bool = False,
+) -> DataFrame:
+    """Add `lang_pred` and `lang_margin` (0 to 1) to every row, from its whole text alone.
 
-    Compression tells the language of each. Those stay of whose letter groups at least the given
-    share occurs in the dictionary of that language, or of any one if the margin is narrow, as in
-    texts of a word or two. Documents without letters go.
+    Texts that are null or have no letter get `und` and margin 0. Equally small languages are
+    taken in the order of the dictionaries, with margin 0. With a single known language the margin is 1.
+    Texts with a margin below `least_margin` are rejected: they get `und` and keep their margin.
+
+    `with_share` also adds `lang_share`: the share of the text's letter groups that occur in the
+    dictionary of its language, or in that of any one if the margin is narrow, as in texts of a
+    word or two.
     """
+    known = tuple(dictionaries.items())
 
     def setup():
-        known = KnownGroups(dictionaries)
+        compressors = _compressors(known)
+        groups = KnownGroups(dictionaries) if with_share else None
 
         def compute(block: pa.RecordBatch) -> list[pa.Array]:
-            told = zip(texts(block, "_row_text"), texts(block, "lang_pred"), block.column("lang_margin").to_pylist())
-            shares = [known.share(t, lang if margin >= CLEAR_MARGIN else None) for t, lang, margin in told]
-            return [pa.array(shares, pa.float64())]
+            named, margins, shares = [], [], []
+            for data in map(_letters, texts(block, text)):
+                lang, margin = classify(data, compressors)
+                named.append(lang if margin >= least_margin else UNDETERMINED)
+                margins.append(margin)
+                if groups:
+                    shares.append(groups.share(data, lang if margin >= CLEAR_MARGIN else None))
+            told = [pa.array(named, pa.string()), pa.array(margins, pa.float64())]
+            return told + [pa.array(shares, pa.float64())] * with_share
 
         return compute
 
-    rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("_row_text"))
-    named = identify_language(rows, dictionaries, "_row_text")
-    found = with_computed(named.where(F.col("lang_pred") != UNDETERMINED), "_row_text", "share double", setup)
-    return found.where((F.col("share") > 0) & (F.col("share") >= least_share)).select("row.*")
+    added = "lang_pred string, lang_margin double" + ", lang_share double" * with_share
+    return with_computed(docs, text, added, setup)
+
+
+def with_known_language(docs: DataFrame, dictionaries: dict[str, bytes], least_share: float = LEAST_SHARE) -> DataFrame:
+    """Documents of a known language, however short; columns stay as they are.
+
+    Compression tells the language of each. Those stay of whose letter groups at least the given
+    share is known (see `identify_language`). Documents without letters go. Both are told in one
+    step, so that a task has one Python process and gets each text once.
+    """
+    places = [f"_{i}" for i in range(len(docs.columns))]
+    text = places[docs.columns.index("text")]
+    told = identify_language(docs.toDF(*places), dictionaries, text, with_share=True)
+    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_share") > 0) & (F.col("lang_share") >= least_share)
+    return told.where(known).select(*places).toDF(*docs.columns)

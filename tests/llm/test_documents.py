@@ -159,6 +159,13 @@ def test_short_texts_of_unknown_languages_go(spark):
     assert with_known_language(docs, {}).count() == 0
 
 
+def test_languages_take_one_python_process_a_task(spark):
+    docs = spark.createDataFrame([(1, "some words", "kept")], "lang_pred bigint, text string, `a.b` string")
+    known = with_known_language(docs, {"xx": b"some words of a language"})
+    assert known._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert known.schema == docs.schema and known.collect() == docs.collect()
+
+
 def test_personal_data(spark):
     # People, numbers and addresses made up for the test.
     card = next(n for n in map(str, range(4000_0000_0000_0000, 4000_0000_0000_0100)) if luhn(n))
