@@ -7,10 +7,11 @@ from collections import Counter
 from decimal import Decimal
 from itertools import combinations
 
+import pyarrow as pa
 from salesmart import jobs
 from salesmart.functions.typing import parse_int
 from salesmart.operators.baskets import products_bought_together
-from salesmart.operators.drilldown import sales_drilldown
+from salesmart.operators.drilldown import MEMBERS, _mark_firsts, sales_drilldown
 from salesmart.operators.forecast import forecast_from, monthly_by_sub_category, sales_forecast
 from salesmart.operators.semantic import headline_kpis
 from salesmart.sources.store import UNMATCHED_RETURNS_TABLE, WarehouseStore
@@ -86,3 +87,26 @@ def test_later_lines_do_not_change_a_forecast(spark):
     whole = forecast_from(spark.createDataFrame(rows, schema), first, 6)
     assert {tuple(r) for r in short.collect()} == {tuple(r) for r in whole.collect() if r[0] == "Chairs"}
     assert {r["forecast_sales"] for r in whole.collect() if r[0] == "Lamps"} == {0.0}
+
+
+# Rows as they reach the marking of distinct orders; months are numbers here.
+LINES_BY_ORDER = pa.schema(
+    [("order_id", pa.string()), ("year", pa.int32()), ("start_of_month", pa.int32()), *((c, pa.string()) for c in MEMBERS[2:])]
+)
+
+
+def test_drilldown_counts_an_order_once_whatever_batch_its_lines_come_in():
+    columns = ("order_id", *MEMBERS)
+    lines = [
+        ("a", 2021, 1, "Chairs", "Stools", "West", "Utah"),
+        ("a", 2021, 2, "Chairs", None, "West", "Utah"),
+        ("a", 2022, 1, "Chairs", "Stools", "East", "Ohio"),
+        ("b", 2021, 1, "Chairs", "Stools", "West", "Utah"),
+        (None, 2021, 1, "Tables", "Desks", "West", "Utah"),
+    ]
+    for size in (1, 2, 5):
+        parts = [lines[i : i + size] for i in range(0, len(lines), size)]
+        batches = [pa.RecordBatch.from_pylist([dict(zip(columns, r)) for r in part], LINES_BY_ORDER) for part in parts]
+        firsts = [f for batch in _mark_firsts(iter(batches)) for f in batch["firsts"].to_pylist()]
+        # Level 0 has all lines, level 9 those of a year, level 26 the finest members.
+        assert [sum(f >> level & 1 for f in firsts) for level in (0, 9, 26)] == [3, 4, 5]
