@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from salesmart import jobs
+from salesmart.operators.joins import filter_by_keys, rows_with_unseen_keys
 
 
 def _plan(df) -> str:
@@ -75,3 +76,15 @@ def test_large_dimension_join_reads_the_lines_once(spark):
         split = join_dimension(lines, members, ["k"], how, max_rows=0)
         assert _plan(split).count("Range (") == 1, how
         assert sorted(map(str, split.collect())) == sorted(map(str, join_dimension(lines, members, ["k"], how).collect()))
+
+
+def test_many_keys_are_looked_up_without_moving_the_rows(spark):
+    rows = spark.range(-1500, 3000, 7).selectExpr("cast(id as int) id", "'x' text").union(spark.sql("select null, 'x'"))
+    keys = spark.range(-1400, 2500, 3).selectExpr("cast(id as int) id").union(spark.sql("select cast(null as int)"))
+    for present, how in ((True, "left_semi"), (False, "left_anti")):
+        found = filter_by_keys(rows, keys, "id", present, max_broadcast_rows=100)
+        assert sorted(map(str, found.collect())) == sorted(map(str, rows.join(keys, "id", how).collect()))
+        shuffled = filter_by_keys(rows, keys, "id", present, max_broadcast_rows=0)
+        assert sorted(map(str, found.collect())) == sorted(map(str, shuffled.collect()))
+    plan = _plan(rows_with_unseen_keys(rows, keys, "id", max_broadcast_rows=100))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
