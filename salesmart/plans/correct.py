@@ -18,7 +18,7 @@ from salesmart.functions.typing import DEFAULT_SHIFT_YEARS
 from salesmart.operators import constraints as ck
 from salesmart.operators.facts import fact_sales
 from salesmart.operators.incremental import new_customers, new_geographies, new_products
-from salesmart.operators.joins import DEFAULT_BROADCAST_ROWS, join_dimension
+from salesmart.operators.joins import DEFAULT_BROADCAST_ROWS, filter_by_keys, rows_with_unseen_keys
 from salesmart.operators.staging import typed_staging
 from salesmart.plans.publish import commit_and_renew
 from salesmart.plans.refresh import check_refresh, delta_sizes
@@ -40,7 +40,8 @@ class CorrectionResult:
 def compare_lines(fact: DataFrame, lines: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """row_id, old and new of the fact lines for which `lines` has other values."""
     new = lines.select("row_id", F.struct(*FACT_COLUMNS).alias("new"))
-    both = join_dimension(fact.select("row_id", F.struct(*FACT_COLUMNS).alias("old")), new, ["row_id"], "inner", max_broadcast_rows)
+    known = filter_by_keys(fact, lines, "row_id", True, max_broadcast_rows)  # leaves no more than `lines` to join
+    both = known.select("row_id", F.struct(*FACT_COLUMNS).alias("old")).join(new, "row_id")
     return both.where(~F.col("old").eqNullSafe(F.col("new")))
 
 
@@ -78,13 +79,11 @@ def correcting_refresh(
     changed = compare_lines(wh.fact, lines, max_broadcast_rows).select(F.lit(append).alias("append"), "row_id", "old", "new")
     changed = store.write_table(version, CORRECTIONS_TABLE, changed, append)
     corrected = changed.count()
-    line_ids = lines.select("row_id")
     if corrected:
-        kept = join_dimension(wh.fact, line_ids, ["row_id"], "left_anti", max_broadcast_rows).select(*FACT_COLUMNS)
+        kept = filter_by_keys(wh.fact, lines, "row_id", False, max_broadcast_rows).select(*FACT_COLUMNS)
         rows = kept.unionByName(lines)
     else:
-        known = join_dimension(wh.fact.select("row_id"), line_ids, ["row_id"], "inner", max_broadcast_rows)
-        rows = lines.join(known, "row_id", "left_anti").select(*FACT_COLUMNS)
+        rows = rows_with_unseen_keys(lines, wh.fact, "row_id", max_broadcast_rows).select(*FACT_COLUMNS)
     fact = store.write_table(version, "fact_sales", rows, append)
 
     sizes = delta_sizes(deltas | {"fact_sales": fact})
