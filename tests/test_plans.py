@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from salesmart import jobs
+from salesmart.operators import semantic
 from salesmart.operators.joins import filter_by_keys, rows_with_unseen_keys
 
 
@@ -88,3 +91,20 @@ def test_many_keys_are_looked_up_without_moving_the_rows(spark):
         assert sorted(map(str, found.collect())) == sorted(map(str, shuffled.collect()))
     plan = _plan(rows_with_unseen_keys(rows, keys, "id", max_broadcast_rows=100))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_members_with_few_lines_are_counted_in_one_shuffle(spark):
+    # 2,000 customers with three lines in two orders each, and one with 3,000 lines of as many orders.
+    columns = "order_id string, customer_id string, product_id string"
+    rows = [(f"o{c}-{line // 2}", f"c{c}", f"p{line}" if line else None) for c in range(2000) for line in range(3)]
+    rows += [(f"large-{n}", "large", f"p{n % 7}") for n in range(3000)] + [("o", None, "p1")]
+    measures = {"sales": "decimal(18,4)", "profit": "decimal(18,4)", "quantity": "int", "discount": "decimal(6,4)"}
+    fact = spark.createDataFrame(rows, columns).withColumns({c: F.lit(1).cast(t) for c, t in measures.items()})
+    customers = fact.select("customer_id").distinct().withColumns({c: F.lit("x") for c in ("customer_name", "segment")})
+
+    found = semantic.customer_sales(fact, customers)
+    assert "collect_set(order_id" in _plan(found)
+    counts = {r["customer_id"]: (r["quantity"], r["orders"], r["products"]) for r in found.collect()}
+    assert counts.pop("large") == (3000, 3000, 7)
+    assert len(counts) == 2000 and set(counts.values()) == {(3, 2, 2)}
+    assert semantic.customer_sales(fact.limit(0), customers).collect() == []
